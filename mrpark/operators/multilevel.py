@@ -728,16 +728,18 @@ def score_cells(
     star = broadcast_if_small(
         d.where(F.col("level") == STAR).select("term", F.col("draws").alias("_star")), max_rows
     )
-    entries = cells.select(*keys, F.inline(F.array(*entry_structs(spec))))
+    # Keys travel in one struct so that none can clash with the entry fields.
+    entries = cells.select(F.struct(*keys).alias("_key"), F.inline(F.array(*entry_structs(spec))))
     joined = entries.join(known, ["term", "level"], "left").join(star, "term", "left")
     x = F.coalesce(F.col("x"), F.lit(0.0))
     part = F.transform(F.coalesce(F.col("draws"), F.col("_star")), lambda v: v * x)
-    summed = joined.groupBy(*keys).agg(F.collect_list(part).alias("_parts"))
+    summed = joined.groupBy("_key").agg(F.collect_list(part).alias("_parts"))
     zero = F.array_repeat(F.lit(0.0), size)
     eta = F.aggregate("_parts", zero, lambda acc, a: F.zip_with(acc, a, lambda p, q: p + q))
     probs = F.transform(eta, lambda e: F.lit(1.0) / (F.lit(1.0) + F.exp(-e)))
     mean = F.aggregate(probs, F.lit(0.0), lambda acc, p: acc + p) / F.lit(float(size))
-    scored = summed.select(*keys, mean.alias(out_col), probs.alias("_probs"))
+    key_cols = [F.col("_key").getField(k).alias(k) for k in keys]
+    scored = summed.select(*key_cols, mean.alias(out_col), probs.alias("_probs"))
     return scored
 
 
