@@ -73,11 +73,8 @@ class Layout:
         return np.array([self.index[term][lv] for lv in self.levels[term]], dtype=np.int64)
 
     def names(self) -> list[tuple[str, str]]:
-        out: list[tuple[str, str] | None] = [None] * self.n
-        for t in self.terms:
-            for lv, i in self.index[t].items():
-                out[i] = (t, lv)
-        return out  # type: ignore[return-value]
+        by_position = {i: (t, lv) for t in self.terms for lv, i in self.index[t].items()}
+        return [by_position[i] for i in range(self.n)]
 
 
 def build_layout(levels: pd.DataFrame, spec: ModelSpec = VOTE_MODEL) -> Layout:
