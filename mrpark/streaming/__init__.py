@@ -1,0 +1,6 @@
+"""No streaming jobs.
+
+The workflow reads complete survey, returns and voter files once per run and
+has no incremental input, event time or state to carry between batches, so
+every job lives in ``mrpark.plans`` as a batch DataFrame plan.
+"""
