@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrpark.operators import design, evaluation, frames, geography, multilevel, strata
+from mrpark.operators import design, evaluation, frames, geography, intervals, multilevel, strata
 from mrpark.operators.calibration import logit_shift
 from mrpark.operators.joins import broadcast_if_small
 from mrpark.operators.multilevel import DEFAULT_DRAWS, DEFAULT_SEED
@@ -277,6 +277,34 @@ def mrp_county_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_county.join(official, "county_fips", "left").select("county_fips", "n", "estimate", "official")
 
 
+def county_estimate_intervals(spark: SparkSession, base_dir: str, level: float = 0.9) -> DataFrame:
+    """Per county: the uncalibrated MRP estimate of the candidate-B two-party
+    share with its central ``level`` posterior interval, beside the official
+    two-party share."""
+    from mrpark.operators.direct import two_party_share
+
+    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    est = intervals.area_intervals(scored, "county_fips", "n", level=level)
+    official = broadcast_if_small(two_party_share(inputs.county_returns_frame(spark, base_dir), "county_fips"))
+    return est.join(official, "county_fips", "left").select(
+        "county_fips", "n", "estimate", "lower", "upper", F.col("official_share").alias("official"), "draws"
+    )
+
+
+def state_estimate_intervals(spark: SparkSession, base_dir: str, level: float = 0.9) -> DataFrame:
+    """Per state: the MRP estimate with its posterior interval beside the
+    official two-party share, where the survey is dense enough to judge the model."""
+    from mrpark.operators.direct import two_party_share
+
+    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    scored = scored.withColumn("state_fips", F.substring("county_fips", 1, 2))
+    est = intervals.area_intervals(scored, "state_fips", "n", level=level)
+    official = broadcast_if_small(two_party_share(inputs.state_returns(spark, base_dir), "state_fips"))
+    return est.join(official, "state_fips", "left").select(
+        "state_fips", "n", "estimate", "lower", "upper", F.col("official_share").alias("official"), "draws"
+    )
+
+
 # --------------------------------------------------------------------------
 # Scoring job
 
