@@ -241,7 +241,8 @@ def _distributed_pass(spark: SparkSession, table: DataFrame, lay: Layout, beta:
             table.mapInPandas(_pass_function(layout_bc, beta_bc), "kind int, key long, v double")
             .groupBy("kind", "key")
             .agg(F.sum("v").alias("v"))
-            .toPandas()
+            .toArrow()
+            .to_pandas()
         )
     finally:
         layout_bc.unpersist()
