@@ -111,3 +111,17 @@ def cells_to_people(
     c = broadcast_if_small(cells.select(*keys, p, p_corrected))
     joined = people.join(c, null_safe_on(people, c, list(keys)), "left")
     return joined.select(people["lalvoterid"], c[p].alias("p_voted_b"), c[p_corrected].alias("p_voted_b_corrected"))
+
+
+def calibration_summary(
+    calibrated: DataFrame, area: str, n: str, p: str, p_corrected: str = "p_corrected"
+) -> DataFrame:
+    """Per area: people, the count-weighted share before and after
+    calibration, and the logit shift that moved one to the other."""
+    weight = F.col(n).cast("double")
+    return calibrated.where(F.col(area).isNotNull()).groupBy(area).agg(
+        F.sum(n).cast("bigint").alias("n"),
+        (F.sum(weight * F.col(p)) / F.sum(weight)).alias("modelled"),
+        F.max("shift").alias("shift"),
+        (F.sum(weight * F.col(p_corrected)) / F.sum(weight)).alias("calibrated"),
+    )

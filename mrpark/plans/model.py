@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrpark.operators import design, evaluation, frames, geography, intervals, multilevel, strata
-from mrpark.operators.calibration import logit_shift
+from mrpark.operators.calibration import calibration_summary, logit_shift
 from mrpark.operators.joins import broadcast_if_small
 from mrpark.operators.multilevel import DEFAULT_DRAWS, DEFAULT_SEED
 from mrpark.plans import inputs, report
@@ -318,6 +318,20 @@ def calibrated_voter_cells(
     return logit_shift(scored, "county_fips", "n", "p_voted_b", targets, "t", "p_voted_b_corrected")
 
 
+def calibration_shift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per county: the modelled candidate-B share, the official target, the
+    logit shift calibration applied and the share after it.  Large shifts
+    mark the counties the model fits worst."""
+    cells = calibrated_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    summary = calibration_summary(cells, "county_fips", "n", "p_voted_b", "p_voted_b_corrected")
+    targets = broadcast_if_small(
+        inputs.county_returns_frame(spark, base_dir).select("county_fips", F.col("b_vote_frac").alias("target"))
+    )
+    return summary.join(targets, "county_fips", "left").select(
+        "county_fips", "n", "modelled", "target", "shift", "calibrated"
+    )
+
+
 def person_scores_from_cells(voter_frame: DataFrame, cells: DataFrame) -> DataFrame:
     """Each voter takes the probabilities of their cell (null keys match null keys)."""
     from mrpark.operators.calibration import cells_to_people

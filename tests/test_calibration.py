@@ -64,3 +64,24 @@ def test_people_take_their_cell_with_null_keys_matching(spark):
         for r in cells_to_people(people, cells, "p", "p_corrected", keys=("county_fips", "race")).collect()
     }
     assert got == {"p1": (0.2, 0.3), "p2": (0.4, 0.5), "p3": (None, None)}
+
+
+def test_calibration_summary_reports_before_and_after(spark):
+    from mrpark.operators.calibration import calibration_summary
+
+    # Made-up cells of two areas and a null area, with targets the shift must meet.
+    cells = spark.createDataFrame(
+        [("a", 10, 0.2), ("a", 30, 0.6), ("b", 5, 0.5), (None, 7, 0.3)],
+        "area string, n bigint, p double",
+    )
+    targets = spark.createDataFrame([("a", 0.7), ("b", 0.25)], "area string, t double")
+    calibrated = logit_shift(cells, "area", "n", "p", targets, "t")
+    got = {r["area"]: r for r in calibration_summary(calibrated, "area", "n", "p").collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"]["n"] == 40
+    assert got["a"]["modelled"] == pytest.approx((10 * 0.2 + 30 * 0.6) / 40)
+    assert got["a"]["calibrated"] == pytest.approx(0.7, abs=1e-9)
+    assert got["b"]["calibrated"] == pytest.approx(0.25, abs=1e-9)
+    # Raising a share needs a positive shift on the logit scale; lowering one a negative shift.
+    assert got["b"]["shift"] < 0 < got["a"]["shift"]
+    assert got["b"]["shift"] == pytest.approx(math.log(0.25 / 0.75), abs=1e-9)
