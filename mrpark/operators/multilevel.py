@@ -650,20 +650,20 @@ MODEL_TABLES = ("estimates", "variances", "draws", "fit_info")
 
 
 def save_model(spark: SparkSession, model: FittedModel, path: str) -> None:
-    """Write the model as Parquet tables: estimates, variances, draws, fit_info."""
-    spark.createDataFrame(model.estimates_frame(), "term string, level string, estimate double, sd double").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/estimates")
-    spark.createDataFrame(model.variances_frame(), "term string, term2 string, value double").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/variances")
-    spark.createDataFrame(model.draws_frame(), "term string, level string, draws array<double>").write.mode(
-        "overwrite"
-    ).parquet(f"{path}/draws")
-    spark.createDataFrame(
-        model.info_frame(),
-        "converged boolean, iterations int, objective double, n_params int, n_cells bigint, n_draws int",
-    ).write.mode("overwrite").parquet(f"{path}/fit_info")
+    """Write the model as Parquet tables: estimates, variances, draws, fit_info.
+
+    ``path`` must not hold a model already; nothing there is replaced."""
+    tables = {
+        "estimates": (model.estimates_frame(), "term string, level string, estimate double, sd double"),
+        "variances": (model.variances_frame(), "term string, term2 string, value double"),
+        "draws": (model.draws_frame(), "term string, level string, draws array<double>"),
+        "fit_info": (
+            model.info_frame(),
+            "converged boolean, iterations int, objective double, n_params int, n_cells bigint, n_draws int",
+        ),
+    }
+    for name, (frame, schema) in tables.items():
+        spark.createDataFrame(frame, schema).write.parquet(f"{path}/{name}")
 
 
 @dataclass

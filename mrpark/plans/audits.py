@@ -98,8 +98,8 @@ def _write_checked(checked: DataFrame, out_dir: str, input_columns: list[str]) -
     """Write rows passing every check to ``out_dir/clean`` and the others,
     with their reasons, to ``out_dir/quarantine``."""
     ok = F.size("reasons") == 0
-    checked.where(ok).select(*input_columns).write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.where(~ok).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked.where(ok).select(*input_columns).write.parquet(f"{out_dir}/clean")
+    checked.where(~ok).write.parquet(f"{out_dir}/quarantine")
 
 
 def voter_file_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

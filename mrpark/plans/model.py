@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,7 +200,7 @@ def train_vote_model(
         scored = holdout.join(scored_cells, keys, "left").select(
             "caseid", "score", F.col("voted_b").alias("label")
         )
-        evaluation.roc_curve(scored).write.mode("overwrite").parquet(f"{model_dir}/roc")
+        evaluation.roc_curve(scored).write.parquet(f"{model_dir}/roc")
         auc_row = evaluation.auc(scored).first()
         n_train = split.where(F.col("split") == "train").count()
         n_test = holdout.count()
@@ -210,7 +211,7 @@ def train_vote_model(
     result = spark.createDataFrame(
         [(n_train, n_test, auc_row["auc"])], "n_train bigint, n_test bigint, auc double"
     )
-    result.write.mode("overwrite").parquet(f"{model_dir}/evaluation")
+    result.write.parquet(f"{model_dir}/evaluation")
     return spark.read.parquet(f"{model_dir}/evaluation")
 
 
@@ -353,7 +354,7 @@ def score_voter_file(
     out_dir = out_dir or run_dir(spark, "score_voter_file")
     stored = multilevel.load_model(spark, model_dir)
     cells_path = f"{out_dir}/cells"
-    calibrated_voter_cells(spark, base_dir, stored).write.mode("overwrite").parquet(cells_path)
+    calibrated_voter_cells(spark, base_dir, stored).write.parquet(cells_path)
     cells = spark.read.parquet(cells_path)
     people = person_scores_from_cells(inputs.voter_frame(spark, base_dir), cells)
     scores_path = f"{out_dir}/person_scores"
@@ -361,33 +362,64 @@ def score_voter_file(
     return read_csv_typed(spark, scores_path, report.PERSON_SCORE_SCHEMA)
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a completed write (its success marker)."""
+COMPLETE_TABLE = "complete"
+
+
+def _completed_attempt(spark: SparkSession, stage_root: str) -> str | None:
+    """The attempt folder under ``stage_root`` that holds a ``complete`` table
+    (written as a stage's last step), or None."""
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.format("binaryFile").load(f"{path}/_SUCCESS").limit(1).count()
-        return True
+        found = (
+            spark.read.parquet(f"{stage_root}/*/{COMPLETE_TABLE}")
+            .select(F.col("_metadata.file_path").alias("file"))
+            .orderBy("file")
+            .limit(1)
+            .collect()
+        )
     except AnalysisException:
-        return False
+        return None
+    if not found:
+        return None
+    file = found[0]["file"]
+    return file[: file.rindex(f"/{COMPLETE_TABLE}/")]
+
+
+def _attempt(spark: SparkSession, stage_root: str) -> tuple[str, bool]:
+    """(folder, done): the completed attempt of a stage, or a fresh folder for a new one.
+
+    A stopped attempt is never reused or removed; the next run writes a new
+    folder beside it, so no write has to replace anything."""
+    done = _completed_attempt(spark, stage_root)
+    if done is not None:
+        return done, True
+    return f"{stage_root}/{uuid.uuid4().hex}", False
+
+
+def _mark_complete(spark: SparkSession, attempt: str, stage: str) -> None:
+    """Record that every output of ``stage`` in ``attempt`` is written."""
+    spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.parquet(f"{attempt}/{COMPLETE_TABLE}")
 
 
 def run_all_stages(spark: SparkSession, base_dir: str, run_key: str | None = None) -> DataFrame:
     """Train, score and report in order; each stage reads only the files the
-    previous one wrote and is skipped when its output is already complete, so
-    a rerun after a stop resumes where it ended.  Returns the county export."""
+    previous one wrote and is skipped when a completed attempt exists, so a
+    rerun after a stop resumes where it ended.  Returns the county export."""
     key = run_key or hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
     root = stable_dir(spark, "run_all_stages", key)
-    model_dir, score_dir, report_dir = f"{root}/model", f"{root}/scores", f"{root}/report"
-    if not _done(spark, f"{model_dir}/evaluation"):
+    model_dir, model_done = _attempt(spark, f"{root}/model")
+    if not model_done:
         train_vote_model(spark, base_dir, model_dir)
-    if not _done(spark, f"{score_dir}/person_scores"):
+        _mark_complete(spark, model_dir, "model")
+    score_dir, score_done = _attempt(spark, f"{root}/scores")
+    if not score_done:
         score_voter_file(spark, base_dir, model_dir, score_dir)
-    export_path = f"{report_dir}/report/county_export"
-    if not _done(spark, export_path):
-        return report.household_stimulus_report(
-            spark, base_dir, f"{score_dir}/person_scores", f"{report_dir}/report"
-        )
-    return read_csv_typed(spark, export_path, report.EXPORT_SCHEMA).orderBy(
+        _mark_complete(spark, score_dir, "scores")
+    report_dir, report_done = _attempt(spark, f"{root}/report")
+    if not report_done:
+        report.household_stimulus_report(spark, base_dir, f"{score_dir}/person_scores", report_dir)
+        _mark_complete(spark, report_dir, "report")
+    return read_csv_typed(spark, f"{report_dir}/county_export", report.EXPORT_SCHEMA).orderBy(
         F.asc_nulls_last("state"), F.asc_nulls_last("fips")
     )

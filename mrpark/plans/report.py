@@ -92,13 +92,13 @@ def household_stimulus_report(
     t = Tables(spark, base_dir)
     scores = one_score_per_person(read_csv_typed(spark, scores_path, PERSON_SCORE_SCHEMA))
     first_rows = households.first_member_rows(t.households.select(*households.MEMBER_COLUMNS))
-    person_score_audit(first_rows, scores).write.mode("overwrite").parquet(f"{out_dir}/person_score_audit")
+    person_score_audit(first_rows, scores).write.parquet(f"{out_dir}/person_score_audit")
 
     eligible_path = f"{out_dir}/households"
-    eligible_households(t, scores).write.mode("overwrite").parquet(eligible_path)
+    eligible_households(t, scores).write.parquet(eligible_path)
     eligible = spark.read.parquet(eligible_path)
 
-    reconcile_totals(t, eligible).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    reconcile_totals(t, eligible).write.parquet(f"{out_dir}/totals")
     export_path = f"{out_dir}/county_export"
     write_csv(reports.county_export(county_report(t, eligible)).coalesce(1), export_path)
     return read_csv_typed(spark, export_path, EXPORT_SCHEMA).orderBy(
