@@ -1,39 +1,40 @@
 """Exact global ranks and running totals without a single-partition window.
 
-Rows are cut into range buckets of the ordering key; bucket sizes (a table
-of at most a few thousand rows) give each bucket its offset, and rows are
-numbered inside their bucket.  Every step is partitioned, so the work
-spreads over the cluster while the result equals a global ``row_number``.
+Rows are cut into buckets of the ordering key at approximate quantiles, so
+buckets hold about the same number of rows however the keys cluster; bucket
+sizes (a table of at most a few thousand rows) give each bucket its offset,
+and rows are numbered inside their bucket.  Every step is partitioned, so the
+work spreads over the cluster while the result equals a global
+``row_number``.  Rows sharing one key value share a bucket.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
 
 
-def _bucket(key: Column, lo: float, hi: float, buckets: int, descending: bool) -> Column:
-    if buckets <= 1 or hi <= lo:
-        return F.lit(0)
-    width = (hi - lo) / buckets
-    pos = F.floor((key.cast("double") - F.lit(lo)) / F.lit(width))
-    pos = F.least(F.greatest(pos, F.lit(0)), F.lit(buckets - 1)).cast("int")
-    return (F.lit(buckets - 1) - pos) if descending else pos
-
-
-def _plan_buckets(df: DataFrame, key: str, rows_per_bucket: int):
-    stats = df.agg(
-        F.min(F.col(key).cast("double")).alias("lo"),
-        F.max(F.col(key).cast("double")).alias("hi"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    n = int(stats["n"])
+def _with_bucket(df: DataFrame, key: str, rows_per_bucket: int, descending: bool) -> tuple[DataFrame, int]:
+    """Add ``_bucket`` (0-based, in key order or its reverse) and return the row count."""
+    n = df.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
-    return stats["lo"] or 0.0, stats["hi"] or 0.0, n, buckets
+    cuts: list[float] = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        cuts = sorted(set(df.approxQuantile(key, probs, 1.0 / (4 * buckets))))
+    if not cuts:
+        return df.withColumn("_bucket", F.lit(0)), n
+    splits = [-math.inf, *cuts, math.inf]
+    keyed = df.withColumn("_bucket_key", F.col(key).cast("double"))
+    placed = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol="_bucket_pos").transform(keyed)
+    pos = F.col("_bucket_pos").cast("int")
+    bucket = (F.lit(len(splits) - 2) - pos) if descending else pos
+    return placed.withColumn("_bucket", bucket).drop("_bucket_key", "_bucket_pos"), n
 
 
 def with_rank(
@@ -47,9 +48,7 @@ def with_rank(
 
     Returns the ranked frame and the row count.  ``key`` must not be null.
     """
-    lo, hi, n, buckets = _plan_buckets(df, key, rows_per_bucket)
-    b = _bucket(F.col(key), lo, hi, buckets, descending=False)
-    tagged = df.withColumn("_bucket", b)
+    tagged, n = _with_bucket(df, key, rows_per_bucket, descending=False)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # At most ``buckets`` rows: a global window over it is cheap.
     offsets = sizes.select(
@@ -71,8 +70,7 @@ def cumulative_from_top(
 ) -> DataFrame:
     """For rows with distinct ``key`` values, add ``cum_<c>`` = sum of ``c`` over
     all rows whose key is greater than or equal to the row's key."""
-    lo, hi, n, buckets = _plan_buckets(df, key, rows_per_bucket)
-    tagged = df.withColumn("_bucket", _bucket(F.col(key), lo, hi, buckets, descending=True))
+    tagged, _ = _with_bucket(df, key, rows_per_bucket, descending=True)
     totals = tagged.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -99,3 +99,18 @@ def test_seeded_split_repeats_and_ignores_partitioning(spark):
     assert a == b
     assert sum(v == "train" for v in a.values()) == 160
     assert a != c
+
+
+def test_clustered_keys_rank_exactly_in_balanced_buckets(spark):
+    # Made-up keys: most rows packed into a tiny range, a few far outliers.
+    rng = random.Random(5)
+    data = [(rng.uniform(0.5, 0.5001), i) for i in range(900)] + [(1e9 + i, 900 + i) for i in range(10)]
+    data += [(-1e9, 910)]
+    df = spark.createDataFrame(data, "k double, t long")
+    ranked, n = ranking.with_rank(df, "k", "t", rows_per_bucket=50)
+    want = {t: pos + 1 for pos, (_, t) in enumerate(sorted(data))}
+    assert n == len(data)
+    assert {r["t"]: r["rank"] for r in ranked.collect()} == want
+    tagged, _ = ranking._with_bucket(df, "k", 50, descending=False)
+    sizes = [r["count"] for r in tagged.groupBy("_bucket").count().collect()]
+    assert max(sizes) <= 3 * 50
