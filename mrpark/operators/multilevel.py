@@ -569,6 +569,9 @@ def fit_multilevel(
     normal priors of standard deviation ``prior_sd`` and the result is the
     unique penalised maximum-likelihood estimate.
     """
+    # The cells feed the pass table, the level list and the totals; they are
+    # as small as the survey, so they are cached for the fit.
+    cells = cells.persist()
     table = fit_table(cells, spec)
     n_cells = table.count()
     table = table.coalesce(max(1, math.ceil(n_cells / CELLS_PER_PARTITION))).persist()
@@ -640,6 +643,7 @@ def fit_multilevel(
         return model
     finally:
         table.unpersist()
+        cells.unpersist()
 
 
 # --------------------------------------------------------------------------
