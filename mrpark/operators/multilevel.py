@@ -586,7 +586,8 @@ def fit_multilevel(
             )
             .where(F.col("level").isNotNull())
             .distinct()
-            .toPandas()
+            .toArrow()
+            .to_pandas()
         )
         lay = build_layout(levels, spec)
         pri = Priors.initial(spec, prior_sd, correlated and estimate_variances)
