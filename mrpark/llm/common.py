@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +38,55 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Texts are hashed in slices of about this many bytes, cut between words.
+SLICE_BYTES = 1 << 20
+BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
+
+MIX = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0x100000001B3)
+_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
+
+
+def blanked_slices(data: bytes) -> Iterator[bytes]:
+    """UTF-8 text with every white space character made a blank, in slices of bounded size."""
+    data = data.translate(BLANKS)
+    start = 0
+    while len(data) - start > SLICE_BYTES:
+        end = data.find(b" ", start + SLICE_BYTES)
+        if end < 0:
+            break
+        yield data[start:end]
+        start = end
+    yield data[start:]
+
+
+def slice_word_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word in a blank-led and blank-ended array of bytes.
+
+    The hash is a running polynomial, so each word's is a difference of two sums.
+    """
+    inside = data != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    running = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(len(data), _STEP)))
+    hashes = (running[ends - 1] - running[starts - 1]) * np.cumprod(np.full(len(data), _STEP_BACK))[starts]
+    return (hashes ^ (hashes >> np.uint64(31))) * MIX
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a UTF-8 text."""
+    slices = (np.frombuffer(b" " + part + b" ", np.uint8) for part in blanked_slices(data) if part.strip())
+    return np.concatenate([np.zeros(0, np.uint64), *map(slice_word_hashes, slices)])
+
+
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words; fewer words give one hash of them all."""
+    size = min(size, len(words))
+    if not size:
+        return words
+    total = np.zeros(len(words) - size + 1, np.uint64)
+    for i in range(size):
+        total = total * _STEP + words[i : i + len(total)]
+    return (total ^ (total >> np.uint64(29))) * MIX

@@ -22,39 +22,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrpark.llm.common import read_table
+from mrpark.llm.common import MIX, blanked_slices, read_table, slice_word_hashes
 
 BUCKETS = 1 << 18
 NGRAM_SIZES = (3, 4)
 # Row of the word pair "same word again": hashing the pair itself would give
 # every repeated word a row of its own and teach nothing about repetition.
 REPEAT_ROW = 0
-# Texts are hashed in slices of about this many bytes, cut between words.
-SLICE_BYTES = 1 << 20
-
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_STEP = np.uint64(0x100000001B3)
-_STEP_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
-
-
-def _slices(text: str | None) -> Iterator[bytes]:
-    """The text as UTF-8 with every white space character made a blank, in bounded slices."""
-    data = (text or "").encode("utf-8", "replace").translate(_BLANKS)
-    start = 0
-    while len(data) - start > SLICE_BYTES:
-        end = data.find(b" ", start + SLICE_BYTES)
-        if end < 0:
-            break
-        yield data[start:end]
-        start = end
-    yield data[start:]
-
-
-_BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
-
 
 def _bucket(codes: np.ndarray) -> np.ndarray:
-    return ((codes * _MIX) >> np.uint64(46)).astype(np.int32)
+    return ((codes * MIX) >> np.uint64(46)).astype(np.int32)
 
 
 def hashed_rows(blanked: bytes) -> np.ndarray:
@@ -67,13 +44,8 @@ def hashed_rows(blanked: bytes) -> np.ndarray:
         return np.zeros(0, np.int32)
     data = np.frombuffer(b" " + blanked + b" ", np.uint8)
     inside = data != 32
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
     codes = data.astype(np.uint64)
-    # Words: a running polynomial hash, so that any slice is a difference.
-    powers = np.cumprod(np.full(len(data), _STEP))
-    running = np.cumsum(codes * powers)
-    words = (running[ends - 1] - running[starts - 1]) * np.cumprod(np.full(len(data), _STEP_BACK))[starts]
+    words = slice_word_hashes(data)
     repeats = np.count_nonzero(words[1:] == words[:-1])
     found = [_bucket(words), np.full(repeats, REPEAT_ROW, np.int32)]
     for n in NGRAM_SIZES:
@@ -89,7 +61,7 @@ def hashed_rows(blanked: bytes) -> np.ndarray:
 
 def document_rows(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct table rows of a document and the share of each in its average."""
-    rows = np.concatenate([hashed_rows(part) for part in _slices(text)])
+    rows = np.concatenate([hashed_rows(part) for part in blanked_slices((text or "").encode("utf-8", "replace"))])
     distinct, counts = np.unique(rows, return_counts=True)
     return distinct, (counts / max(len(rows), 1)).astype(np.float32)
 
@@ -146,7 +118,7 @@ def train(
 def score_text(text: str | None, model: QualityModel) -> float:
     """Probability of class 1 for a whole text; an empty text gets the bias alone."""
     total, n = 0.0, 0
-    for part in _slices(text):
+    for part in blanked_slices((text or "").encode("utf-8", "replace")):
         rows = hashed_rows(part)
         total += float(model.row_logit[rows].sum(dtype=np.float64))
         n += len(rows)
