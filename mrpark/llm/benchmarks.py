@@ -15,9 +15,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,38 +133,59 @@ def runs(numbers: list[int]) -> Iterator[tuple[int, int]]:
             start = i
 
 
+def item_blocks(items: DataFrame) -> Iterator[Broadcast]:
+    """The items (item_id, text), sent to the tasks in blocks of bounded number."""
+    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
+        yield items.sparkSession.sparkContext.broadcast([tuple(row) for row in part.toLocalIterator()])
+
+
+def build_index(items: list[tuple[int, str | None]]) -> ItemIndex:
+    index = ItemIndex()
+    for item_id, text in items:
+        index.add(item_id, text)
+    return index
+
+
 def find_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it.
 
     ``documents`` has doc_id and text, ``items`` item_id and text.  Returns
     doc_id, item_id, first_word, n_words and similarity of the best window.
-    Null and empty texts match nothing.  Items are sent to the tasks in blocks
-    of bounded number, and every document is compared with each block.
+    Null and empty texts match nothing.  Every document is compared with each
+    block of items.
     """
-    spark = documents.sparkSession
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
-    found = None
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
-        shared = spark.sparkContext.broadcast([tuple(row) for row in part.toLocalIterator()])
+    names = ["doc_id", "item_id", "first_word", "n_words", "similarity"]
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            index = ItemIndex()
-            for item_id, text in shared.value:
-                index.add(item_id, text)
+    def searcher(shared: Broadcast):
+        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            index = build_index(shared.value)
             for batch in batches:
-                rows = [
-                    (doc_id, *match)
-                    for doc_id, text in zip(batch["doc_id"].array, batch["text"], strict=True)
-                    for match in index.search(text)
-                ]
-                names = ["doc_id", "item_id", "first_word", "n_words", "similarity"]
+                pairs = zip(batch["doc_id"].array, batch["text"], strict=True)
+                rows = [(doc_id, *match) for doc_id, text in pairs for match in index.search(text)]
                 yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64", "item_id": "Int64"})
 
-        schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
-        rows = documents.select("doc_id", "text").mapInPandas(search, schema)
-        found = rows if found is None else found.unionByName(rows)
-    return found
+        return search
+
+    schema = "doc_id long, item_id long, first_word long, n_words long, similarity double"
+    texts = documents.select("doc_id", "text")
+    return reduce(DataFrame.unionByName, [texts.mapInPandas(searcher(b), schema) for b in item_blocks(items)])
+
+
+def drop_benchmark_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents in whose text no benchmark item is found."""
+
+    def tester(shared: Broadcast):
+        def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            index = build_index(shared.value)
+            for texts in batches:
+                yield pd.Series([next(index.search(text), None) is None for text in texts], dtype="bool")
+
+        clean.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+        return F.pandas_udf(clean, "boolean")
+
+    return reduce(lambda kept, block: kept.where(tester(block)("text")), item_blocks(items), documents)
 
 
 def documents_with_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -148,26 +148,40 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
-    """doc_id, fingerprint and component_id of every document.
+    """Replace ``text`` by fingerprint, group_id and component_id for every document.
 
-    component_id is the smallest doc_id that can be reached over documents
-    whose fingerprints differ in at most ``distance`` bits.  Null and empty
-    texts have fingerprint 0 and are linked like others; a row without doc_id
-    can link documents but never names a group.
+    Documents whose fingerprints differ in at most ``distance`` bits are linked,
+    and all that can be reached over links form a group.  group_id names the
+    group; component_id is its smallest doc_id.  Null and empty texts have
+    fingerprint 0 and are linked like others; a row without doc_id can link
+    documents but gives no component_id.
     """
-    hashed = written(with_fingerprint(documents.select("doc_id", "text"), shingle_words).drop("text"), "simhash")
+    hashed = written(with_fingerprint(documents, shingle_words).drop("text"), "simhash")
     roots = smallest_reachable(fingerprint_links(hashed, distance)).toDF("fingerprint", "root")
     first = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = written(rooted, "simhash-groups")
-    smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = groups.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
-    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rooted = first.join(roots, "fingerprint", "left").withColumn("group_id", F.coalesce("root", "fingerprint"))
+    groups = written(rooted.drop("root"), "simhash-groups")
+    smallest = groups.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
+    return hashed.join(groups.drop("first_id").join(smallest, "group_id"), "fingerprint")
+
+
+def keep_one_per_group(documents: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """Of each group of near-duplicates only the document with the smallest doc_id.
+
+    Rows are told apart by id and text, so a repeated row stays once, and a
+    repeated id with another text is judged on its own.
+    """
+    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select("doc_id", "text", "_row"), shingle_words, distance)
+    order = F.struct(F.isnull("doc_id"), "doc_id", "_row")
+    chosen = groups.groupBy("group_id").agg(F.min_by("_row", order).alias("_row")).select("_row")
+    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_near_duplicates(
     spark: SparkSession, base_dir: str, shingle_words: int = 4, distance: int = 4
 ) -> DataFrame:
     """SimHash and near-duplicate group of every document."""
-    groups = near_duplicate_groups(read_table(spark, base_dir, "documents"), shingle_words, distance)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    groups = near_duplicate_groups(documents, shingle_words, distance)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
