@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 # The split pattern of byte-level BPE vocabularies.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _WORD_START = re.compile(r" (?=\S)")
-# Entries a task keeps before it starts afresh; words longer than KEPT_CHARS are not kept.
+# Words a table holds before it starts afresh; those longer than KEPT_CHARS are not kept.
 KEPT_WORDS = 600_000
 KEPT_CHARS = 64
 
@@ -54,16 +55,23 @@ def split_words(text: str) -> list[str]:
 
 
 class WordTable(dict):
-    """What a function of a blank-led word returns, computed when the word is first met."""
+    """What a function of a blank-led word returns, computed when the word is first met.
+
+    A full table becomes the old one, and words still in use move over from it.
+    """
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.old: dict = {}
 
     def __missing__(self, word: str):
-        found = self.compute(" " + word)
+        found = self.old.get(word)
+        if found is None:
+            found = self.compute(" " + word)
         if len(word) <= KEPT_CHARS:
             if len(self) >= KEPT_WORDS:
+                self.old = dict(self)
                 self.clear()
             self[word] = found
         return found
@@ -90,9 +98,21 @@ class TextEncoder:
         self.words = WordTable(self.encode_word)
 
     def encode_word(self, word: str) -> bytes:
-        tokenize = self.tokenizer.model.tokenize
-        ids = [t.id for piece in PIECES.findall(word) for t in tokenize(letters(piece))]
-        return np.array(ids, "<u4").tobytes()
+        """Ids of a word with the blank that leads it, if any."""
+        bare = word[1:]
+        if word[:1] != " ":
+            return self.encode_pieces(word)
+        if bare.isalpha():
+            return self.encode_piece(word)
+        if bare[:-1].isalpha() and bare[-1] in ".,;:!?":
+            return self.words[bare[:-1]] + self.encode_piece(bare[-1])
+        return self.encode_pieces(word)
+
+    def encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.encode_piece, PIECES.findall(text)))
+
+    def encode_piece(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters(piece))]).tobytes()
 
     def reuses_words(self, text: str) -> bool:
         """Added tokens cut a text at other places, so texts that hold one are encoded whole."""
