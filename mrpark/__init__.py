@@ -12,7 +12,6 @@ workflow as Spark DataFrame jobs:
   splits, ROC metrics, the multilevel model and logit-shift calibration.
 * ``plans``     -- whole jobs that read tables from a folder and return or
   write results (training, scoring, reporting and the audits).
-* ``streaming`` -- empty: every job is a batch plan over complete files.
 """
 
 __version__ = "0.1.0"

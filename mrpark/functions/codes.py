@@ -27,7 +27,7 @@ def code_part(col: Column, start: int, end: int) -> Column:
 
 def is_digits(col: Column, n: int) -> Column:
     """True when the text is exactly ``n`` ASCII digits."""
-    return col.rlike(f"^[0-9]{{{n}}}$")
+    return col.rlike(f"^[0-9]{{{n}}}\\z")
 
 
 def join_codes(*cols: Column) -> Column:

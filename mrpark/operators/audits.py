@@ -155,13 +155,15 @@ def county_coverage(
     voters: DataFrame, state_codes: DataFrame, county_frame: DataFrame
 ) -> DataFrame:
     """Voters marked as having voted against the official total vote per county,
-    for the states the voter file covers."""
+    for the states with any row in the voter file."""
     voted = voted_rows_by_county(voters, state_codes).where(F.col("county_fips").isNotNull())
     counts = voted.groupBy("county_fips").agg(F.count(F.lit(1)).alias("file_voted"))
     # At most one row per state code of the lookup, but derived from the voter
     # file: a counted broadcast hint would scan it twice, so AQE broadcasts
     # it once its size is known after the aggregation.
-    covered_states = counts.select(state_of_county(F.col("county_fips")).alias("_st")).distinct()
+    covered_states = (
+        voters.select("state").distinct().join(state_lookup(state_codes), "state").select(F.col("state_fips").alias("_st"))
+    )
     returns = county_frame.join(
         covered_states, state_of_county(county_frame["county_fips"]) == covered_states["_st"], "left_semi"
     ).select("county_fips", "total_vote")

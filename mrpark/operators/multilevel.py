@@ -25,6 +25,7 @@ Spark expressions.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,7 +38,9 @@ from mrpark.operators.joins import broadcast_if_small
 
 DEFAULT_DRAWS = 200
 # Survey cells per partition in the Newton passes.
-CELLS_PER_PARTITION = 50_000
+CELLS_PER_PARTITION = 4_000
+# While variances still move, they are updated this close to the mode (in log-likelihood).
+NEAR_MODE = 1e-4
 DEFAULT_SEED = 2020
 # Smallest group-term variance (sd about 0.03 on the logit scale).
 VARIANCE_FLOOR = 1e-3
@@ -556,10 +559,9 @@ def fit_multilevel(
     estimate_variances: bool = True,
     prior_sd: float = 1.0,
     correlated: bool = True,
-    max_passes: int = 40,
-    max_rounds: int = 4,
+    max_passes: int = 200,
     tol: float = 1e-10,
-    variance_tol: float = 1e-3,
+    variance_tol: float = 2e-3,
     n_draws: int = DEFAULT_DRAWS,
     seed: int = DEFAULT_SEED,
 ) -> FittedModel:
@@ -568,6 +570,10 @@ def fit_multilevel(
     With ``estimate_variances=False`` the group effects keep independent
     normal priors of standard deviation ``prior_sd`` and the result is the
     unique penalised maximum-likelihood estimate.
+
+    The fit runs until the mode and the variances (on the standard-deviation
+    scale, in logits) have settled.  ``max_passes`` only guards against a fit
+    that never does; reaching it gives a warning and ``converged=False``.
     """
     # The cells feed the pass table, the level list and the totals; they are
     # as small as the survey, so they are cached for the fit.
@@ -601,8 +607,8 @@ def fit_multilevel(
         # at the mode the variances move to their fixed point under the
         # quadratic model of that pass; repeat until they settle.
         prev = None  # (beta, pass result, step, step scale) of the last accepted point
-        settled, variances_converged = not estimate_variances, not estimate_variances
-        converged, passes, rounds = False, 0, 0
+        settled = not estimate_variances
+        converged, passes = False, 0
         while passes < max_passes:
             res = _distributed_pass(spark, table, lay, beta)
             passes += 1
@@ -618,20 +624,20 @@ def fit_multilevel(
                     continue
             sol = _solve(A, res.B, C, g, lay.n_dense)
             decrement = float(sol.step @ g)
-            if decrement < tol:
+            if decrement < (tol if settled else NEAR_MODE):
                 beta = beta + sol.step
                 if settled:
                     converged = True
                     break
                 new_pri = _priors_fixed_point(res, lay, pri, beta)
                 change = new_pri.max_change(pri)
-                pri, prev, rounds = new_pri, None, rounds + 1
-                variances_converged = change < variance_tol
-                settled = variances_converged or rounds >= max_rounds
+                pri, prev = new_pri, None
+                settled = change < variance_tol
                 continue
             prev = (beta.copy(), res, sol.step, 1.0)
             beta = beta + sol.step
-        converged = converged and variances_converged
+        if not converged:
+            warnings.warn(f"the fit has not converged after {passes} passes over the cells", stacklevel=2)
 
         # Posterior at the final estimate.
         res = _distributed_pass(spark, table, lay, beta)
@@ -718,8 +724,10 @@ def score_cells(
     """Posterior mean probability of each cell, averaging the inverse logit over draws.
 
     ``cells`` must be unique on ``keys`` and carry the model variables.  A
-    level the model never saw, or a null level, takes the term's draws for a
-    new level; a missing covariate contributes 0.  With ``n_draws`` only the
+    level the model never saw, or a null level, gets draws of its own from the
+    term's distribution for new levels: picked by a hash of the level, so that
+    reruns agree, new levels vary independently, and the intercept and slope of
+    one level stay paired.  A missing covariate contributes 0.  With ``n_draws`` only the
     first ``n_draws`` draws are used.
     """
     d = draws
@@ -735,7 +743,11 @@ def score_cells(
     entries = cells.select(F.struct(*keys).alias("_key"), F.inline(F.array(*entry_structs(spec))))
     joined = entries.join(known, ["term", "level"], "left").join(star, "term", "left")
     x = F.coalesce(F.col("x"), F.lit(0.0))
-    part = F.transform(F.coalesce(F.col("draws"), F.col("_star")), lambda v: v * x)
+    picked = F.transform(
+        F.sequence(F.lit(1), F.size("_star")),
+        lambda i: F.element_at("_star", (F.pmod(F.xxhash64("level", i), F.size("_star")) + 1).cast("int")),
+    )
+    part = F.transform(F.coalesce(F.col("draws"), picked), lambda v: v * x)
     summed = joined.groupBy("_key").agg(F.collect_list(part).alias("_parts"))
     zero = F.array_repeat(F.lit(0.0), size)
     eta = F.aggregate("_parts", zero, lambda acc, a: F.zip_with(acc, a, lambda p, q: p + q))

@@ -195,7 +195,8 @@ COUNTY_COVERAGE_SQL = f"""
 WITH {_COUNTY_FRAME}, {_VOTED_COUNTY},
 counts AS (SELECT county_fips, count(*) AS file_voted FROM voted WHERE county_fips IS NOT NULL GROUP BY 1),
 ret AS (SELECT county_fips, total_vote FROM county_frame
-        WHERE substr(county_fips, 1, 2) IN (SELECT substr(county_fips, 1, 2) FROM counts))
+        WHERE substr(county_fips, 1, 2) IN (
+          SELECT sc.state_fips FROM voter_individuals v JOIN state_code sc ON sc.state = v.state))
 SELECT coalesce(c.county_fips, r.county_fips) AS county_fips, CAST(coalesce(c.file_voted, 0) AS BIGINT) AS file_voted,
        r.total_vote, CAST(c.file_voted AS DOUBLE) / NULLIF(r.total_vote, 0) AS coverage
 FROM counts c FULL OUTER JOIN ret r ON c.county_fips = r.county_fips"""

@@ -10,7 +10,6 @@ or written twice.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,18 +22,11 @@ VOTER_COLUMNS = [
 ]
 
 
-def load_voter_table(spark: SparkSession, voters: DataFrame, table_path: str) -> None:
+def load_voter_table(voters: DataFrame, table_path: str) -> None:
     """Write distinct voter rows partitioned by state, replacing only the
     partitions present in ``voters``."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        voters.distinct().write.mode("overwrite").partitionBy("state").parquet(table_path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = voters.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("state").parquet(table_path)
 
 
 def read_voter_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -44,7 +36,7 @@ def read_voter_table(spark: SparkSession, table_path: str) -> DataFrame:
 def voter_file_to_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Load the voter file once into a state-partitioned table of distinct rows."""
     if table_path is None:
-        key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+        key = hashlib.sha1(base_dir.encode()).hexdigest()[:16]
         table_path = stable_dir(spark, "voter_table", key)
-    load_voter_table(spark, read_table(spark, base_dir, "voter_individuals"), table_path)
+    load_voter_table(read_table(spark, base_dir, "voter_individuals"), table_path)
     return read_voter_table(spark, table_path)

@@ -8,7 +8,6 @@ reading only what the previous one wrote.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from mrpark.operators.joins import broadcast_if_small
 from mrpark.operators.multilevel import DEFAULT_DRAWS, DEFAULT_SEED
 from mrpark.plans import inputs, report
 from mrpark.sources.csv_io import read_csv_typed, write_csv
-from mrpark.sources.tables import Tables
+from mrpark.sources.tables import TABLE_SCHEMAS, Tables, table_path
 from mrpark.sources.workspace import run_dir, stable_dir
 
 HOLDOUT_DRAWS = DEFAULT_DRAWS
@@ -215,11 +214,12 @@ def train_vote_model(
     return spark.read.parquet(f"{model_dir}/evaluation")
 
 
-def _full_model(spark: SparkSession, base_dir: str) -> multilevel.StoredModel:
-    model = fit_survey(spark, inputs.survey_frame(spark, base_dir))
-    path = run_dir(spark, "vote_model")
-    multilevel.save_model(spark, model, path)
-    return multilevel.load_model(spark, path)
+def _full_model(spark: SparkSession, base_dir: str, model_dir: str | None) -> multilevel.StoredModel:
+    """The model stored in ``model_dir``; without one, a model fitted now on all usable survey rows."""
+    if model_dir is None:
+        model_dir = run_dir(spark, "vote_model")
+        multilevel.save_model(spark, fit_survey(spark, inputs.survey_frame(spark, base_dir)), model_dir)
+    return multilevel.load_model(spark, model_dir)
 
 
 def model_store_and_reload(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,26 +249,26 @@ def _scored_voter_cells(
     return scored
 
 
-def score_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_cells(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Voter cells (county, race, age bucket, gender) with the stored model's
     posterior mean probability of choosing B."""
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
     return scored.select(*strata.REDUCED_KEYS, "n", "p_voted_b")
 
 
-def posterior_draw_scoring(spark: SparkSession, base_dir: str, n_draws: int = REDUCED_DRAWS) -> DataFrame:
+def posterior_draw_scoring(spark: SparkSession, base_dir: str, n_draws: int = REDUCED_DRAWS, model_dir: str | None = None) -> DataFrame:
     """Voter cells scored from the first ``n_draws`` posterior draws, with the
     Monte Carlo standard error that the reduction costs."""
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir), n_draws=n_draws)
+    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir), n_draws=n_draws)
     with_se = multilevel.with_monte_carlo_error(scored, "p_voted_b")
     return with_se.select(
         *strata.REDUCED_KEYS, "n", "p_voted_b", "mc_se", F.lit(n_draws).alias("draws")
     )
 
 
-def mrp_county_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+def mrp_county_estimates(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Uncalibrated MRP estimate of the candidate-B share per county."""
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
     per_county = scored.groupBy("county_fips").agg(
         F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("p_voted_b")) / F.sum("n")).alias("estimate")
     )
@@ -278,13 +278,13 @@ def mrp_county_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_county.join(official, "county_fips", "left").select("county_fips", "n", "estimate", "official")
 
 
-def county_estimate_intervals(spark: SparkSession, base_dir: str, level: float = 0.9) -> DataFrame:
+def county_estimate_intervals(spark: SparkSession, base_dir: str, level: float = 0.9, model_dir: str | None = None) -> DataFrame:
     """Per county: the uncalibrated MRP estimate of the candidate-B two-party
     share with its central ``level`` posterior interval, beside the official
     two-party share."""
     from mrpark.operators.direct import two_party_share
 
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
     est = intervals.area_intervals(scored, "county_fips", "n", level=level)
     official = broadcast_if_small(two_party_share(inputs.county_returns_frame(spark, base_dir), "county_fips"))
     return est.join(official, "county_fips", "left").select(
@@ -292,12 +292,12 @@ def county_estimate_intervals(spark: SparkSession, base_dir: str, level: float =
     )
 
 
-def state_estimate_intervals(spark: SparkSession, base_dir: str, level: float = 0.9) -> DataFrame:
+def state_estimate_intervals(spark: SparkSession, base_dir: str, level: float = 0.9, model_dir: str | None = None) -> DataFrame:
     """Per state: the MRP estimate with its posterior interval beside the
     official two-party share, where the survey is dense enough to judge the model."""
     from mrpark.operators.direct import two_party_share
 
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
     scored = scored.withColumn("state_fips", F.substring("county_fips", 1, 2))
     est = intervals.area_intervals(scored, "state_fips", "n", level=level)
     official = broadcast_if_small(two_party_share(inputs.state_returns(spark, base_dir), "state_fips"))
@@ -319,11 +319,11 @@ def calibrated_voter_cells(
     return logit_shift(scored, "county_fips", "n", "p_voted_b", targets, "t", "p_voted_b_corrected")
 
 
-def calibration_shift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def calibration_shift_report(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per county: the modelled candidate-B share, the official target, the
     logit shift calibration applied and the share after it.  Large shifts
     mark the counties the model fits worst."""
-    cells = calibrated_voter_cells(spark, base_dir, _full_model(spark, base_dir))
+    cells = calibrated_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
     summary = calibration_summary(cells, "county_fips", "n", "p_voted_b", "p_voted_b_corrected")
     targets = broadcast_if_small(
         inputs.county_returns_frame(spark, base_dir).select("county_fips", F.col("b_vote_frac").alias("target"))
@@ -359,7 +359,7 @@ def score_voter_file(
     people = person_scores_from_cells(inputs.voter_frame(spark, base_dir), cells)
     scores_path = f"{out_dir}/person_scores"
     write_csv(people, scores_path)
-    return read_csv_typed(spark, scores_path, report.PERSON_SCORE_SCHEMA)
+    return read_csv_typed(spark, scores_path, report.PERSON_SCORE_SCHEMA, multi_line=False)
 
 
 COMPLETE_TABLE = "complete"
@@ -402,11 +402,19 @@ def _mark_complete(spark: SparkSession, attempt: str, stage: str) -> None:
     spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.parquet(f"{attempt}/{COMPLETE_TABLE}")
 
 
+def inputs_state(spark: SparkSession, base_dir: str) -> str:
+    """A digest of the folder's name and its input files: their names, sizes and times of change."""
+    files = spark.read.format("binaryFile").load([table_path(base_dir, name) for name in TABLE_SCHEMAS])
+    listed = files.select("path", "length", F.col("modificationTime").cast("string")).orderBy("path").collect()
+    return hashlib.sha1(repr([base_dir, *map(tuple, listed)]).encode()).hexdigest()[:16]
+
+
 def run_all_stages(spark: SparkSession, base_dir: str, run_key: str | None = None) -> DataFrame:
     """Train, score and report in order; each stage reads only the files the
     previous one wrote and is skipped when a completed attempt exists, so a
-    rerun after a stop resumes where it ended.  Returns the county export."""
-    key = run_key or hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+    rerun after a stop resumes where it ended.  Changed input files start a new
+    run.  Returns the county export."""
+    key = f"{run_key or 'run'}-{inputs_state(spark, base_dir)}"
     root = stable_dir(spark, "run_all_stages", key)
     model_dir, model_done = _attempt(spark, f"{root}/model")
     if not model_done:

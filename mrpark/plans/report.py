@@ -90,7 +90,7 @@ def household_stimulus_report(
     """Whole report job; writes ``out_dir/{person_score_audit, households,
     totals, county_export}`` and returns the county export rows."""
     t = Tables(spark, base_dir)
-    scores = one_score_per_person(read_csv_typed(spark, scores_path, PERSON_SCORE_SCHEMA))
+    scores = one_score_per_person(read_csv_typed(spark, scores_path, PERSON_SCORE_SCHEMA, multi_line=False))
     first_rows = households.first_member_rows(t.households.select(*households.MEMBER_COLUMNS))
     person_score_audit(first_rows, scores).write.parquet(f"{out_dir}/person_score_audit")
 

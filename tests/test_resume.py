@@ -6,6 +6,7 @@ import os
 import uuid
 
 from mrpark.plans import model
+from mrpark.sources.tables import TABLE_SCHEMAS
 from mrpark.sources.workspace import stable_dir
 
 
@@ -16,7 +17,7 @@ def _local(path: str) -> str:
 def test_rerun_skips_completed_stages_and_keeps_stopped_attempts(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     key = f"resume-test-{uuid.uuid4().hex}"
-    root = _local(stable_dir(spark, "run_all_stages", key))
+    root = _local(stable_dir(spark, "run_all_stages", f"{key}-{model.inputs_state(spark, base)}"))
     # A scoring attempt stopped part-way: files but no success marker.
     stopped = os.path.join(root, "scores", "stopped", "person_scores")
     os.makedirs(stopped)
@@ -34,3 +35,15 @@ def test_rerun_skips_completed_stages_and_keeps_stopped_attempts(spark, data_roo
     assert attempts == {
         stage: sorted(os.listdir(os.path.join(root, stage))) for stage in ("model", "scores", "report")
     }
+
+
+def test_changed_inputs_start_a_new_run(spark, tmp_path):
+    base = str(tmp_path / "tables")
+    for name in TABLE_SCHEMAS:
+        spark.createDataFrame([], TABLE_SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    before = model.inputs_state(spark, base)
+    assert model.inputs_state(spark, base) == before
+    spark.createDataFrame([("AA", "99")], TABLE_SCHEMAS["state_codes"]).write.mode("append").parquet(
+        f"{base}/state_codes.parquet"
+    )
+    assert model.inputs_state(spark, base) != before
