@@ -65,7 +65,7 @@ def logit_shift(
     target: str,
     out: str = "p_corrected",
 ) -> DataFrame:
-    """Add ``shift`` and ``out`` to ``cells``.
+    """Add ``shift`` and ``out`` to ``cells``.  Areas without people get no shift.
 
     ``targets`` holds one row per area with the target share in ``target``.
     A target of 0 or 1 gives that constant with a null shift; a missing
@@ -79,7 +79,7 @@ def logit_shift(
     )
     per_area = per_value.groupBy(area).agg(
         F.collect_list(F.struct("n", "lp")).alias("_cells"), F.sum("n").alias("_total")
-    )
+    ).where(F.col("_total") > 0)
     t = F.col("_t")
     goals = targets.where(F.col(area).isNotNull()).select(area, F.col(target).cast("double").alias("_t"))
     # One shift per area with a target: the size check runs on the targets,
@@ -104,13 +104,16 @@ def cells_to_people(
     p: str,
     p_corrected: str,
     keys: tuple[str, ...] = ("county_fips", "race", "age_bucket", "gender"),
+    keep: tuple[str, ...] = ("lalvoterid",),
 ) -> DataFrame:
     """Give each person the probabilities of their cell; keys match where
     null equals null.  Cells are bounded by geography and broadcast after a
     size check, so the hot county never concentrates in one task."""
     c = broadcast_if_small(cells.select(*keys, p, p_corrected))
     joined = people.join(c, null_safe_on(people, c, list(keys)), "left")
-    return joined.select(people["lalvoterid"], c[p].alias("p_voted_b"), c[p_corrected].alias("p_voted_b_corrected"))
+    return joined.select(
+        *[people[k] for k in keep], c[p].alias("p_voted_b"), c[p_corrected].alias("p_voted_b_corrected")
+    )
 
 
 def calibration_summary(

@@ -7,7 +7,7 @@ demographic codes, geography, state covariates and candidate-A shares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mrpark.functions.codes import join_codes, pad_code
@@ -78,16 +78,13 @@ def attach_covariates(
     )
 
 
-def survey_base(survey: DataFrame) -> DataFrame:
-    """Major-candidate voters of the survey recoded to the shared codebook."""
-    kept = survey.where(
-        (F.col("CC20_401") == SURVEY_VOTED) & F.col("CC20_410").isin(CHOICE_A, CHOICE_B)
-    )
-    return kept.select(
+def recode_survey(respondents: DataFrame, outcome: Column) -> DataFrame:
+    """Respondents in the shared codebook with the 0/1 ``outcome`` a model is to learn."""
+    return respondents.select(
         "row_id",
         "caseid",
         "commonpostweight",
-        (F.col("CC20_410") == CHOICE_B).cast("int").alias("voted_b"),
+        outcome,
         age_bucket(F.lit(SURVEY_YEAR) - F.col("birthyr")).alias("age_bucket"),
         "gender",
         survey_race(F.col("race")).alias("race"),
@@ -100,26 +97,50 @@ def survey_frame(
     survey: DataFrame, state_covariates: DataFrame, county_frame: DataFrame, state_frame: DataFrame
 ) -> DataFrame:
     """The labelled, weighted training table of major-candidate voters."""
-    base = survey_base(survey)
+    kept = survey.where(
+        (F.col("CC20_401") == SURVEY_VOTED) & F.col("CC20_410").isin(CHOICE_A, CHOICE_B)
+    )
+    base = recode_survey(kept, (F.col("CC20_410") == CHOICE_B).cast("int").alias("voted_b"))
     return attach_covariates(base, state_covariates, county_frame, state_frame).select(
         *SURVEY_FRAME_COLUMNS
     )
 
 
-def voter_base(voters: DataFrame, state_codes: DataFrame) -> DataFrame:
+def turnout_frame(
+    survey: DataFrame, state_covariates: DataFrame, county_frame: DataFrame, state_frame: DataFrame
+) -> DataFrame:
+    """The training table of turning out: everyone who answered the turnout question."""
+    answered = survey.where(F.col("CC20_401").isNotNull())
+    base = recode_survey(answered, (F.col("CC20_401") == SURVEY_VOTED).cast("int").alias("turned_out"))
+    return attach_covariates(base, state_covariates, county_frame, state_frame).select(
+        *["turned_out" if c == "voted_b" else c for c in SURVEY_FRAME_COLUMNS]
+    )
+
+
+def voter_base(
+    voters: DataFrame,
+    state_codes: DataFrame,
+    voted_only: bool = True,
+    include_lowest_age: bool = False,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Distinct voter rows of people who voted, recoded, before covariates.
 
     Rows without an age bucket are kept here; ``voter_frame`` drops them.
+    ``voted_only=False`` takes everyone registered, ``include_lowest_age`` puts
+    people aged exactly 18 into the first bucket, and ``keep`` names voter-file
+    columns to carry along.
     """
-    voted = voters.where(F.col("general_2020") == VOTED_MARKER).distinct()
+    voted = (voters.where(F.col("general_2020") == VOTED_MARKER) if voted_only else voters).distinct()
     states = broadcast_if_small(state_lookup(state_codes))
     return voted.join(states, "state", "left").select(
         "lalvoterid",
         "state_fips",
         join_codes(F.col("state_fips"), F.col("voters_fips")).alias("county_fips"),
         voter_gender(F.col("voters_gender")).alias("gender"),
-        age_bucket(F.col("voters_age")).alias("age_bucket"),
+        age_bucket(F.col("voters_age"), include_lowest=include_lowest_age).alias("age_bucket"),
         voter_race(F.col("EthnicGroups_EthnicGroup1Desc")).alias("race"),
+        *keep,
     )
 
 

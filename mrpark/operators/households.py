@@ -45,6 +45,19 @@ def first_member_rows(members: DataFrame) -> DataFrame:
     return first.select("lalvoterid", *[F.col(f"_m.{c}").alias(c) for c in others])
 
 
+def match_person_scores(members: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every person of either side once: their first household-file row and
+    their score, with ``is_member`` and ``is_scored`` saying which exist.
+
+    ``scores`` must hold at most one row per ``lalvoterid``.  The join reuses
+    the partitioning by person that finding the first rows needs.
+    """
+    kept = first_member_rows(members.select(*MEMBER_COLUMNS)).withColumn("is_member", F.lit(True))
+    return kept.join(scores.withColumn("is_scored", F.lit(True)), "lalvoterid", "full_outer").fillna(
+        False, ["is_member", "is_scored"]
+    )
+
+
 def attach_person_scores(members: DataFrame, scores: DataFrame) -> DataFrame:
     """Left-join person scores (``lalvoterid, p_voted_b, p_voted_b_corrected``)
     to each person's first household-file row; unscored people score 0.
@@ -52,7 +65,13 @@ def attach_person_scores(members: DataFrame, scores: DataFrame) -> DataFrame:
     ``scores`` must hold at most one row per ``lalvoterid``.
     """
     kept = first_member_rows(members.select(*MEMBER_COLUMNS))
-    joined = kept.join(scores, "lalvoterid", "left")
+    return scored_member_columns(kept.join(scores, "lalvoterid", "left"))
+
+
+def scored_member_columns(
+    joined: DataFrame, probabilities: tuple[str, ...] = ("p_voted_b", "p_voted_b_corrected")
+) -> DataFrame:
+    """Members with a turnout flag and 0 for every missing probability."""
     return joined.select(
         "row_id",
         "lalvoterid",
@@ -62,12 +81,15 @@ def attach_person_scores(members: DataFrame, scores: DataFrame) -> DataFrame:
         INCOME,
         SIZE,
         voted_flag(F.col("general_2020")).alias("voted"),
-        F.coalesce(F.col("p_voted_b"), F.lit(0.0)).alias("p_voted_b"),
-        F.coalesce(F.col("p_voted_b_corrected"), F.lit(0.0)).alias("p_voted_b_corrected"),
+        *[F.coalesce(F.col(p), F.lit(0.0)).alias(p) for p in probabilities],
     )
 
 
-def _rollup(scored: DataFrame, keys: list) -> DataFrame:
+# Expected candidate-B voters of a household, and the probability each sums up.
+EXPECTED = {"expected_b": "p_voted_b", "expected_b_corrected": "p_voted_b_corrected"}
+
+
+def _rollup(scored: DataFrame, keys: list, expected: dict[str, str]) -> DataFrame:
     return scored.groupBy(*keys).agg(
         sum_or_zero(F.col("voted")).alias("n_voted"),
         F.min_by(
@@ -78,28 +100,26 @@ def _rollup(scored: DataFrame, keys: list) -> DataFrame:
             ),
             F.col("row_id"),
         ).alias("_first"),
-        F.sum("p_voted_b").alias("expected_b"),
-        F.sum("p_voted_b_corrected").alias("expected_b_corrected"),
+        *[F.sum(p).alias(name) for name, p in expected.items()],
     )
 
 
-def _rollup_columns(first_keys: list[str]) -> list:
+def _rollup_columns(first_keys: list[str], expected: dict[str, str]) -> list:
     return [
         *first_keys,
         "n_voted",
         F.col("_first.hh_income").alias("hh_income"),
         F.col("_first.hh_size").alias("hh_size"),
         F.col("_first.county_fips").alias("county_fips"),
-        "expected_b",
-        "expected_b_corrected",
+        *expected,
     ]
 
 
-def household_rollup(scored: DataFrame) -> DataFrame:
+def household_rollup(scored: DataFrame, expected: dict[str, str] = EXPECTED) -> DataFrame:
     """Households with voter count, expected candidate-B voters and the
     income, size and county of their first row (even when null there)."""
     keys = ["state", HOUSEHOLD_ID]
-    return _rollup(scored, keys).select(*_rollup_columns(keys))
+    return _rollup(scored, keys, expected).select(*_rollup_columns(keys, expected))
 
 
 def household_key(id_col: str = HOUSEHOLD_ID):
@@ -109,14 +129,16 @@ def household_key(id_col: str = HOUSEHOLD_ID):
     ).otherwise(F.concat(F.lit("H:"), F.col(id_col)))
 
 
-def household_rollup_person_fallback(scored: DataFrame) -> DataFrame:
+def household_rollup_person_fallback(scored: DataFrame, expected: dict[str, str] = EXPECTED) -> DataFrame:
     """Household rollup where a member without a household id is a household alone."""
     keyed = scored.withColumn("household_key", household_key())
     keys = ["state", "household_key"]
-    return _rollup(keyed, keys).select(*_rollup_columns(keys))
+    return _rollup(keyed, keys, expected).select(*_rollup_columns(keys, expected))
 
 
-def household_eligibility(households: DataFrame, key: str = HOUSEHOLD_ID) -> DataFrame:
+def household_eligibility(
+    households: DataFrame, key: str = HOUSEHOLD_ID, expected: dict[str, str] = EXPECTED
+) -> DataFrame:
     """Drop households without an income band and flag the eligible ones."""
     known = households.where(F.col("hh_income").isNotNull() & ~band_missing(F.col("hh_income")))
     with_max = known.withColumn("max_income", band_upper(F.col("hh_income")))
@@ -127,7 +149,6 @@ def household_eligibility(households: DataFrame, key: str = HOUSEHOLD_ID) -> Dat
         "max_income",
         "hh_size",
         "county_fips",
-        "expected_b",
-        "expected_b_corrected",
+        *expected,
         stimulus_eligible(F.col("hh_size"), F.col("max_income")).alias("stimulus_eligible"),
     )

@@ -34,16 +34,21 @@ def poststrat_cells_reduced(voter_frame: DataFrame) -> DataFrame:
     return voter_frame.groupBy(*REDUCED_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def survey_cell_sums(survey_frame: DataFrame) -> DataFrame:
+def usable_rows(survey_frame: DataFrame) -> DataFrame:
+    """Survey rows with a weight and every model variable."""
+    return survey_frame.dropna(subset=["commonpostweight", *MODEL_VARIABLES])
+
+
+def survey_cell_sums(survey_frame: DataFrame, outcome: str = "voted_b") -> DataFrame:
     """Usable survey rows collapsed to model cells with weight sums.
 
     This is exact for the weighted likelihood: a cell's contribution depends
     only on sum(w) and sum(w * y).
     """
-    usable = survey_frame.dropna(subset=["commonpostweight", *MODEL_VARIABLES])
+    usable = usable_rows(survey_frame)
     w = F.col("commonpostweight")
     return usable.groupBy(*CELL_KEYS, *CELL_COVARIATES).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(w).alias("sum_w"),
-        F.sum(w * F.col("voted_b")).alias("sum_wy"),
+        F.sum(w * F.col(outcome)).alias("sum_wy"),
     )

@@ -13,8 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mrpark.functions.codes import state_of_county
+from mrpark.functions.numbers import ratio
 from mrpark.operators import design, evaluation, frames, geography, intervals, multilevel, strata
-from mrpark.operators.calibration import calibration_summary, logit_shift
+from mrpark.operators.calibration import calibration_summary, cells_to_people, logit_shift
 from mrpark.operators.joins import broadcast_if_small
 from mrpark.operators.multilevel import DEFAULT_DRAWS, DEFAULT_SEED
 from mrpark.plans import inputs, report
@@ -125,9 +127,18 @@ def direct_vs_official_county_share(spark: SparkSession, base_dir: str) -> DataF
 # Fitting
 
 
-def fit_survey(spark: SparkSession, frame: DataFrame, **kwargs) -> multilevel.FittedModel:
-    """Fit the vote model to the usable rows of a survey frame."""
-    return multilevel.fit_multilevel(spark, strata.survey_cell_sums(frame), **kwargs)
+def fit_survey(
+    spark: SparkSession, frame: DataFrame, outcome: str = "voted_b", **kwargs
+) -> multilevel.FittedModel:
+    """Fit the multilevel model of ``outcome`` to the usable rows of a survey frame."""
+    return multilevel.fit_multilevel(spark, strata.survey_cell_sums(frame, outcome), **kwargs)
+
+
+def predict_respondents(spark: SparkSession, model: multilevel.FittedModel, rows: DataFrame, out: str) -> DataFrame:
+    """Add the predicted probability ``out`` to survey rows without missing model variables."""
+    keys = list(design.VOTE_MODEL.variables)
+    cells = rows.select(*keys).distinct()
+    return rows.join(score_people_cells(cells, multilevel.model_tables(spark, model), keys, out_col=out), keys, "left")
 
 
 def penalised_logistic_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,13 +178,8 @@ def score_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     model fitted on the training rows (scored per distinct cell)."""
     split = _split_frame(spark, base_dir)
     train = split.where(F.col("split") == "train")
-    model = fit_survey(spark, train)
-    stored = multilevel.model_tables(spark, model)
     holdout = split.where(F.col("split") == "test").select(*frames.SURVEY_FRAME_COLUMNS).dropna()
-    keys = list(design.VOTE_MODEL.variables)
-    cells = holdout.select(*keys).distinct()
-    scored = score_people_cells(cells, stored, keys, out_col="y_hat")
-    return holdout.join(scored, keys, "left").select("caseid", "voted_b", "y_hat")
+    return predict_respondents(spark, fit_survey(spark, train), holdout, "y_hat").select("caseid", "voted_b", "y_hat")
 
 
 def train_vote_model(
@@ -183,28 +189,36 @@ def train_vote_model(
     holdout ROC and AUC, refit on all rows and write the model tables.
 
     Returns one row: n_train, n_test, auc.  Writes the model to
-    ``model_dir`` (a fresh run folder by default) plus ``evaluation`` and
-    ``roc`` tables beside it.
+    ``model_dir`` (a fresh run folder by default) plus ``evaluation``, ``roc``
+    and ``fits`` tables beside it.
     """
     model_dir = model_dir or run_dir(spark, "train_vote_model")
-    frame = inputs.survey_frame(spark, base_dir)
+    return train_model(spark, inputs.survey_frame(spark, base_dir), "voted_b", model_dir, n_draws)
+
+
+def train_model(
+    spark: SparkSession, frame: DataFrame, outcome: str, model_dir: str, n_draws: int = DEFAULT_DRAWS
+) -> DataFrame:
+    """Evaluate a model of ``outcome`` on the last fifth of a survey frame, refit it on all rows and store it.
+
+    ``fits`` records for both fits whether they converged.
+    """
     split = evaluation.ordered_split(frame).persist()
     try:
         train = split.where(F.col("split") == "train")
-        holdout = split.where(F.col("split") == "test").select(*frames.SURVEY_FRAME_COLUMNS).dropna()
-        model = fit_survey(spark, train, n_draws=n_draws)
-        stored = multilevel.model_tables(spark, model)
-        keys = list(design.VOTE_MODEL.variables)
-        scored_cells = score_people_cells(holdout.select(*keys).distinct(), stored, keys, out_col="score")
-        scored = holdout.join(scored_cells, keys, "left").select(
-            "caseid", "score", F.col("voted_b").alias("label")
+        holdout = split.where(F.col("split") == "test").select(*frame.columns).dropna()
+        model = fit_survey(spark, train, outcome, n_draws=n_draws)
+        scored = predict_respondents(spark, model, holdout, "score").select(
+            "caseid", "score", F.col(outcome).alias("label")
         )
         evaluation.roc_curve(scored).write.parquet(f"{model_dir}/roc")
         auc_row = evaluation.auc(scored).first()
         n_train = split.where(F.col("split") == "train").count()
         n_test = holdout.count()
-        final = fit_survey(spark, frame, n_draws=n_draws)
+        final = fit_survey(spark, frame, outcome, n_draws=n_draws)
         multilevel.save_model(spark, final, model_dir)
+        fits = [(name, m.converged, m.iterations) for name, m in (("training rows", model), ("all rows", final))]
+        spark.createDataFrame(fits, "rows string, converged boolean, iterations int").write.parquet(f"{model_dir}/fits")
     finally:
         split.unpersist()
     result = spark.createDataFrame(
@@ -214,7 +228,7 @@ def train_vote_model(
     return spark.read.parquet(f"{model_dir}/evaluation")
 
 
-def _full_model(spark: SparkSession, base_dir: str, model_dir: str | None) -> multilevel.StoredModel:
+def vote_model(spark: SparkSession, base_dir: str, model_dir: str | None) -> multilevel.StoredModel:
     """The model stored in ``model_dir``; without one, a model fitted now on all usable survey rows."""
     if model_dir is None:
         model_dir = run_dir(spark, "vote_model")
@@ -241,25 +255,35 @@ def model_store_and_reload(spark: SparkSession, base_dir: str) -> DataFrame:
 def _scored_voter_cells(
     spark: SparkSession, base_dir: str, stored: multilevel.StoredModel, n_draws: int | None = None
 ) -> DataFrame:
-    t = Tables(spark, base_dir)
-    cells = strata.poststrat_cells_reduced(inputs.voter_frame(spark, base_dir))
-    modelled = _model_cells(cells, t)
-    keys = [*strata.REDUCED_KEYS, "n", *[v for v in design.VOTE_MODEL.variables if v not in strata.REDUCED_KEYS]]
-    scored = multilevel.score_cells(modelled, stored.draws, keys, n_draws=n_draws, out_col="p_voted_b")
-    return scored
+    people = inputs.people_to_score(Tables(spark, base_dir))
+    return score_voter_cells(spark, base_dir, strata.poststrat_cells_reduced(people), stored, n_draws)
+
+
+def score_voter_cells(
+    spark: SparkSession,
+    base_dir: str,
+    cells: DataFrame,
+    stored: multilevel.StoredModel,
+    n_draws: int | None = None,
+    out: str = "p_voted_b",
+) -> DataFrame:
+    """Add the model's probability ``out`` to (county, race, age bucket, gender) cells; other columns stay."""
+    modelled = _model_cells(cells, Tables(spark, base_dir))
+    keys = [*cells.columns, *[v for v in design.VOTE_MODEL.variables if v not in cells.columns]]
+    return multilevel.score_cells(modelled, stored.draws, keys, n_draws=n_draws, out_col=out)
 
 
 def score_cells(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Voter cells (county, race, age bucket, gender) with the stored model's
     posterior mean probability of choosing B."""
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir))
     return scored.select(*strata.REDUCED_KEYS, "n", "p_voted_b")
 
 
 def posterior_draw_scoring(spark: SparkSession, base_dir: str, n_draws: int = REDUCED_DRAWS, model_dir: str | None = None) -> DataFrame:
     """Voter cells scored from the first ``n_draws`` posterior draws, with the
     Monte Carlo standard error that the reduction costs."""
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir), n_draws=n_draws)
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir), n_draws=n_draws)
     with_se = multilevel.with_monte_carlo_error(scored, "p_voted_b")
     return with_se.select(
         *strata.REDUCED_KEYS, "n", "p_voted_b", "mc_se", F.lit(n_draws).alias("draws")
@@ -268,7 +292,7 @@ def posterior_draw_scoring(spark: SparkSession, base_dir: str, n_draws: int = RE
 
 def mrp_county_estimates(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Uncalibrated MRP estimate of the candidate-B share per county."""
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir))
     per_county = scored.groupBy("county_fips").agg(
         F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("p_voted_b")) / F.sum("n")).alias("estimate")
     )
@@ -284,7 +308,7 @@ def county_estimate_intervals(spark: SparkSession, base_dir: str, level: float =
     two-party share."""
     from mrpark.operators.direct import two_party_share
 
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir))
     est = intervals.area_intervals(scored, "county_fips", "n", level=level)
     official = broadcast_if_small(two_party_share(inputs.county_returns_frame(spark, base_dir), "county_fips"))
     return est.join(official, "county_fips", "left").select(
@@ -297,7 +321,7 @@ def state_estimate_intervals(spark: SparkSession, base_dir: str, level: float =
     official two-party share, where the survey is dense enough to judge the model."""
     from mrpark.operators.direct import two_party_share
 
-    scored = _scored_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir))
     scored = scored.withColumn("state_fips", F.substring("county_fips", 1, 2))
     est = intervals.area_intervals(scored, "state_fips", "n", level=level)
     official = broadcast_if_small(two_party_share(inputs.state_returns(spark, base_dir), "state_fips"))
@@ -310,20 +334,41 @@ def state_estimate_intervals(spark: SparkSession, base_dir: str, level: float =
 # Scoring job
 
 
+def calibrate_voter_cells(
+    spark: SparkSession,
+    base_dir: str,
+    scored: DataFrame,
+    area: str = "county_fips",
+    two_party: bool = False,
+    n: str = "n",
+    out: str = "p_voted_b_corrected",
+) -> DataFrame:
+    """Shift the probabilities of scored voter cells to official candidate-B shares.
+
+    ``area`` is ``county_fips`` or ``state_fips``; ``two_party`` takes the share
+    of the two major candidates' votes in place of all votes; ``n`` counts the
+    people of a cell that the shares are to hold for.
+    """
+    returns = (inputs.state_returns if area == "state_fips" else inputs.county_returns_frame)(spark, base_dir)
+    share = ratio(F.col("b_vote"), F.col("a_vote") + F.col("b_vote")) if two_party else F.col("b_vote_frac")
+    if area == "state_fips":
+        scored = scored.withColumn(area, state_of_county(F.col("county_fips")))
+    return logit_shift(scored, area, n, "p_voted_b", returns.select(area, share.alias("t")), "t", out)
+
+
 def calibrated_voter_cells(
     spark: SparkSession, base_dir: str, stored: multilevel.StoredModel
 ) -> DataFrame:
     """Scored voter cells shifted per county to the official candidate-B share."""
     scored = _scored_voter_cells(spark, base_dir, stored).select(*strata.REDUCED_KEYS, "n", "p_voted_b")
-    targets = inputs.county_returns_frame(spark, base_dir).select("county_fips", F.col("b_vote_frac").alias("t"))
-    return logit_shift(scored, "county_fips", "n", "p_voted_b", targets, "t", "p_voted_b_corrected")
+    return calibrate_voter_cells(spark, base_dir, scored)
 
 
 def calibration_shift_report(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Per county: the modelled candidate-B share, the official target, the
     logit shift calibration applied and the share after it.  Large shifts
     mark the counties the model fits worst."""
-    cells = calibrated_voter_cells(spark, base_dir, _full_model(spark, base_dir, model_dir))
+    cells = calibrated_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir))
     summary = calibration_summary(cells, "county_fips", "n", "p_voted_b", "p_voted_b_corrected")
     targets = broadcast_if_small(
         inputs.county_returns_frame(spark, base_dir).select("county_fips", F.col("b_vote_frac").alias("target"))
@@ -333,30 +378,53 @@ def calibration_shift_report(spark: SparkSession, base_dir: str, model_dir: str
     )
 
 
-def person_scores_from_cells(voter_frame: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each voter takes the probabilities of their cell (null keys match null keys)."""
-    from mrpark.operators.calibration import cells_to_people
+def write_scored_people(
+    spark: SparkSession,
+    base_dir: str,
+    stored: multilevel.StoredModel,
+    out_dir: str,
+    area_only: bool = False,
+    include_lowest_age: bool = False,
+    keep: tuple[str, ...] = (),
+    **calibration,
+) -> DataFrame:
+    """Voters with their raw and calibrated probability, and the ``keep`` columns of the voter file.
 
-    return cells_to_people(voter_frame, cells, "p_voted_b", "p_voted_b_corrected")
+    The distinct voters are written once to ``out_dir/voters``; cells and
+    person scores both read that table.
+    """
+    t = inputs.tables(spark, base_dir, area_only)
+    inputs.people_to_score(t, keep, include_lowest_age=include_lowest_age).write.parquet(f"{out_dir}/voters")
+    people = spark.read.parquet(f"{out_dir}/voters")
+    scored = score_voter_cells(spark, base_dir, strata.poststrat_cells_reduced(people), stored)
+    calibrated = calibrate_voter_cells(spark, base_dir, scored.select(*strata.REDUCED_KEYS, "n", "p_voted_b"), **calibration)
+    calibrated.write.parquet(f"{out_dir}/cells")
+    cells = spark.read.parquet(f"{out_dir}/cells")
+    return cells_to_people(people, cells, "p_voted_b", "p_voted_b_corrected", keep=("lalvoterid", *keep))
 
 
 def score_voter_file(
-    spark: SparkSession, base_dir: str, model_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    model_dir: str | None = None,
+    out_dir: str | None = None,
+    area_only: bool = False,
+    **options,
 ) -> DataFrame:
-    """Whole scoring job: voter frame, cells, cell scores from the stored
-    model, calibration to county results, person scores written as CSV.
+    """Whole scoring job: voters, cells, cell scores from the stored model,
+    calibration to official results, person scores written as CSV.
 
     Without ``model_dir`` the model is first trained into a run folder.
+    ``area_only`` scores study-area voters alone.  ``options`` are
+    ``include_lowest_age`` and those of ``calibrate_voter_cells``: the area
+    (county or state) and the share (of all or of two-party votes) to match.
     """
     if model_dir is None:
         model_dir = run_dir(spark, "train_vote_model")
         train_vote_model(spark, base_dir, model_dir)
     out_dir = out_dir or run_dir(spark, "score_voter_file")
     stored = multilevel.load_model(spark, model_dir)
-    cells_path = f"{out_dir}/cells"
-    calibrated_voter_cells(spark, base_dir, stored).write.parquet(cells_path)
-    cells = spark.read.parquet(cells_path)
-    people = person_scores_from_cells(inputs.voter_frame(spark, base_dir), cells)
+    people = write_scored_people(spark, base_dir, stored, out_dir, area_only, **options)
     scores_path = f"{out_dir}/person_scores"
     write_csv(people, scores_path)
     return read_csv_typed(spark, scores_path, report.PERSON_SCORE_SCHEMA, multi_line=False)

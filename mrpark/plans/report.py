@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrpark.operators import geography, households, reports
+from mrpark.plans import inputs
 from mrpark.sources.csv_io import read_csv_typed, write_csv
 from mrpark.sources.tables import Tables
 
@@ -64,18 +65,11 @@ def reconcile_totals_same_area(t: Tables, eligible: DataFrame) -> DataFrame:
     return reports.reconcile_totals(inside, official_total(t))
 
 
-def person_score_audit(members: DataFrame, scores: DataFrame) -> DataFrame:
-    """Members with and without a score, and scores without a member (one row).
-
-    ``members`` is one row per person (with ``general_2020``); ``scores`` one
-    row per person.  Both sides are keyed by person, so the full outer join
-    is a co-partitioned shuffle join.
-    """
-    m = members.select("lalvoterid", F.col("general_2020"), F.lit(1).alias("_m"))
-    s = scores.select("lalvoterid", F.lit(1).alias("_s"))
-    both = m.join(s, "lalvoterid", "full_outer")
-    has_m, has_s = F.col("_m").isNotNull(), F.col("_s").isNotNull()
-    return both.agg(
+def person_score_audit(matched: DataFrame) -> DataFrame:
+    """Members with and without a score, and scores without a member (one
+    row), from ``households.match_person_scores``."""
+    has_m, has_s = F.col("is_member"), F.col("is_scored")
+    return matched.agg(
         F.count(F.when(has_m, 1)).alias("members"),
         F.count(F.when(has_m & has_s, 1)).alias("matched"),
         F.count(F.when(has_m & ~has_s, 1)).alias("unmatched"),
@@ -84,20 +78,41 @@ def person_score_audit(members: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def household_stimulus_report(
-    spark: SparkSession, base_dir: str, scores_path: str, out_dir: str
+def write_scored_households(
+    t: Tables, scores: DataFrame, out_dir: str, person_fallback: bool = False
 ) -> DataFrame:
-    """Whole report job; writes ``out_dir/{person_score_audit, households,
-    totals, county_export}`` and returns the county export rows."""
-    t = Tables(spark, base_dir)
-    scores = one_score_per_person(read_csv_typed(spark, scores_path, PERSON_SCORE_SCHEMA, multi_line=False))
-    first_rows = households.first_member_rows(t.households.select(*households.MEMBER_COLUMNS))
-    person_score_audit(first_rows, scores).write.parquet(f"{out_dir}/person_score_audit")
+    """Write ``out_dir/{members, person_score_audit, households}`` and return
+    the households.  People are matched with their scores once; the audit and
+    the households read the written match."""
+    spark = t.spark
+    households.match_person_scores(t.households, scores).write.parquet(f"{out_dir}/members")
+    matched = spark.read.parquet(f"{out_dir}/members")
+    person_score_audit(matched).write.parquet(f"{out_dir}/person_score_audit")
+    members = households.scored_member_columns(matched.where("is_member"))
+    if person_fallback:
+        rolled, key = households.household_rollup_person_fallback(members), "household_key"
+    else:
+        rolled, key = households.household_rollup(members), households.HOUSEHOLD_ID
+    households.household_eligibility(rolled, key).write.parquet(f"{out_dir}/households")
+    return spark.read.parquet(f"{out_dir}/households")
 
-    eligible_path = f"{out_dir}/households"
-    eligible_households(t, scores).write.parquet(eligible_path)
-    eligible = spark.read.parquet(eligible_path)
 
+def household_stimulus_report(
+    spark: SparkSession,
+    base_dir: str,
+    scores_path: str,
+    out_dir: str,
+    area_only: bool = False,
+    person_fallback: bool = False,
+) -> DataFrame:
+    """Whole report job; writes ``out_dir/{members, person_score_audit,
+    households, totals, county_export}`` and returns the county export rows.
+
+    ``area_only`` keeps household members of study-area counties alone;
+    ``person_fallback`` makes each person without a household id a household."""
+    t = inputs.tables(spark, base_dir, area_only)
+    scores = one_score_per_person(read_csv_typed(spark, scores_path, PERSON_SCORE_SCHEMA, multi_line=False))
+    eligible = write_scored_households(t, scores, out_dir, person_fallback)
     reconcile_totals(t, eligible).write.parquet(f"{out_dir}/totals")
     export_path = f"{out_dir}/county_export"
     write_csv(reports.county_export(county_report(t, eligible)).coalesce(1), export_path)
