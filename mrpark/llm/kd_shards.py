@@ -9,6 +9,7 @@ reach Spark's driver.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,18 +35,15 @@ def with_metadata_point(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_point", F.array(*[(d + spread).cast("double") for d in (*named, length)], spread * CELLS))
 
 
-def place(points: DataFrame, levels: list[list[tuple]]) -> DataFrame:
-    """Add ``_node`` by following the cuts of all levels; leaves are numbered by shard."""
-    placed = points.withColumn("_node", F.lit(0))
-    for cuts in levels:
-        table = placed.sparkSession.createDataFrame(cuts, "_node int, _dim int, _cut double, _right int")
-        beyond = F.get("_point", F.col("_dim")) >= F.col("_cut")
-        placed = (
-            placed.join(F.broadcast(table), "_node", "left")
-            .withColumn("_node", F.when(beyond, F.col("_right")).otherwise(F.col("_node")))
-            .drop("_dim", "_cut", "_right")
-        )
-    return placed
+def descend(placed: DataFrame, cuts: list[tuple]) -> DataFrame:
+    """Move points one level down the tree: ``_node`` becomes the node beyond a cut, or stays."""
+    table = placed.sparkSession.createDataFrame(cuts, "_node int, _dim int, _cut double, _right int")
+    beyond = F.get("_point", F.col("_dim")) >= F.col("_cut")
+    return (
+        placed.join(F.broadcast(table), "_node", "left")
+        .withColumn("_node", F.when(beyond, F.col("_right")).otherwise(F.col("_node")))
+        .drop("_dim", "_cut", "_right")
+    )
 
 
 def find_cuts(placed: DataFrame, wanted: dict[int, tuple[int, float, float, float]]) -> dict[int, float]:
@@ -87,12 +85,14 @@ def find_cuts(placed: DataFrame, wanted: dict[int, tuple[int, float, float, floa
 def fit_shards(points: DataFrame, target_bytes: float | None = None, n_shards: int | None = None) -> list[list[tuple]]:
     """Cuts, level by level, that split the points into shards of near-equal size.
 
-    Give the number of shards, or the size that a shard should have.
+    Give the number of shards, or the size that a shard should have.  The
+    points are stored with their node after each level, so no pass repeats the
+    levels above it.
     """
     levels: list[list[tuple]] = []
     parts = {0: n_shards or 0}
+    placed = written(points.withColumn("_node", F.lit(0)), "shard-points")
     while not levels or any(k > 1 for k in parts.values()):
-        placed = place(points, levels)
         spans = [F.struct(F.min(F.get("_point", F.lit(i))), F.max(F.get("_point", F.lit(i)))) for i in range(4)]
         nodes = placed.groupBy("_node").agg(F.sum("size").alias("size"), F.array(*spans).alias("spans")).collect()
         if not levels and not n_shards:
@@ -116,6 +116,8 @@ def fit_shards(points: DataFrame, target_bytes: float | None = None, n_shards: i
         if not level:
             break
         levels.append(level)
+        if any(k > 1 for k in parts.values()):
+            placed = written(descend(placed, level), "shard-points")
     return levels
 
 
@@ -129,10 +131,10 @@ def assign_shards(
     """
     sized = documents.withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES)
     pointed = with_metadata_point(sized)
-    levels = fit_shards(written(pointed.select("size", "_point"), "shard-points"), target_bytes, n_shards)
+    levels = fit_shards(pointed.select("size", "_point"), target_bytes, n_shards)
     in_shard = Window.partitionBy("shard").orderBy("doc_id", "size")
     return (
-        place(pointed, levels)
+        reduce(descend, levels, pointed.withColumn("_node", F.lit(0)))
         .withColumnRenamed("_node", "shard")
         .withColumn("slot", (F.row_number().over(in_shard) - 1).cast("long"))
         .drop("_point")
