@@ -9,10 +9,10 @@ reach Spark's driver.
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass, field
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mrpark.llm.common import read_table, written
@@ -35,90 +35,114 @@ def with_metadata_point(documents: DataFrame) -> DataFrame:
     return documents.withColumn("_point", F.array(*[(d + spread).cast("double") for d in (*named, length)], spread * CELLS))
 
 
-def descend(placed: DataFrame, cuts: list[tuple]) -> DataFrame:
-    """Move points one level down the tree: ``_node`` becomes the node beyond a cut, or stays."""
-    table = placed.sparkSession.createDataFrame(cuts, "_node int, _dim int, _cut double, _right int")
-    beyond = F.get("_point", F.col("_dim")) >= F.col("_cut")
-    return (
-        placed.join(F.broadcast(table), "_node", "left")
-        .withColumn("_node", F.when(beyond, F.col("_right")).otherwise(F.col("_node")))
-        .drop("_dim", "_cut", "_right")
-    )
+def lookup(values: list, kind: str) -> Column:
+    """A constant array with one value per node; None gives null."""
+    text = ",".join("" if v is None else repr(v) for v in values)
+    return F.split(F.lit(text), ",").try_cast(f"array<{kind}>")
 
 
-def find_cuts(placed: DataFrame, wanted: dict[int, tuple[int, float, float, float]]) -> dict[int, float]:
+@dataclass
+class Tree:
+    """Nodes in the order they were made; node 0 is the root.
+
+    Points whose value in dimension ``dim`` is below ``cut`` go on to node
+    ``below``, others to ``beyond``.  An uncut node leads to itself.  A node
+    stands for ``shards`` shards from number ``first``.
+    """
+
+    shards: list[int]
+    first: list[int] = field(default_factory=lambda: [0])
+    dim: list[int] = field(default_factory=lambda: [0])
+    cut: list[float] = field(default_factory=lambda: [float("inf")])
+    below: list[int] = field(default_factory=lambda: [0])
+    beyond: list[int] = field(default_factory=lambda: [0])
+    depth: int = 0
+
+    def split(self, node: int, dim: int, cut: float) -> None:
+        """Cut a node in two, each with half of its shards."""
+        left, made = self.shards[node] // 2, len(self.first)
+        self.dim[node], self.cut[node], self.below[node], self.beyond[node] = dim, cut, made, made + 1
+        self.shards += [left, self.shards[node] - left]
+        self.first += [self.first[node], self.first[node] + left]
+        self.dim += [0, 0]
+        self.cut += [float("inf")] * 2
+        self.below += [made, made + 1]
+        self.beyond += [made, made + 1]
+
+    def leaf(self) -> Column:
+        """The node in which ``_point`` ends up, found from the root down in one expression."""
+        dim, cut = lookup(self.dim, "int"), lookup(self.cut, "double")
+        below, beyond = lookup(self.below, "int"), lookup(self.beyond, "int")
+
+        def step(node: Column, _: Column) -> Column:
+            low = F.get("_point", F.get(dim, node)) < F.get(cut, node)
+            return F.when(low, F.get(below, node)).otherwise(F.get(beyond, node))
+
+        return F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), step)
+
+
+def find_cuts(placed: DataFrame, n_nodes: int, wanted: dict[int, tuple[int, float, float, float]]) -> dict[int, float]:
     """Where to cut each node: {node: (dimension, low, high, size to the left)} gives {node: cut}.
 
-    Each pass sums sizes in BINS bins between the bounds and goes on inside the
-    bin that holds the cut, until that bin holds a single document or too
-    little to matter.
+    Each pass sums sizes in BINS bins between the bounds, and in one bin on
+    either side of them.  It goes on inside the bin that holds the cut, until
+    that bin holds a single document or too little to matter.
     """
-    spark, cuts = placed.sparkSession, {}
+    cuts: dict[int, float] = {}
     for _ in range(MAX_REFINEMENTS):
-        rows = [(node, dim, low, high, left) for node, (dim, low, high, left) in wanted.items()]
-        if not rows:
+        if not wanted:
             break
-        bounds = spark.createDataFrame(rows, "_node int, dim int, low double, high double, left double")
-        value = F.get("_point", F.col("dim"))
-        bins = (
-            placed.join(F.broadcast(bounds), "_node")
-            .where((value >= F.col("low")) & (value < F.col("high")))
-            .withColumn("bin", F.least(F.floor((value - F.col("low")) / (F.col("high") - F.col("low")) * BINS), F.lit(BINS - 1)))
-            .groupBy("_node", "bin", "low", "high", "left")
+        columns = zip(*[wanted.get(node, (None,) * 4) for node in range(n_nodes)])
+        kinds = ("int", "double", "double", "double")
+        dim, low, high, left = (F.get(lookup(list(c), kind), F.col("_node")) for c, kind in zip(columns, kinds))
+        bin_number = F.floor((F.get("_point", dim) - low) / (high - low) * BINS)
+        crossing = (
+            placed.withColumn("bin", F.when(low.isNotNull(), F.greatest(F.lit(-1), F.least(F.lit(BINS), bin_number))))
+            .groupBy("_node", "bin")
             .agg(F.sum("size").alias("own"), F.count("*").alias("n"))
             .withColumn("upto", F.sum("own").over(Window.partitionBy("_node").orderBy("bin")))
+            .where((F.col("upto") >= left) & (F.col("upto") - F.col("own") < left))
+            .collect()
         )
-        crossing = bins.where("upto >= left and upto - own < left").collect()
-        done, wanted = set(wanted), {k: v for k, v in wanted.items()}
+        finer = {}
         for row in crossing:
-            width = (row["high"] - row["low"]) / BINS
-            low = row["low"] + row["bin"] * width
-            rest = row["left"] - (row["upto"] - row["own"])
-            cuts[row["_node"]] = low if 2 * rest < row["own"] else low + width
-            if row["n"] > 1 and row["own"] > row["left"] / 1000 and width > 1e-9:
-                wanted[row["_node"]] = (wanted[row["_node"]][0], low, low + width, rest)
-                done.discard(row["_node"])
-        wanted = {k: v for k, v in wanted.items() if k not in done}
+            dim_of, start, stop, size_left = wanted[row["_node"]]
+            width = (stop - start) / BINS
+            start += row["bin"] * width
+            before = row["upto"] - row["own"]
+            cuts[row["_node"]] = start if 2 * (size_left - before) < row["own"] else start + width
+            if row["n"] > 1 and row["own"] > size_left / 1000 and width > 1e-9:
+                finer[row["_node"]] = (dim_of, start, start + width, size_left)
+        wanted = finer
     return cuts
 
 
-def fit_shards(points: DataFrame, target_bytes: float | None = None, n_shards: int | None = None) -> list[list[tuple]]:
-    """Cuts, level by level, that split the points into shards of near-equal size.
+def fit_shards(points: DataFrame, target_bytes: float | None = None, n_shards: int | None = None) -> Tree:
+    """The tree that splits the points into shards of near-equal size.
 
-    Give the number of shards, or the size that a shard should have.  The
-    points are stored with their node after each level, so no pass repeats the
-    levels above it.
+    Give the number of shards, or the size that a shard should have.
     """
-    levels: list[list[tuple]] = []
-    parts = {0: n_shards or 0}
-    placed = written(points.withColumn("_node", F.lit(0)), "shard-points")
-    while not levels or any(k > 1 for k in parts.values()):
+    points = written(points, "shard-points")
+    if not n_shards:
+        n_shards = max(1, ceil((points.agg(F.sum("size")).first()[0] or 0) / target_bytes))
+    tree, grown = Tree([n_shards]), 0
+    while any(k > 1 for k in tree.shards[grown:]):
+        placed = points.withColumn("_node", tree.leaf())
         spans = [F.struct(F.min(F.get("_point", F.lit(i))), F.max(F.get("_point", F.lit(i)))) for i in range(4)]
-        nodes = placed.groupBy("_node").agg(F.sum("size").alias("size"), F.array(*spans).alias("spans")).collect()
-        if not levels and not n_shards:
-            parts[0] = max(1, ceil((nodes[0]["size"] if nodes else 0) / target_bytes))
         wanted = {}
-        for node in nodes:
-            k = parts.get(node["_node"], 1)
+        for node in placed.groupBy("_node").agg(F.sum("size").alias("size"), F.array(*spans).alias("spans")).collect():
+            k = tree.shards[node["_node"]]
             if k > 1:
                 widths = [high - low for low, high in node["spans"]]
                 dim = widths.index(max(widths))
                 low, high = node["spans"][dim]
                 wanted[node["_node"]] = (dim, low, high + 1e-6, node["size"] * (k // 2) / k)
-        found = find_cuts(placed, wanted)
-        level = []
-        for node, k in list(parts.items()):
-            if k > 1:
-                # A node without documents has no cut; its shards stay empty.
-                dim, cut = (wanted[node][0], found[node]) if node in found else (0, float("inf"))
-                level.append((node, dim, cut, node + k // 2))
-                parts[node], parts[node + k // 2] = k // 2, k - k // 2
-        if not level:
-            break
-        levels.append(level)
-        if any(k > 1 for k in parts.values()):
-            placed = written(descend(placed, level), "shard-points")
-    return levels
+        # Nodes without documents are not cut; their shards stay empty.
+        grown = len(tree.first)
+        for node, cut in sorted(find_cuts(placed, grown, wanted).items()):
+            tree.split(node, wanted[node][0], cut)
+        tree.depth += 1
+    return tree
 
 
 def assign_shards(
@@ -131,11 +155,10 @@ def assign_shards(
     """
     sized = documents.withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES)
     pointed = with_metadata_point(sized)
-    levels = fit_shards(pointed.select("size", "_point"), target_bytes, n_shards)
+    tree = fit_shards(pointed.select("size", "_point"), target_bytes, n_shards)
     in_shard = Window.partitionBy("shard").orderBy("doc_id", "size")
     return (
-        reduce(descend, levels, pointed.withColumn("_node", F.lit(0)))
-        .withColumnRenamed("_node", "shard")
+        pointed.withColumn("shard", F.get(lookup(tree.first, "int"), tree.leaf()))
         .withColumn("slot", (F.row_number().over(in_shard) - 1).cast("long"))
         .drop("_point")
     )
