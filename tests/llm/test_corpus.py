@@ -74,6 +74,15 @@ def test_shards_have_near_equal_sizes_and_gapless_slots(spark):
     assert assign_shards(documents.limit(0), target_bytes=100).collect() == []
 
 
+def test_repeated_rows_that_no_cut_can_part_stay_together(spark):
+    rows = [(1, "same text", "en", "web")] * 50 + [(2, "", None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = assign_shards(documents, n_shards=5).collect()
+    assert len(found) == 51 and all(0 <= r["shard"] < 5 for r in found)
+    same = [r for r in found if r["doc_id"] == 1]
+    assert len({r["shard"] for r in same}) == 1 and len({r["slot"] for r in same}) == 50
+
+
 def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(6000, 16)).astype(np.float32)
