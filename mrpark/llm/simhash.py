@@ -69,15 +69,17 @@ def with_fingerprint(documents: DataFrame, shingle_words: int, text: str = "text
 
 
 def trie_links(a: np.ndarray, b: np.ndarray, bit: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs from two sorted trie nodes that differ in at most ``budget`` bits.
+    """Pairs from two sorted trie nodes that differ in at most ``budget`` of the undecided bits.
 
-    ``bit`` is the highest bit not yet decided by the nodes' paths.  Comparing
-    a node with itself gives each pair once or twice.
+    ``bit`` is the highest bit not yet decided by the nodes' paths; the caller
+    has taken the bits in which the paths differ off the budget.  Comparing a
+    node with itself gives each pair once or twice.
     """
     if not len(a) or not len(b):
         return
     if bit < 0 or (len(a) <= LEAF_FINGERPRINTS and len(b) <= LEAF_FINGERPRINTS):
-        near = np.bitwise_count(a[:, None] ^ b[None, :]) <= budget
+        undecided = np.uint64((1 << (bit + 1)) - 1)
+        near = np.bitwise_count((a[:, None] ^ b[None, :]) & undecided) <= budget
         rows, cols = np.nonzero(near)
         if len(rows):
             yield a[rows], b[cols]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from mrpark.llm.benchmarks import drop_benchmark_documents, find_benchmark_items
 from mrpark.llm.simhash import fingerprint, keep_one_per_group, near_duplicate_groups, node_pair_links
 from mrpark.llm.substrings import remove_repeats
 import numpy as np
+import pytest
 import xxhash
 
 
@@ -64,6 +65,40 @@ def test_trie_join_connects_the_same_fingerprints_as_all_pairs():
     }
 
 
+def components(prints: np.ndarray, links: list[tuple[int, int]]) -> dict[int, int]:
+    """Smallest fingerprint that each one reaches over links."""
+    parent = {p: p for p in prints.tolist()}
+
+    def root(x: int) -> int:
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        parent[high] = low
+    return {p: root(p) for p in parent}
+
+
+@pytest.mark.parametrize("depth", [0, 3])
+def test_pairs_at_the_full_distance_are_linked_wherever_their_bits_are(depth):
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 2**64, 2_000, dtype=np.uint64)
+    flips = [sum(1 << int(b) for b in rng.choice(64, 4, replace=False)) for _ in base]
+    prints = np.unique(np.concatenate([base, base ^ np.array(flips, np.uint64)]))
+    expected = []
+    for at, one in enumerate(prints):
+        near = prints[at + 1 :][np.bitwise_count(prints[at + 1 :] ^ one) <= 4]
+        expected += [(int(one), other) for other in near.tolist()]
+    nodes = [prints[prints >> np.uint64(61) == n] for n in range(8)] if depth else [prints]
+    found = []
+    for a, b in combinations_with_replacement(nodes, 2):
+        left, right = node_pair_links(a, b, depth, 4)
+        found += zip(left.tolist(), right.tolist(), strict=True)
+    assert len(expected) >= 2_000
+    assert components(prints, found) == components(prints, expected)
+
+
 def test_repeats_equal_a_set_of_all_windows(spark):
     rows = made_up_texts(150)
     seen, expected = set(), {}
