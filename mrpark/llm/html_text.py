@@ -1,18 +1,19 @@
 """Main text of web pages, by consensus of the pages of a host.
 
-Each page names the element that most likely holds its article: the innermost
-container with most of the text outside menus, adverts and the like.  Pages
-vote for the path of that element, written as tags and classes with numbers
-generalised, and Spark counts the votes per host.  Text is then taken from the
-host's winning path, which also serves pages too short or odd to tell on their
-own.  Pages without that path, and pages without a host, use their own choice.
+Menus, adverts and the like are skipped by their tags and names.  What else
+stands beside the article shows only across pages.  Each page names the element
+that most likely holds its article, the innermost container with most of the
+text, and votes on its other containers: on the way to or in the article, or
+beside it.  Spark counts the votes per host.  Text is dropped only in
+containers that recur on the host's pages and mostly stand beside the article;
+all other text is kept, whatever template a page follows.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pandas as pd
@@ -48,6 +49,10 @@ BLOCKS = CONTAINERS | {
 # A new element of these kinds ends an open one of the same kind.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}}
 MOST = 0.8
+# A container beside the article counts as recurring from this many pages and this share of the host's pages.
+# The share also bounds how many such containers a host can have.
+LEAST_PAGES = 2
+LEAST_SHARE = 0.1
 
 
 def parse(html: str | None) -> tuple[list[str], list[tuple[tuple[int, ...], str]]]:
@@ -102,7 +107,7 @@ def parse(html: str | None) -> tuple[list[str], list[tuple[tuple[int, ...], str]
             tag not in ("html", "body", "main", "article") and any(map(SKIPPED_WORDS.search, names.values()))
         )
         if tag in CONTAINERS and not skipped:
-            classes = ".".join(sorted(re.sub(r"\d+", "0", names.get("class", "")).split()))
+            classes = ".".join(sorted(re.sub(r"\d+|>", "0", names.get("class", "")).split()))
             paths.append(f"{paths[within[-1]]}>{tag}" + f".{classes}" * bool(classes))
             within = (*within, len(paths) - 1)
         opened.append((tag, skipped, within))
@@ -122,18 +127,37 @@ def best_container(paths: list[str], blocks: list[tuple[tuple[int, ...], str]])
     return max((p for p, n in sizes.items() if n >= enough), key=lambda p: (p.count(">"), p), default=None)
 
 
-def main_text(html: str | None, path: str | None = None) -> str:
-    """Text of a page's main part, a line for each block; empty if the page has none.
+def container_votes(html: str | None) -> dict[str, bool]:
+    """Whether each container of a page stands beside the article.
 
-    ``path`` is the container to read.  If it is None or absent, the page's own
-    best container is read.
+    Of containers beside the article only the outermost are named.
     """
     paths, blocks = parse(html)
-    chosen = {i for i, p in enumerate(paths) if p == path}
-    if not any(chosen.intersection(within) for within, _ in blocks):
-        own = best_container(paths, blocks)
-        chosen = {i for i, p in enumerate(paths) if p == own}
-    return "\n".join(text for within, text in blocks if chosen.intersection(within))
+    best = best_container(paths, blocks)
+    if best is None:
+        return {}
+    steps = best.split(">")
+    around = [">".join(steps[: n + 1]) for n in range(len(steps))]
+    votes: dict[str, bool] = {}
+    for within in {within for within, _ in blocks}:
+        for path in (paths[i] for i in within):
+            if path not in around and not path.startswith(f"{best}>"):
+                votes[path] = True
+                break
+            votes[path] = False
+    return votes
+
+
+def main_text(html: str | None, beside: Iterable[str] = ()) -> str:
+    """Text of a page without skipped parts, a line for each block; empty if the page has none.
+
+    ``beside`` has the paths of containers to leave out.  A page with text only
+    in these is read whole.
+    """
+    paths, blocks = parse(html)
+    dropped = set(beside)
+    kept = [text for within, text in blocks if dropped.isdisjoint(paths[i] for i in within)]
+    return "\n".join(kept or [text for _, text in blocks])
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -147,24 +171,42 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            votes = Counter(zip(batch["_host"], (best_container(*parse(h)) for h in batch["_html"]), strict=True))
-            yield pd.DataFrame([(*k, n) for k, n in votes.items() if k[1]], columns=["_host", "_path", "n"])
-
-    votes = (
+            pages_with: Counter[tuple[str, str]] = Counter()
+            pages_beside: Counter[tuple[str, str]] = Counter()
+            for name, page in zip(batch["_host"], batch["_html"], strict=True):
+                for path, beside in container_votes(page).items():
+                    pages_with[name, path] += 1
+                    pages_beside[name, path] += beside
+            rows = [(*k, n, pages_beside[k]) for k, n in pages_with.items()]
+            yield pd.DataFrame(rows, columns=["_host", "_path", "n", "n_beside"])
+
+    votes = written(
         named.where("_host != ''")
         .select("_host", F.col(html).alias("_html"))
-        .mapInPandas(vote, "_host string, _path string, n long")
+        .mapInPandas(vote, "_host string, _path string, n long, n_beside long")
         .groupBy("_host", "_path")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.sum("n_beside").alias("n_beside")),
+        "container-votes",
+    )
+    # Every page with text has the outermost path.
+    sizes = votes.where("_path = 'page'").select("_host", F.col("n").alias("n_pages"))
+    recurs = (F.col("n_beside") >= LEAST_PAGES) & (F.col("n_beside") >= LEAST_SHARE * F.col("n_pages"))
+    beside = written(
+        votes.where(F.col("n_beside") * 2 > F.col("n"))
+        .join(sizes, "_host")
+        .where(recurs)
+        .groupBy("_host")
+        .agg(F.collect_list("_path").alias("_beside")),
+        "containers-beside",
     )
-    winners = written(votes.groupBy("_host").agg(F.max_by("_path", F.struct("n", "_path")).alias("_path")), "host-paths")
 
-    def read(htmls: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, p) for h, p in zip(htmls, paths, strict=True)], dtype="object")
+    def read(htmls: pd.Series, dropped: pd.Series) -> pd.Series:
+        texts = [main_text(h, () if d is None else d) for h, d in zip(htmls, dropped, strict=True)]
+        return pd.Series(texts, dtype="object")
 
-    read.__annotations__ = {"htmls": pd.Series, "paths": pd.Series, "return": pd.Series}
-    text = F.pandas_udf(read, "string")(F.col(html), F.col("_path"))
-    return named.join(winners, "_host", "left").withColumn("text", text).drop("_host", "_path")
+    read.__annotations__ = {"htmls": pd.Series, "dropped": pd.Series, "return": pd.Series}
+    text = F.pandas_udf(read, "string")(F.col(html), F.col("_beside"))
+    return named.join(beside, "_host", "left").withColumn("text", text).drop("_host", "_beside")
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,3 +116,18 @@ def test_page_text_comes_from_the_path_that_a_host_agrees_on(spark):
     assert found[0] == "Head & line\nOne two three four\n" + ("Long text. " * 20).strip()
     assert found[5] == "Head & line\nOne two three four\nShort."
     assert (found[6], found[7], found[8], found[9]) == ("alone", "", "", "1 < 2 & 3")
+
+
+def test_page_text_follows_each_template_of_a_host(spark):
+    # All pages are made up for the test.
+    body = "Body text. " * 30
+    end = "<div class=more>Next</div>"
+    usual = f"<body><article><div class=text><p>{body}</p></div></article>{end}"
+    direct = f"<body><article><p>{body}</p><p>End</p><div class=text>One line</div></article>{end}"
+    report = f"<body><div class=report><p>{body}</p></div><article><div class=text>One line</div></article>{end}"
+    rows = [(i, "https://a.example/x", usual) for i in range(6)]
+    rows += [(6, "https://a.example/y", direct), (7, "https://a.example/z", report)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(table).collect()}
+    body = body.strip()
+    assert (found[0], found[6], found[7]) == (body, f"{body}\nEnd\nOne line", f"{body}\nOne line")
