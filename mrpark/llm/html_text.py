@@ -130,7 +130,9 @@ def best_container(paths: list[str], blocks: list[tuple[tuple[int, ...], str]])
 def container_votes(html: str | None) -> dict[str, bool]:
     """Whether each container of a page stands beside the article.
 
-    Of containers beside the article only the outermost are named.
+    All that an article or main element around the best container holds belongs
+    to the article, such as a headline and lead above the body text.  Of
+    containers beside the article only the outermost are named.
     """
     paths, blocks = parse(html)
     best = best_container(paths, blocks)
@@ -138,10 +140,11 @@ def container_votes(html: str | None) -> dict[str, bool]:
         return {}
     steps = best.split(">")
     around = [">".join(steps[: n + 1]) for n in range(len(steps))]
+    article = next((p for p, s in zip(around, steps, strict=True) if s.split(".")[0] in ("article", "main")), best)
     votes: dict[str, bool] = {}
     for within in {within for within, _ in blocks}:
         for path in (paths[i] for i in within):
-            if path not in around and not path.startswith(f"{best}>"):
+            if path not in around and not path.startswith(f"{article}>"):
                 votes[path] = True
                 break
             votes[path] = False

@@ -131,3 +131,18 @@ def test_page_text_follows_each_template_of_a_host(spark):
     found = {r["page_id"]: r["text"] for r in extract_main_text(table).collect()}
     body = body.strip()
     assert (found[0], found[6], found[7]) == (body, f"{body}\nEnd\nOne line", f"{body}\nOne line")
+
+
+def test_page_text_keeps_headline_and_lead_outside_the_body_text(spark):
+    # All pages are made up for the test.
+    body = "Body text. " * 30
+    page = (
+        "<body><article><h1>Title</h1><div class=lead>Lead</div>"
+        f"<div class=text><p>{body}</p></div></article><div class=more>Next</div>"
+    )
+    rows = [(i, "https://a.example/x", page) for i in range(4)]
+    rows += [(4, "https://b.example", f"<body><div class=intro>Lead</div><div class=text>{body}</div>")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(table).collect()}
+    assert found[0] == f"Title\nLead\n{body.strip()}"
+    assert found[4] == f"Lead\n{body.strip()}"
