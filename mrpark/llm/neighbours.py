@@ -27,6 +27,10 @@ from mrpark.llm.common import read_table, written
 
 TREES = 4
 LEAF_VECTORS = 2_048
+# Searches read a share of each tree, so more levels would only add leaves to look up for every query.
+MAX_DEPTH = 6
+# Vectors read over all trees, as a multiple of the table.  Vectors without any clusters need this much.
+SHARE_READ = 1.2
 PART_VECTORS = 8_192
 QUERIES_AT_ONCE = 256
 SAMPLE_VECTORS = 20_000
@@ -79,7 +83,7 @@ class Forest:
 
 def fit_forest(sample: np.ndarray, n_vectors: int, trees: int = TREES, seed: int = 11) -> Forest:
     """Trees for ``n_vectors`` vectors, with cuts at the medians of ``sample``."""
-    depth = max(0, ceil(log2(max(1, n_vectors) / LEAF_VECTORS)))
+    depth = min(MAX_DEPTH, max(0, ceil(log2(max(1, n_vectors) / LEAF_VECTORS))))
     directions = np.random.default_rng(seed).normal(size=(trees, depth, sample.shape[1]))
     if depth and depth <= sample.shape[1]:
         directions = np.stack([np.linalg.qr(d.T)[0].T for d in directions])
@@ -144,7 +148,8 @@ def nearest_vectors(
     does not find the vector with its own id.  Ids that are null, and vectors
     that are null, zero, not finite or of another length than the first of the
     sample, take no part.  A search reads leaves that hold about ``n_read``
-    vectors over all trees; reading more raises recall and cost.
+    vectors over all trees, or SHARE_READ times the table if that is more, so
+    that recall holds as the table grows; reading more raises recall and cost.
     """
     spark = vectors.sparkSession
     stored = written(vectors.where(usable("vector") & F.col("vec_id").isNotNull()).select("vec_id", "vector"), "vectors")
@@ -154,7 +159,7 @@ def nearest_vectors(
     dimension = len(sample[0]) if sample else 1
     sample = np.array([v for v in sample if len(v) == dimension], np.float64).reshape(-1, dimension)
     fitted = fit_forest(sample, n_vectors)
-    n_leaves = ceil(n_read * 2**fitted.depth / max(1, n_vectors))
+    n_leaves = ceil(max(n_read / max(1, n_vectors), SHARE_READ) * 2**fitted.depth)
     forest = spark.sparkContext.broadcast(fitted)
 
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

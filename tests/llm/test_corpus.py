@@ -103,6 +103,17 @@ def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     assert len(found) == 120 and hits >= 0.9 * 1200
 
 
+def test_recall_holds_when_the_table_outgrows_the_least_number_read(spark):
+    vectors = np.random.default_rng(6).normal(size=(12_000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    asked = table.where("vec_id % 200 = 0").withColumnRenamed("vec_id", "query_id")
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(table, asked, 10, 1_000).collect()}
+    scores = vectors[::200] @ vectors.T
+    scores[np.arange(60), np.arange(0, 12_000, 200)] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :10]
+    assert sum((200 * i, v) in found for i, row in enumerate(nearest.tolist()) for v in row) >= 0.9 * 600
+
+
 def test_page_text_comes_from_the_path_that_a_host_agrees_on(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=x>Menu</a></nav>"
