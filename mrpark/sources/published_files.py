@@ -8,6 +8,8 @@ other jobs read.  Tables that need a file order get a ``row_id``.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,17 +123,23 @@ def column_report(table: DataFrame, name: str) -> DataFrame:
 
 
 def import_source_files(
-    spark: SparkSession, files: dict[str, str], base_dir: str, headings: dict[str, dict[str, str]] = HEADINGS
+    spark: SparkSession,
+    files: dict[str, str],
+    base_dir: str,
+    headings: dict[str, dict[str, str]] = HEADINGS,
+    without_line_breaks: Collection[str] = (),
 ) -> DataFrame:
     """Load the source files (table name to CSV path) into ``base_dir`` and report on every column.
 
     ``base_dir`` can then be given to every other job.  Tables already there
-    are an error and stay as they are.
+    are an error and stay as they are.  Name in ``without_line_breaks`` the
+    tables whose fields hold none, so that Spark splits their large files over
+    tasks.
     """
     reports = None
     for name in TABLE_SCHEMAS:
         if name in files:
-            import_table(spark, files[name], name, base_dir, headings)
+            import_table(spark, files[name], name, base_dir, headings, multi_line=name not in without_line_breaks)
             report = column_report(read_table(spark, base_dir, name), name)
             reports = report if reports is None else reports.unionByName(report)
     if reports is None:

@@ -44,3 +44,17 @@ def test_columns_are_found_by_heading_and_rows_numbered_in_file_order(spark, tmp
     assert report["voter_households", "residence_families_hhcount"] == (3000, 3000, 1, None)
     with pytest.raises(Exception, match="already exists"):
         import_source_files(spark, files, base)
+
+
+def test_a_large_file_without_line_breaks_is_split_over_tasks(spark, tmp_path):
+    people = [f"AA{i:05d}" for i in range(20_000)]
+    (tmp_path / "voters.csv").write_text(HOUSEHOLDS + "".join(f"AA,{p},007,Y,,50000-74999,2\n" for p in people))
+    files, base = {"voter_households": str(tmp_path / "voters.csv")}, str(tmp_path / "tables")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        import_source_files(spark, files, base, without_line_breaks=["voter_households"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    members = read_table(spark, base, "voter_households")
+    assert [m["lalvoterid"] for m in members.orderBy("row_id").collect()] == people
+    assert len(members.inputFiles()) > 1
