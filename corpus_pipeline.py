@@ -46,8 +46,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixed corpus with the shard and slot of every document."""
-    return assign_shards(docs, target_bytes=SHARD_BYTES)
+    """The mixed corpus with the shard and slot of every document.
+
+    ``docs`` is a stored table; slots follow its stored order, the training order.
+    """
+    stored = docs.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
+    return assign_shards(stored, target_bytes=SHARD_BYTES, order=("_file", "_row")).drop("_file", "_row")
 
 
 STAGES = [

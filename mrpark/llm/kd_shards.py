@@ -9,6 +9,7 @@ reach Spark's driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from math import ceil
 
@@ -146,17 +147,21 @@ def fit_shards(points: DataFrame, target_bytes: float | None = None, n_shards: i
 
 
 def assign_shards(
-    documents: DataFrame, target_bytes: float | None = None, n_shards: int | None = None, text: str = "text"
+    documents: DataFrame,
+    target_bytes: float | None = None,
+    n_shards: int | None = None,
+    text: str = "text",
+    order: Sequence[str] = ("doc_id", "size"),
 ) -> DataFrame:
     """Add size (UTF-8 bytes of the text plus a fixed cost per row), shard and slot to ``documents``.
 
-    Slots number the documents of a shard from 0 in id order.  Null texts have
+    Slots number the documents of a shard from 0 by the columns ``order``.  Null texts have
     no bytes; null metadata counts as empty.  An empty table gives no rows.
     """
     sized = documents.withColumn("size", F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES)
     pointed = with_metadata_point(sized)
     tree = fit_shards(pointed.select("size", "_point"), target_bytes, n_shards)
-    in_shard = Window.partitionBy("shard").orderBy("doc_id", "size")
+    in_shard = Window.partitionBy("shard").orderBy(*order)
     return (
         pointed.withColumn("shard", F.get(lookup(tree.first, "int"), tree.leaf()))
         .withColumn("slot", (F.row_number().over(in_shard) - 1).cast("long"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from corpus_pipeline import cut_into_shards
 from mrpark.llm.html_text import extract_main_text
 from mrpark.llm.kd_shards import assign_shards
 from mrpark.llm.mixing import mix_documents, training_order
@@ -83,6 +84,15 @@ def test_repeated_rows_that_no_cut_can_part_stay_together(spark):
     assert len({r["shard"] for r in same}) == 1 and len({r["slot"] for r in same}) == 50
 
 
+def test_slots_follow_the_stored_order_of_the_mixed_corpus(spark, tmp_path):
+    ids = [(i * 37) % 100 for i in range(100)] + [5, 5]
+    rows = [(at, i, f"text {i}", "en", "web") for at, i in enumerate(ids)]
+    table = spark.createDataFrame(rows, "at long, doc_id long, text string, lang string, source string")
+    table.repartitionByRange(3, "at").sortWithinPartitions("at").drop("at").write.parquet(str(tmp_path / "mixed"))
+    found = cut_into_shards(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert [r["doc_id"] for r in found.orderBy("shard", "slot").collect()] == ids
+
+
 def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(6000, 16)).astype(np.float32)
