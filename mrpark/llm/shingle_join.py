@@ -7,12 +7,13 @@ each order by itself, so a pair must pass the filter of every order before its
 sets are compared.
 
 1. Equal sets become one.
-2. The first order is by hash.  Its front part is counted over all documents; a
-   set that shares too little of it with any other has no partner and leaves.
-3. The other orders go from rare to frequent shingles and break ties by
-   different hashes, so very common passages come last and hardly ever count.
-4. A set is first compared with one likely partner, which joins large groups of
-   copies by a few links each.  Then all pairs between different groups that
+2. All orders begin with the same share of all shingles, chosen by hash, so only
+   this front part of each set is shuffled.  Within it they go from rare to
+   frequent shingles and break ties by different hashes.  Very common passages
+   thus come last and hardly ever count as first.
+3. A set whose first shingles are in no other set has no partner and leaves.
+4. Each other set is compared with one likely partner, which joins large groups
+   of copies by a few links each.  Then all pairs between different groups that
    pass the filters are compared.
 """
 
@@ -30,10 +31,8 @@ from mrpark.llm.links import smallest_reachable
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-# Share of all hashes in the front part of the first order.  It must exceed the share of
-# shingles in which linked sets may differ.
+# Share of all shingles that every order begins with.
 FRONT_SHARE = 0.3
-# Orders from rare to frequent shingles, told apart by how they break ties.
 ORDERS = 3
 # Comparisons with one likely partner before all remaining pairs.
 PARTNER_ROUNDS = 3
@@ -55,48 +54,68 @@ def set_key(hashes: np.ndarray) -> tuple[int, int]:
     return int(first.view(np.int64)), int(second.view(np.int64))
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    """One list of longs for each array."""
-    offsets = np.cumsum([0, *map(len, values)])
-    flat = np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))
-
-
-def spare(n: Column, percent: int) -> Column:
+def spare(n: np.ndarray | Column, percent: int) -> np.ndarray | Column:
     """How many shingles of a set of ``n`` a linked set may lack."""
-    return n - F.ceil(n * percent / 100.0 - 1e-9)
+    return (n * (100 - percent) - n * (100 - percent) % 100) / 100
+
 
+def hashed_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """doc_id, set size n, set key (k1, k2) and the front part of the set.
 
-def hashed_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, set size n, set key (k1, k2) and the front part of the set in the first order."""
+    Of equal sets in a batch only one keeps its front part; the others and rows
+    without doc_id have null.
+    """
     limit = np.uint64(int(FRONT_SHARE * (1 << 64)))
 
+    def front(hashes: np.ndarray) -> np.ndarray:
+        # Sets with few shingles below the limit go on by hash until enough count as first.
+        return hashes[: max(np.searchsorted(hashes, limit), int(spare(len(hashes), percent)) + 1)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, shingle_words) for t in batch["text"].to_pylist()]
-            keys = np.array([set_key(s) for s in sets], np.int64).reshape(-1, 2)
-            front = _lists([s[: np.searchsorted(s, limit)] for s in sets])
-            columns = {"n": pa.array(map(len, sets), pa.int64()), "k1": keys[:, 0], "k2": keys[:, 1], "front": front}
+            keys = [set_key(s) for s in sets]
+            seen: set[tuple[int, int]] = set()
+            fronts = []
+            for doc_id, hashes, key in zip(batch["doc_id"].to_pylist(), sets, keys, strict=True):
+                if doc_id is None or key in seen:
+                    fronts.append(None)
+                else:
+                    fronts.append(front(hashes).view(np.int64))
+                    seen.add(key)
+            k1, k2 = np.array(keys, np.int64).reshape(-1, 2).T
+            columns = {"n": pa.array(map(len, sets), pa.int64()), "k1": k1, "k2": k2}
+            columns["front"] = pa.array(fronts, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **columns})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n long, k1 long, k2 long, front array<long>")
 
 
-def sets_with_shared_front(sets: DataFrame, hashed: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough of their front part with others to have a partner."""
-    fronts = hashed.join(sets.select("node", F.col("first_id").alias("doc_id"), "n", "k1", "k2"), ["doc_id", "n", "k1", "k2"])
-    shingles = fronts.select("node", F.explode("front").alias("shingle"))
-    shared = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
-    n_shared = shingles.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("n_shared"))
-    needed = F.col("n_front") - spare(F.col("n"), percent)
-    sized = fronts.select("node", "n", F.size("front").alias("n_front")).join(n_shared, "node", "left")
-    kept = sized.where((needed <= 0) | (F.col("n_shared") >= needed)).select("node").distinct()
-    return sets.join(kept, "node", "left_semi")
+def prefixes(hashed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``sets`` with, for each order, the shingles that a linked set must share one of.
+
+    Shingles that no other set has come first in all orders and match nothing,
+    so they are counted but not kept.  Sets with no others among their first
+    have no row.
+    """
+    shingles = hashed.select("doc_id", F.explode("front").alias("shingle"))
+    frequent = shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    shared = shingles.join(frequent, "shingle").groupBy("doc_id").agg(F.collect_set(F.struct("n_sets", "shingle")).alias("shared"))
+    fronts = hashed.where("front is not null").select(F.col("doc_id").alias("owner"), "n", "k1", "k2", F.size("front").alias("n_front"))
+    known = sets.join(fronts, ["owner", "n", "k1", "k2"]).dropDuplicates(["node"])
+    length = (spare(F.col("n"), percent) + 1 - (F.col("n_front") - F.size("shared"))).cast("int")
+
+    def prefix(order: int) -> Column:
+        ranked = F.transform("shared", lambda s: F.struct(s["n_sets"], F.xxhash64(s["shingle"], F.lit(order)), s["shingle"].alias("shingle")))
+        return F.transform(F.slice(F.sort_array(ranked), F.lit(1), length), lambda s: s["shingle"])
+
+    first = known.join(shared.withColumnRenamed("doc_id", "owner"), "owner").where(length > 0)
+    return first.select(*sets.columns, *[prefix(i).alias(f"prefix{i}") for i in range(ORDERS)])
 
 
 def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
-    """node, n and all shingle hashes of the chosen sets, read again from one document each."""
+    """node and all shingle hashes of the chosen sets, read again from one document each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,30 +124,12 @@ def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> Da
             keys = zip(batch["k1"].to_pylist(), batch["k2"].to_pylist(), strict=True)
             same = [set_key(s) == k for s, k in zip(sets, keys, strict=True)]
             kept = [s for s, is_same in zip(sets, same, strict=True) if is_same]
-            columns = [batch["node"].filter(pa.array(same, pa.bool_())), pa.array(map(len, kept), pa.int64()), _lists(kept)]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "shingles"])
+            shingles = pa.array([s.view(np.int64) for s in kept], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["node"].filter(pa.array(same, pa.bool_())), shingles], ["node", "shingles"])
 
-    wanted = chosen.select(F.col("first_id").alias("doc_id"), "node", "k1", "k2")
+    wanted = chosen.select(F.col("owner").alias("doc_id"), "node", "k1", "k2")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "node", "k1", "k2")
-    return texts.mapInArrow(run, "node long, n long, shingles array<long>")
-
-
-def prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """node, n and, for each order from rare to frequent, the shingles that a linked set must share one of.
-
-    Shingles of a single set come first in these orders and match nothing, so
-    they are counted but not kept.  Sets with no others among their first have no row.
-    """
-    shingles = sets.select("node", "n", F.explode("shingles").alias("shingle"))
-    frequent = shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    shared = shingles.join(frequent, "shingle").groupBy("node", "n").agg(F.collect_set(F.struct("n_sets", "shingle")).alias("shared"))
-    length = (spare(F.col("n"), percent) + 1 - (F.col("n") - F.size("shared"))).cast("int")
-
-    def prefix(order: int) -> Column:
-        ranked = F.transform("shared", lambda s: F.struct(s["n_sets"], F.xxhash64(s["shingle"], F.lit(order)), s["shingle"].alias("shingle")))
-        return F.transform(F.slice(F.sort_array(ranked), F.lit(1), length), lambda s: s["shingle"])
-
-    return shared.where(length > 0).select("node", "n", *[prefix(i).alias(f"prefix{i}") for i in range(ORDERS)])
+    return texts.mapInArrow(run, "node long, shingles array<long>")
 
 
 def similar_pairs(pairs: DataFrame, first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,9 +149,8 @@ def similar_pairs(pairs: DataFrame, first: DataFrame, sets: DataFrame, percent:
     return both.where(common * 100 >= (F.size("in_a") + F.size("in_b") - common) * percent).select("a", "b")
 
 
-def set_links(sets: DataFrame, percent: int) -> DataFrame:
+def set_links(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and root of every set that is connected with a smaller one by links between similar sets."""
-    first = written(prefixes(sets, percent), "shingle-prefixes")
     postings = first.select("node", F.explode("prefix0").alias("shingle"))
     links, roots = None, None
     for n in range(PARTNER_ROUNDS + 1):
@@ -187,13 +187,16 @@ def near_equal_sets(
     shingles and are linked with nothing.  A row without doc_id is linked with
     nothing and has no component_id.  Other columns are not read.
     """
-    if not 100 - percent < 100 * FRONT_SHARE:
-        raise ValueError(f"a similarity below {100 - 100 * FRONT_SHARE:.0f} % needs a larger front part")
-    hashed = written(hashed_sets(documents, shingle_words), "shingle-fronts")
-    distinct = hashed.where("n > 0").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("first_id"))
-    sets = written(distinct.where("first_id is not null").withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-    chosen = sets_with_shared_front(sets, hashed, percent)
-    roots = set_links(written(full_sets(documents, chosen, shingle_words), "shingle-sets"), percent)
+    hashed = written(hashed_sets(documents, shingle_words, percent), "shingle-fronts")
+    with_front = F.when(F.col("front").isNotNull(), F.col("doc_id"))
+    distinct = hashed.where("n > 0 and doc_id is not null").groupBy("n", "k1", "k2")
+    sets = written(
+        distinct.agg(F.min("doc_id").alias("first_id"), F.min(with_front).alias("owner"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "distinct-sets",
+    )
+    first = written(prefixes(hashed, sets, percent), "shingle-prefixes")
+    roots = set_links(first, written(full_sets(documents, first, shingle_words), "shingle-sets"), percent)
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("n", "k1", "k2", "component_id")

@@ -62,8 +62,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, seed):
 
 def test_rows_without_id_repeated_rows_and_repeated_ids(spark):
     one, other = " ".join(map(str, range(50))), " ".join(map(str, range(51)))
-    rows = [(7, one), (7, one), (7, "another text with the same id"), (9, other), (None, one), (3, None)]
-    found = near_equal_sets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    rows = [(None, one), (7, one), (7, one), (7, "another text with the same id"), (9, other), (3, None)]
+    found = near_equal_sets(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert sorted(map(tuple, found), key=str) == sorted(
         [(7, 46, 7), (7, 46, 7), (7, 2, 7), (9, 47, 7), (None, 46, None), (3, 0, 3)], key=str
     )
