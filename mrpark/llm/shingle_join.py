@@ -7,14 +7,16 @@ each order by itself, so a pair must pass the filter of every order before its
 sets are compared.
 
 1. Equal sets become one.
-2. All orders begin with the same share of all shingles, chosen by hash, so only
-   this front part of each set is shuffled.  Within it they go from rare to
-   frequent shingles and break ties by different hashes.  Very common passages
-   thus come last and hardly ever count as first.
-3. A set whose first shingles are in no other set has no partner and leaves.
-4. Each other set is compared with one likely partner, which joins large groups
-   of copies by a few links each.  Then all pairs between different groups that
-   pass the filters are compared.
+2. The first order is by hash.  It needs no statistics, so only the front part of
+   each set is counted over all documents.  A set that shares too little of it
+   with any other has no partner and leaves.
+3. The other orders go from rare to frequent shingles and break ties by
+   different hashes.  Very common passages come last and hardly ever count.
+4. Each set is compared with one likely partner, the set with the fewest shingles
+   of its own, which joins even a large group of copies by one link each.
+5. Between the groups so far, all pairs that pass every filter are compared.
+   Shingles that no other set has bound the similarity from above, so a set that
+   could not reach the threshold with any partner is not paired at all.
 """
 
 from __future__ import annotations
@@ -31,11 +33,10 @@ from mrpark.llm.links import smallest_reachable
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-# Share of all shingles that every order begins with.
+# Share of all shingles in the front part of the order by hash.
 FRONT_SHARE = 0.3
+# Orders from rare to frequent shingles.
 ORDERS = 3
-# Comparisons with one likely partner before all remaining pairs.
-PARTNER_ROUNDS = 3
 _SECOND_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -92,30 +93,18 @@ def hashed_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataF
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n long, k1 long, k2 long, front array<long>")
 
 
-def prefixes(hashed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``sets`` with, for each order, the shingles that a linked set must share one of.
-
-    Shingles that no other set has come first in all orders and match nothing,
-    so they are counted but not kept.  Sets with no others among their first
-    have no row.
-    """
+def sets_with_shared_front(sets: DataFrame, hashed: DataFrame, percent: int) -> DataFrame:
+    """The sets that share enough of their front part with others to have a partner."""
     shingles = hashed.select("doc_id", F.explode("front").alias("shingle"))
-    frequent = shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    shared = shingles.join(frequent, "shingle").groupBy("doc_id").agg(F.collect_set(F.struct("n_sets", "shingle")).alias("shared"))
-    fronts = hashed.where("front is not null").select(F.col("doc_id").alias("owner"), "n", "k1", "k2", F.size("front").alias("n_front"))
-    known = sets.join(fronts, ["owner", "n", "k1", "k2"]).dropDuplicates(["node"])
-    length = (spare(F.col("n"), percent) + 1 - (F.col("n_front") - F.size("shared"))).cast("int")
-
-    def prefix(order: int) -> Column:
-        ranked = F.transform("shared", lambda s: F.struct(s["n_sets"], F.xxhash64(s["shingle"], F.lit(order)), s["shingle"].alias("shingle")))
-        return F.transform(F.slice(F.sort_array(ranked), F.lit(1), length), lambda s: s["shingle"])
-
-    first = known.join(shared.withColumnRenamed("doc_id", "owner"), "owner").where(length > 0)
-    return first.select(*sets.columns, *[prefix(i).alias(f"prefix{i}") for i in range(ORDERS)])
+    shared = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
+    n_shared = shingles.join(shared, "shingle").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+    fronts = hashed.where("front is not null").select("doc_id", "n", "k1", "k2", F.size("front").alias("n_front"))
+    enough = F.col("n_shared") >= F.col("n_front") - spare(F.col("n"), percent)
+    return sets.join(fronts.join(n_shared, "doc_id").where(enough), ["n", "k1", "k2"], "left_semi")
 
 
 def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
-    """node and all shingle hashes of the chosen sets, read again from one document each."""
+    """node, n and all shingle hashes of the chosen sets, read again from one document each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,56 +112,88 @@ def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> Da
             # Another row may have the same doc_id and another text.
             keys = zip(batch["k1"].to_pylist(), batch["k2"].to_pylist(), strict=True)
             same = [set_key(s) == k for s, k in zip(sets, keys, strict=True)]
-            kept = [s for s, is_same in zip(sets, same, strict=True) if is_same]
-            shingles = pa.array([s.view(np.int64) for s in kept], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["node"].filter(pa.array(same, pa.bool_())), shingles], ["node", "shingles"])
+            kept = [s.view(np.int64) for s, is_same in zip(sets, same, strict=True) if is_same]
+            nodes = batch["node"].filter(pa.array(same, pa.bool_()))
+            columns = [nodes, pa.array(map(len, kept), pa.int64()), pa.array(kept, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "shingles"])
 
     wanted = chosen.select(F.col("owner").alias("doc_id"), "node", "k1", "k2")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "node", "k1", "k2")
-    return texts.mapInArrow(run, "node long, shingles array<long>")
-
-
-def similar_pairs(pairs: DataFrame, first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that pass the filters of all orders and whose sets are similar enough."""
-    others = [f"prefix{i}" for i in range(1, ORDERS)]
-    a = first.select(F.col("node").alias("a"), F.col("n").alias("n_a"), *[F.col(p).alias(f"a_{p}") for p in others])
-    b = first.select(F.col("node").alias("b"), F.col("n").alias("n_b"), *[F.col(p).alias(f"b_{p}") for p in others])
-    passed = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    for p in others:
-        passed = passed.where(F.arrays_overlap(f"a_{p}", f"b_{p}"))
-    both = (
-        passed.select("a", "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("in_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("in_b")), "b")
+    return texts.mapInArrow(run, "node long, n long, shingles array<long>")
+
+
+def prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Per set: n, shared, own and, for each order from rare to frequent, its first shingles.
+
+    ``shared`` has the shingles that other sets have too, ``own`` counts the rest.
+    The latter come first in every order and match nothing, so they are counted
+    but not kept.  Sets with no others among their first have no row.
+    """
+    shingles = sets.select("node", "n", F.explode("shingles").alias("shingle"))
+    frequent = shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    found = shingles.join(frequent, "shingle").groupBy("node", "n").agg(F.collect_set(F.struct("n_sets", "shingle")).alias("found"))
+    own = F.col("n") - F.size("found")
+    length = (spare(F.col("n"), percent) + 1 - own).cast("int")
+
+    def prefix(order: int) -> Column:
+        ranked = F.transform("found", lambda s: F.struct(s["n_sets"], F.xxhash64(s["shingle"], F.lit(order)), s["shingle"].alias("shingle")))
+        return F.transform(F.slice(F.sort_array(ranked), F.lit(1), length), lambda s: s["shingle"])
+
+    first = [prefix(i).alias(f"prefix{i}") for i in range(ORDERS)]
+    return found.where(length > 0).select("node", "n", own.alias("own"), F.col("found.shingle").alias("shared"), *first)
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that share a first shingle under every order and whose sets are similar enough."""
+    sides = written(pairs, "set-pairs").select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(sets, "node")
+    side = F.struct("n", "shared", *[f"prefix{i}" for i in range(1, ORDERS)])
+    both = sides.groupBy("a", "b").agg(F.min_by(side, "node").alias("x"), F.max_by(side, "node").alias("y"))
+    for i in range(1, ORDERS):
+        both = both.where(F.arrays_overlap(f"x.prefix{i}", f"y.prefix{i}"))
+    common = F.size(F.array_intersect("x.shared", "y.shared"))
+    return both.where(common * 100 >= (F.col("x.n") + F.col("y.n") - common) * percent).select("a", "b")
+
+
+def likely_partners(postings: DataFrame) -> DataFrame:
+    """One pair (a, b) for each set: of the sets that stand for its lists, the one that stands for most."""
+    hub = F.min_by("node", F.struct(F.col("own") / F.col("n"), "node"))
+    hubs = postings.groupBy("shingle").agg(hub.alias("b"))
+    met = postings.join(hubs, "shingle").where("node != b").groupBy(F.col("node").alias("a"), "b").count()
+    return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+
+
+def pairs_between_groups(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different groups that share a shingle and could be similar enough.
+
+    In each list only the sets outside its largest group look for partners.
+    Similar sets differ in few shingles, at least in those that no other set has.
+    """
+    placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = placed.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.min("own").alias("own"))
+    lists = groups.groupBy("shingle").agg(
+        F.max_by("root", F.struct("size", "root")).alias("largest"), F.min("own").alias("least"), F.count("*").alias("groups")
+    )
+
+    def may_differ(n: Column, apart: Column) -> Column:
+        return apart * percent <= n * (100 - percent)
+
+    searching = (
+        placed.join(lists.where("groups > 1"), "shingle")
+        .where((F.col("root") != F.col("largest")) & may_differ(F.col("n"), F.col("own") + F.col("least")))
+        .select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("own").alias("own_a"), F.col("root").alias("root_a"))
     )
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    return both.where(common * 100 >= (F.size("in_a") + F.size("in_b") - common) * percent).select("a", "b")
+    close = may_differ(F.least("n", "n_a"), F.greatest(F.col("own") + F.col("own_a"), F.abs(F.col("n") - F.col("n_a"))))
+    met = searching.join(placed, "shingle").where((F.col("root") != F.col("root_a")) & close)
+    return met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
 
 
-def set_links(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def set_links(sets: DataFrame, percent: int) -> DataFrame:
     """node and root of every set that is connected with a smaller one by links between similar sets."""
-    postings = first.select("node", F.explode("prefix0").alias("shingle"))
-    links, roots = None, None
-    for n in range(PARTNER_ROUNDS + 1):
-        placed = postings.withColumn("root", F.col("node"))
-        if roots is not None:
-            placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        if n < PARTNER_ROUNDS:
-            # One set of each list stands for it; that with which a set shares most lists is its likely partner.
-            hub = F.min_by(F.struct(F.col("node").alias("b"), F.col("root").alias("root_b")), F.xxhash64("node", F.lit(n)))
-            hubs = placed.groupBy("shingle").agg(hub.alias("hub")).select("shingle", "hub.*")
-            met = placed.join(hubs, "shingle").where("root != root_b").groupBy(F.col("node").alias("a"), "b").count()
-            pairs = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-        else:
-            mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-            open_lists = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-            left = open_lists.select("shingle", F.col("node").alias("a"), F.col("root").alias("root_a"))
-            right = open_lists.select("shingle", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = left.join(right, "shingle").where("a < b and root_a != root_b").select("a", "b").distinct()
-        found = written(similar_pairs(pairs, first, sets, percent), "similar-sets")
-        links = found if links is None else links.unionByName(found)
-        roots = smallest_reachable(links)
-    return roots
+    first = written(prefixes(sets, percent), "shingle-prefixes")
+    postings = written(first.select("node", "n", "own", F.explode("prefix0").alias("shingle")), "shingle-lists")
+    links = written(similar_pairs(likely_partners(postings), first, percent), "similar-sets")
+    rest = pairs_between_groups(postings, smallest_reachable(links), percent)
+    return smallest_reachable(links.unionByName(similar_pairs(rest, first, percent)))
 
 
 def near_equal_sets(
@@ -195,8 +216,8 @@ def near_equal_sets(
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct-sets",
     )
-    first = written(prefixes(hashed, sets, percent), "shingle-prefixes")
-    roots = set_links(first, written(full_sets(documents, first, shingle_words), "shingle-sets"), percent)
+    chosen = sets_with_shared_front(sets, hashed, percent)
+    roots = set_links(written(full_sets(documents, chosen, shingle_words), "shingle-sets"), percent)
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("n", "k1", "k2", "component_id")
