@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mrpark.llm.common import MIX, read_table, shingle_hashes, word_hashes, written
@@ -60,47 +60,63 @@ def spare(n: np.ndarray | Column, percent: int) -> np.ndarray | Column:
     return (n * (100 - percent) - n * (100 - percent) % 100) / 100
 
 
-def hashed_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """doc_id, set size n, set key (k1, k2) and the front part of the set.
-
-    Of equal sets in a batch only one keeps its front part; the others and rows
-    without doc_id have null.
-    """
-    limit = np.uint64(int(FRONT_SHARE * (1 << 64)))
-
-    def front(hashes: np.ndarray) -> np.ndarray:
-        # Sets with few shingles below the limit go on by hash until enough count as first.
-        return hashes[: max(np.searchsorted(hashes, limit), int(spare(len(hashes), percent)) + 1)]
+def hashed_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id, set size n and set key (k1, k2) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, shingle_words) for t in batch["text"].to_pylist()]
-            keys = [set_key(s) for s in sets]
-            seen: set[tuple[int, int]] = set()
-            fronts = []
-            for doc_id, hashes, key in zip(batch["doc_id"].to_pylist(), sets, keys, strict=True):
-                if doc_id is None or key in seen:
-                    fronts.append(None)
-                else:
-                    fronts.append(front(hashes).view(np.int64))
-                    seen.add(key)
-            k1, k2 = np.array(keys, np.int64).reshape(-1, 2).T
-            columns = {"n": pa.array(map(len, sets), pa.int64()), "k1": k1, "k2": k2}
-            columns["front"] = pa.array(fronts, pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], **columns})
+            k1, k2 = np.array([set_key(s) for s in sets], np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n": pa.array(map(len, sets), pa.int64()), "k1": k1, "k2": k2})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n long, k1 long, k2 long, front array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n long, k1 long, k2 long")
+
+
+def batch_fronts(texts: list[str | None], shingle_words: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(shingle, set, in a set, score) for the front parts of a batch of texts.
+
+    Shingles of several sets in the batch are known to be shared: they have one
+    row without a set, and each set's score counts them.  A shingle of one set
+    has a row with score 0.  One more row per set, under its own key, has the
+    score: the shared shingles so far less those it needs to have a partner.
+    """
+    limit = np.uint64(int(FRONT_SHARE * (1 << 64)))
+    sets = {set_key(s)[0]: s for s in (shingle_set(t, shingle_words) for t in texts) if len(s)}
+    spares = [int(spare(len(s), percent)) for s in sets.values()]
+    # Sets with few shingles below the limit go on by hash until enough count as first.
+    fronts = [s[: max(np.searchsorted(s, limit), m + 1)] for s, m in zip(sets.values(), spares, strict=True)]
+    sizes = np.array(list(map(len, fronts)), np.int64)
+    keys, owner = np.array(list(sets), np.int64), np.repeat(np.arange(len(fronts)), sizes)
+    shingles, first, place, count = np.unique(
+        np.concatenate([np.zeros(0, np.uint64), *fronts]), return_index=True, return_inverse=True, return_counts=True
+    )
+    single = count == 1
+    known = np.bincount(owner[~single[place]], minlength=len(fronts))
+    owners = np.where(single, keys[owner[first]], 0) if len(keys) else keys
+    return (
+        np.concatenate([shingles.view(np.int64), keys]),
+        np.concatenate([owners, keys]),
+        np.concatenate([single, np.ones(len(keys), np.bool_)]),
+        np.concatenate([np.zeros(len(shingles), np.int32), (known - (sizes - np.array(spares, np.int64))).astype(np.int32)]),
+    )
+
 
+def keys_with_shared_front(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """k1 of the sets that share enough of their front part with others to have a partner."""
 
-def sets_with_shared_front(sets: DataFrame, hashed: DataFrame, percent: int) -> DataFrame:
-    """The sets that share enough of their front part with others to have a partner."""
-    shingles = hashed.select("doc_id", F.explode("front").alias("shingle"))
-    shared = shingles.groupBy("shingle").count().where("count > 1").select("shingle")
-    n_shared = shingles.join(shared, "shingle").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
-    fronts = hashed.where("front is not null").select("doc_id", "n", "k1", "k2", F.size("front").alias("n_front"))
-    enough = F.col("n_shared") >= F.col("n_front") - spare(F.col("n"), percent)
-    return sets.join(fronts.join(n_shared, "doc_id").where(enough), ["n", "k1", "k2"], "left_semi")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, sets, in_set, score = batch_fronts(batch["text"].to_pylist(), shingle_words, percent)
+            yield pa.RecordBatch.from_pydict({"shingle": shingles, "k1": pa.array(sets, mask=~in_set), "score": score})
+
+    # A batch sends each shingle once, so even the most frequent one has few rows.
+    same = Window.partitionBy("shingle")
+    elsewhere = (F.min("k1").over(same) != F.max("k1").over(same)) | (F.count("*").over(same) > F.count("k1").over(same))
+    rows = documents.where("doc_id is not null").select("text").mapInArrow(run, "shingle long, k1 long, score int")
+    scored = rows.select("shingle", "k1", (F.col("score") + F.coalesce(elsewhere, F.lit(False)).cast("int")).alias("score"))
+    counted = scored.where("k1 is not null and (score != 0 or shingle = k1)").groupBy("k1").agg(F.sum("score").alias("score"))
+    return counted.where("score >= 0").select("k1")
 
 
 def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
@@ -117,7 +133,7 @@ def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> Da
             columns = [nodes, pa.array(map(len, kept), pa.int64()), pa.array(kept, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["node", "n", "shingles"])
 
-    wanted = chosen.select(F.col("owner").alias("doc_id"), "node", "k1", "k2")
+    wanted = chosen.select(F.col("first_id").alias("doc_id"), "node", "k1", "k2")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "node", "k1", "k2")
     return texts.mapInArrow(run, "node long, n long, shingles array<long>")
 
@@ -208,20 +224,15 @@ def near_equal_sets(
     shingles and are linked with nothing.  A row without doc_id is linked with
     nothing and has no component_id.  Other columns are not read.
     """
-    hashed = written(hashed_sets(documents, shingle_words, percent), "shingle-fronts")
-    with_front = F.when(F.col("front").isNotNull(), F.col("doc_id"))
-    distinct = hashed.where("n > 0 and doc_id is not null").groupBy("n", "k1", "k2")
-    sets = written(
-        distinct.agg(F.min("doc_id").alias("first_id"), F.min(with_front).alias("owner"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        "distinct-sets",
-    )
-    chosen = sets_with_shared_front(sets, hashed, percent)
+    hashed = written(hashed_sets(documents, shingle_words), "shingle-set-keys")
+    distinct = hashed.where("n > 0 and doc_id is not null").groupBy("n", "k1", "k2").agg(F.min("doc_id").alias("first_id"))
+    sets = written(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+    chosen = sets.join(keys_with_shared_front(documents, shingle_words, percent), "k1", "left_semi")
     roots = set_links(written(full_sets(documents, chosen, shingle_words), "shingle-sets"), percent)
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("n", "k1", "k2", "component_id")
-    found = hashed.drop("front").join(named, ["n", "k1", "k2"], "left")
+    found = hashed.join(named, ["n", "k1", "k2"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
 
