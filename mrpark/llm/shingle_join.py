@@ -159,13 +159,23 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return found.where(length > 0).select("node", "n", own.alias("own"), F.col("found.shingle").alias("shared"), *first)
 
 
+def with_both_sides(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs (a, b) with the named columns of a's set in struct x and of b's in struct y."""
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(sets.select("node", *columns), "node")
+    side = F.struct(*columns)
+    return sides.groupBy("a", "b").agg(F.min_by(side, "node").alias("x"), F.max_by(side, "node").alias("y"))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that share a first shingle under every order and whose sets are similar enough."""
-    sides = written(pairs, "set-pairs").select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(sets, "node")
-    side = F.struct("n", "shared", *[f"prefix{i}" for i in range(1, ORDERS)])
-    both = sides.groupBy("a", "b").agg(F.min_by(side, "node").alias("x"), F.max_by(side, "node").alias("y"))
-    for i in range(1, ORDERS):
-        both = both.where(F.arrays_overlap(f"x.prefix{i}", f"y.prefix{i}"))
+    """The pairs (a, b) that share a first shingle under every order and whose sets are similar enough.
+
+    Only pairs that pass all orders have their sets brought together.
+    """
+    others = [f"prefix{i}" for i in range(1, ORDERS)]
+    passed = with_both_sides(written(pairs, "set-pairs"), sets, others)
+    for p in others:
+        passed = passed.where(F.arrays_overlap(f"x.{p}", f"y.{p}"))
+    both = with_both_sides(written(passed.select("a", "b"), "set-candidates"), sets, ["n", "shared"])
     common = F.size(F.array_intersect("x.shared", "y.shared"))
     return both.where(common * 100 >= (F.col("x.n") + F.col("y.n") - common) * percent).select("a", "b")
 
