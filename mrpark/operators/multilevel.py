@@ -17,24 +17,24 @@ Fitting (penalised Newton with a Laplace approximation):
 5. Draws from the normal approximation are stored beside the estimates; a
    new level of a term draws its effect from the term's fitted distribution.
 
-Scoring joins each cell's 18 design entries to the draw table, adds the
-draws element-wise and averages the inverse logit over draws, all as native
-Spark expressions.
+Scoring sends the draws of all levels to the tasks, where each batch of cells
+adds up its 18 terms for all draws at once and averages the inverse logit.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrpark.operators.design import VOTE_MODEL, ModelSpec, entry_structs
-from mrpark.operators.joins import broadcast_if_small
+from mrpark.operators.design import VOTE_MODEL, ModelSpec, entry_structs, term_names
 
 DEFAULT_DRAWS = 200
 # Survey cells per partition in the Newton passes.
@@ -45,8 +45,12 @@ DEFAULT_SEED = 2020
 # Smallest group-term variance (sd about 0.03 on the logit scale).
 VARIANCE_FLOOR = 1e-3
 STAR = "*"
-# Draw tables larger than this are joined by shuffle instead of broadcast.
+# Larger draw tables are sent to the tasks in several slices.
 DRAW_BROADCAST_BYTES = 256 * 1024 * 1024
+# Cells times draws that a task works on at once.
+SCORED_AT_ONCE = 1 << 21
+# The five primes of the XXH64 hash.
+XXH_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 # --------------------------------------------------------------------------
@@ -215,10 +219,11 @@ def _pass_function(layout_bc, beta_bc):
     return run
 
 
-def fit_table(cells: DataFrame, spec: ModelSpec = VOTE_MODEL) -> DataFrame:
-    """Cells as model input: level and x arrays in term order plus the sums."""
+def fit_table(cells: DataFrame, spec: ModelSpec = VOTE_MODEL, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cells as model input: level and x arrays in term order plus the sums and the ``keep`` columns."""
     entries = entry_structs(spec)
     return cells.select(
+        *keep,
         F.array(*[e["level"] for e in entries]).alias("lv"),
         F.array(*[e["x"] for e in entries]).alias("xv"),
         F.col("sum_w").cast("double").alias("sum_w"),
@@ -713,6 +718,61 @@ def model_tables(spark: SparkSession, model: FittedModel) -> StoredModel:
 # Scoring
 
 
+def new_level_places(hashes: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` draws stands for draw number i of a new level: ``pmod(xxhash64(level, i), size)``.
+
+    ``hashes`` has ``xxhash64(level)`` of each level, the seed for hashing the number.
+    """
+    h = hashes.view(np.uint64)[:, None] + np.uint64((XXH_PRIMES[4] + 4) % (1 << 64))
+    h = h ^ (numbers.astype(np.uint64) * np.uint64(XXH_PRIMES[0]))
+    h = ((h << np.uint64(23)) | (h >> np.uint64(41))) * np.uint64(XXH_PRIMES[1]) + np.uint64(XXH_PRIMES[2])
+    h = (h ^ (h >> np.uint64(33))) * np.uint64(XXH_PRIMES[1])
+    h = (h ^ (h >> np.uint64(29))) * np.uint64(XXH_PRIMES[2])
+    return (h ^ (h >> np.uint64(32))).view(np.int64) % size
+
+
+def _scoring_pass(spark: SparkSession, known: pd.DataFrame, star: pd.DataFrame, numbers: np.ndarray, terms: list[str]):
+    """Adds one slice of the draws to the sum of probabilities and, if wanted, to their list."""
+    places = {t: dict(zip(part["level"], part.index, strict=True)) for t, part in known.groupby("term")}
+    stars = {t: np.asarray(d) for t, d in zip(star["term"], star["draws"], strict=True)}
+    matrix = np.array(known["draws"].tolist(), float).reshape(len(known), len(numbers))
+    sent = spark.sparkContext.broadcast((places, matrix, stars))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, matrix, stars = sent.value
+        width = len(numbers)
+
+        def draws(term: str, levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+            at = pd.Series(levels).map(places.get(term, {})).fillna(-1).to_numpy(np.int64)
+            new = at < 0
+            found = np.empty((len(at), width))
+            found[~new] = matrix[at[~new]]
+            if new.any():
+                found[new] = stars[term][new_level_places(hashes[new], numbers, len(stars[term]))]
+            return found
+
+        for whole in batches:
+            for at in range(0, whole.num_rows, max(1, SCORED_AT_ONCE // width)):
+                batch = whole.slice(at, max(1, SCORED_AT_ONCE // width))
+                levels, hashes, x = (
+                    batch[c].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(terms)) for c in ("_levels", "_hashes", "_x")
+                )
+                eta = np.zeros((len(x), width))
+                for j, term in enumerate(terms):
+                    eta += draws(term, levels[:, j], np.ascontiguousarray(hashes[:, j])) * x[:, j, None]
+                probs = 1.0 / (1.0 + np.exp(-eta))
+                columns = {k: batch[k] for k in batch.schema.names}
+                columns["_sum"] = pa.array(batch["_sum"].to_numpy() + probs.sum(axis=1))
+                if "_probs" in columns:
+                    before = batch["_probs"].flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1)
+                    together = np.concatenate([before, probs], axis=1)
+                    offsets = np.arange(len(x) + 1, dtype=np.int32) * together.shape[1]
+                    columns["_probs"] = pa.ListArray.from_arrays(pa.array(offsets), pa.array(together.ravel()))
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return run
+
+
 def score_cells(
     cells: DataFrame,
     draws: DataFrame,
@@ -720,42 +780,43 @@ def score_cells(
     spec: ModelSpec = VOTE_MODEL,
     n_draws: int | None = None,
     out_col: str = "p",
+    keep_draws: bool = False,
 ) -> DataFrame:
     """Posterior mean probability of each cell, averaging the inverse logit over draws.
 
-    ``cells`` must be unique on ``keys`` and carry the model variables.  A
-    level the model never saw, or a null level, gets draws of its own from the
-    term's distribution for new levels: picked by a hash of the level, so that
-    reruns agree, new levels vary independently, and the intercept and slope of
-    one level stay paired.  A missing covariate contributes 0.  With ``n_draws`` only the
-    first ``n_draws`` draws are used.
+    ``cells`` carries the model variables; its ``keys`` columns stay.  A level the
+    model never saw, or a null level, gets draws of its own from the term's
+    distribution for new levels: picked by a hash of the level, so that reruns
+    agree, new levels vary independently, and the intercept and slope of one
+    level stay paired.  A missing covariate contributes 0.  With ``n_draws`` only
+    the first ``n_draws`` draws are used; ``keep_draws`` adds ``_probs`` with the
+    probability under each.
+
+    Cells are neither exploded nor shuffled.  The draws of the model's levels,
+    whose number geography bounds, are sent to the tasks in slices of at most
+    DRAW_BROADCAST_BYTES.
     """
-    d = draws
-    if n_draws is not None:
-        d = d.select("term", "level", F.slice("draws", 1, n_draws).alias("draws"))
-    size = d.select(F.max(F.size("draws"))).first()[0] or 0
-    max_rows = max(1, DRAW_BROADCAST_BYTES // max(8 * size, 1))
-    known = broadcast_if_small(d.where(F.col("level") != STAR), max_rows)
-    star = broadcast_if_small(
-        d.where(F.col("level") == STAR).select("term", F.col("draws").alias("_star")), max_rows
-    )
-    # Keys travel in one struct so that none can clash with the entry fields.
-    entries = cells.select(F.struct(*keys).alias("_key"), F.inline(F.array(*entry_structs(spec))))
-    joined = entries.join(known, ["term", "level"], "left").join(star, "term", "left")
-    x = F.coalesce(F.col("x"), F.lit(0.0))
-    picked = F.transform(
-        F.sequence(F.lit(1), F.size("_star")),
-        lambda i: F.element_at("_star", (F.pmod(F.xxhash64("level", i), F.size("_star")) + 1).cast("int")),
+    spark = cells.sparkSession
+    d = draws if n_draws is None else draws.select("term", "level", F.slice("draws", 1, n_draws).alias("draws"))
+    found = d.agg(F.count("*").alias("n"), F.max(F.size("draws")).alias("size")).first()
+    size = found["size"] or 0
+    width = max(1, DRAW_BROADCAST_BYTES // (8 * max(found["n"], 1)))
+    structs = entry_structs(spec)
+    table = cells.select(
+        *keys,
+        F.array(*[e["level"] for e in structs]).alias("_levels"),
+        F.array(*[F.xxhash64(e["level"]) for e in structs]).alias("_hashes"),
+        F.array(*[F.coalesce(e["x"], F.lit(0.0)) for e in structs]).alias("_x"),
+        F.lit(0.0).alias("_sum"),
+        *([F.array().cast("array<double>").alias("_probs")] if keep_draws else []),
     )
-    part = F.transform(F.coalesce(F.col("draws"), picked), lambda v: v * x)
-    summed = joined.groupBy("_key").agg(F.collect_list(part).alias("_parts"))
-    zero = F.array_repeat(F.lit(0.0), size)
-    eta = F.aggregate("_parts", zero, lambda acc, a: F.zip_with(acc, a, lambda p, q: p + q))
-    probs = F.transform(eta, lambda e: F.lit(1.0) / (F.lit(1.0) + F.exp(-e)))
-    mean = F.aggregate(probs, F.lit(0.0), lambda acc, p: acc + p) / F.lit(float(size))
-    key_cols = [F.col("_key").getField(k).alias(k) for k in keys]
-    scored = summed.select(*key_cols, mean.alias(out_col), probs.alias("_probs"))
-    return scored
+    star = d.where(F.col("level") == STAR).toArrow().to_pandas()
+    for at in range(0, size, width):
+        part = d.where(F.col("level") != STAR).select("term", "level", F.slice("draws", at + 1, width).alias("draws"))
+        numbers = np.arange(at, min(at + width, size)) + 1
+        table = table.mapInArrow(_scoring_pass(spark, part.toArrow().to_pandas(), star, numbers, term_names(spec)), table.schema)
+    mean = F.col("_sum") / F.lit(float(size or 1))
+    return table.select(*keys, mean.alias(out_col), *(["_probs"] if keep_draws else []))
 
 
 def with_monte_carlo_error(scored: DataFrame, p_col: str = "p") -> DataFrame:

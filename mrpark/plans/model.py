@@ -169,8 +169,7 @@ def _model_cells(cells: DataFrame, t: Tables) -> DataFrame:
 
 
 def score_people_cells(cells: DataFrame, stored: multilevel.StoredModel, keys: list[str], **kw) -> DataFrame:
-    scored = multilevel.score_cells(cells, stored.draws, keys, **kw)
-    return scored.drop("_probs")
+    return multilevel.score_cells(cells, stored.draws, keys, **kw)
 
 
 def score_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,11 +251,9 @@ def model_store_and_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select(*keys, "p_before", "p_reloaded", (F.col("p_before") == F.col("p_reloaded")).alias("identical"))
 
 
-def _scored_voter_cells(
-    spark: SparkSession, base_dir: str, stored: multilevel.StoredModel, n_draws: int | None = None
-) -> DataFrame:
+def _scored_voter_cells(spark: SparkSession, base_dir: str, stored: multilevel.StoredModel, **options) -> DataFrame:
     people = inputs.people_to_score(Tables(spark, base_dir))
-    return score_voter_cells(spark, base_dir, strata.poststrat_cells_reduced(people), stored, n_draws)
+    return score_voter_cells(spark, base_dir, strata.poststrat_cells_reduced(people), stored, **options)
 
 
 def score_voter_cells(
@@ -264,13 +261,16 @@ def score_voter_cells(
     base_dir: str,
     cells: DataFrame,
     stored: multilevel.StoredModel,
-    n_draws: int | None = None,
     out: str = "p_voted_b",
+    **options,
 ) -> DataFrame:
-    """Add the model's probability ``out`` to (county, race, age bucket, gender) cells; other columns stay."""
+    """Add the model's probability ``out`` to (county, race, age bucket, gender) cells; other columns stay.
+
+    ``options`` are ``n_draws`` and ``keep_draws`` of ``multilevel.score_cells``.
+    """
     modelled = _model_cells(cells, Tables(spark, base_dir))
     keys = [*cells.columns, *[v for v in design.VOTE_MODEL.variables if v not in cells.columns]]
-    return multilevel.score_cells(modelled, stored.draws, keys, n_draws=n_draws, out_col=out)
+    return multilevel.score_cells(modelled, stored.draws, keys, out_col=out, **options)
 
 
 def score_cells(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -283,7 +283,7 @@ def score_cells(spark: SparkSession, base_dir: str, model_dir: str | None = None
 def posterior_draw_scoring(spark: SparkSession, base_dir: str, n_draws: int = REDUCED_DRAWS, model_dir: str | None = None) -> DataFrame:
     """Voter cells scored from the first ``n_draws`` posterior draws, with the
     Monte Carlo standard error that the reduction costs."""
-    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir), n_draws=n_draws)
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir), n_draws=n_draws, keep_draws=True)
     with_se = multilevel.with_monte_carlo_error(scored, "p_voted_b")
     return with_se.select(
         *strata.REDUCED_KEYS, "n", "p_voted_b", "mc_se", F.lit(n_draws).alias("draws")
@@ -308,7 +308,7 @@ def county_estimate_intervals(spark: SparkSession, base_dir: str, level: float =
     two-party share."""
     from mrpark.operators.direct import two_party_share
 
-    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir))
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir), keep_draws=True)
     est = intervals.area_intervals(scored, "county_fips", "n", level=level)
     official = broadcast_if_small(two_party_share(inputs.county_returns_frame(spark, base_dir), "county_fips"))
     return est.join(official, "county_fips", "left").select(
@@ -321,7 +321,7 @@ def state_estimate_intervals(spark: SparkSession, base_dir: str, level: float =
     official two-party share, where the survey is dense enough to judge the model."""
     from mrpark.operators.direct import two_party_share
 
-    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir))
+    scored = _scored_voter_cells(spark, base_dir, vote_model(spark, base_dir, model_dir), keep_draws=True)
     scored = scored.withColumn("state_fips", F.substring("county_fips", 1, 2))
     est = intervals.area_intervals(scored, "state_fips", "n", level=level)
     official = broadcast_if_small(two_party_share(inputs.state_returns(spark, base_dir), "state_fips"))

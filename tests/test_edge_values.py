@@ -46,7 +46,7 @@ def test_new_levels_vary_independently_and_repeat(spark):
         *[F.lit(0.5).alias(v) for v in VOTE_MODEL.variables[6:]],
     )
     draws = spark.createDataFrame(draws, "term string, level string, draws array<double>")
-    first, second = (sorted(score_cells(cells, draws, ["cell"]).collect()) for _ in range(2))
+    first, second = (sorted(score_cells(cells, draws, ["cell"], keep_draws=True).collect()) for _ in range(2))
     assert first == second
     a, b = (np.log(np.array(r["_probs"]) / (1 - np.array(r["_probs"]))) for r in first)
     assert a.std() > 0.5 and abs(np.corrcoef(a, b)[0, 1]) < 0.2

@@ -12,9 +12,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mrpark.operators.design import GroupTerm, ModelSpec
-from mrpark.operators.multilevel import fit_multilevel, model_tables, score_cells
+from mrpark.operators.multilevel import fit_multilevel, model_tables, new_level_places, score_cells
 
 SPEC = ModelSpec(
     fixed=(("intercept", None), ("slope", "x")),
@@ -107,3 +108,11 @@ def test_estimated_variances_are_positive_and_scoring_uses_draws(spark, cells_df
     assert len(scored) == 3
     assert all(0.0 < p < 1.0 for p in scored.values())
     assert scored[("p", "c2")] > scored[("q", "c9")]
+
+
+def test_new_levels_pick_draws_as_the_sql_hash_does(spark):
+    rows = spark.createDataFrame([("a",), ("36:7",), (None,)], "level string").select(
+        F.xxhash64("level").alias("h"), *[F.pmod(F.xxhash64("level", F.lit(i)), F.lit(200)).alias(f"p{i}") for i in (1, 2, 150)]
+    ).collect()
+    hashes = np.array([r["h"] for r in rows], np.int64)
+    assert new_level_places(hashes, np.array([1, 2, 150]), 200).tolist() == [list(r[1:]) for r in rows]
