@@ -1,6 +1,6 @@
 """Main text of web pages, by consensus of the pages of a host.
 
-Menus, adverts and the like are skipped by their tags and names.  What else
+Menus, adverts and the like are skipped by their tags and whole names.  What else
 stands beside the article shows only across pages.  Each page names the element
 that most likely holds its article, the innermost container with most of the
 text, and votes on its other containers: on the way to or in the article, or
@@ -14,7 +14,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,24 +25,26 @@ from pyspark.sql import functions as F
 
 from mrpark.llm.common import read_table, written
 
+# No alternative can give back what it has read, so a broken tag costs one look at its characters.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|textarea|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 # Elements that hold no article text.
 SKIPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object", "video"}
-# Words in classes, ids and roles that mark such parts.
-SKIPPED_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|comments?|disqus|repl(?:y|ies)|cookies?"
+# Names of such parts: one of these words, or several joined, with words that only say what kind of box it is.
+_PART = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side|comments?|disqus|repl(?:y|ies)|cookies?"
     r"|consent|notices?|alert|popup|modal|overlay|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|header"
     r"|masthead|footer|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget"
-    r"|toolbar|complementary|contentinfo|dialog)(?:$|[\s_-])",
-    re.I,
+    r"|toolbar|complementary|contentinfo|dialog)"
 )
+_BOX = r"(?:area|articles|bar|block|box|buttons?|container|form|icons|inner|items?|left|links|list|main|posts|right|section|site|slot|stories|thread|top|bottom|unit|wrap|wrapper|\d+)"
+SKIPPED_NAMES = re.compile(rf"(?:{_BOX}[_-]+)*{_PART}(?:[_-]+(?:{_PART}|{_BOX}))*", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 CONTAINERS = {"body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "center"}
 BLOCKS = CONTAINERS | {
@@ -55,15 +60,46 @@ LEAST_PAGES = 2
 LEAST_SHARE = 0.1
 
 
-def parse(html: str | None) -> tuple[list[str], list[tuple[tuple[int, ...], str]]]:
-    """Paths of a page's containers, and its text blocks with the containers that hold each.
+# Elements that can wrap such a part inside an article; its headings and paragraphs always stay.
+WRAPPERS = CONTAINERS | {"ul", "ol", "dl", "figure", "details"}
 
-    Scripts, styles, comments and skipped parts give no blocks.
+
+class Container(NamedTuple):
+    """An element that holds blocks of text; ``path`` names the tags and classes that lead to it."""
+
+    parent: int
+    path: str
+    depth: int
+    tag: str
+
+
+@lru_cache(maxsize=1 << 16)
+def path_below(parent: str, step: str) -> str:
+    """Name of a path, of the same length however deep it is."""
+    return blake2b(f"{parent}>{step}".encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
+def is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is no part of the article, by its tag or by the whole name it has."""
+    if tag in SKIPPED:
+        return True
+    if tag in ("html", "body", "main", "article") or (in_article and tag not in WRAPPERS):
+        return False
+    names = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(attributes)).split()
+    return any(map(SKIPPED_NAMES.fullmatch, names))
+
+
+def parse(html: str | None) -> tuple[list[Container], list[tuple[int, str]]]:
+    """Containers of a page, each after its parent, and its text blocks with the number of their container.
+
+    Scripts, styles, comments and skipped parts give no blocks.  Markup that
+    never ends is text.
     """
-    paths = ["page"]
-    blocks: list[tuple[tuple[int, ...], str]] = []
-    # Open elements: tag, whether it is skipped, containers so far.
-    opened: list[tuple[str, bool, tuple[int, ...]]] = [("", False, (0,))]
+    containers = [Container(-1, "page", 0, "")]
+    blocks: list[tuple[int, str]] = []
+    # Open elements: tag, whether it is skipped, whether it is in an article, its container.
+    opened: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    n_open: Counter[str] = Counter()
     pending: list[str] = []
     html = html or ""
 
@@ -71,10 +107,14 @@ def parse(html: str | None) -> tuple[list[str], list[tuple[tuple[int, ...], str]
         text = " ".join(unescape("".join(pending)).split())
         pending.clear()
         if text:
-            blocks.append((opened[-1][2], text))
+            blocks.append((opened[-1][3], text))
+
+    def close(depth: int) -> None:
+        n_open.subtract(tag for tag, *_ in opened[depth:])
+        del opened[depth:]
 
     at = 0
-    for found in MARKUP.finditer(html):
+    for found in MARKUP.finditer(html, 0, max(html.rfind(">") + 1, html.rfind("<!--") + 4)):
         if not opened[-1][1] and found.start() > at:
             pending.append(html[at : found.start()])
         at = found.end()
@@ -87,67 +127,84 @@ def parse(html: str | None) -> tuple[list[str], list[tuple[tuple[int, ...], str]
         if tag in BLOCKS or tag in SKIPPED:
             finish()
         if found[2]:
-            for depth in range(len(opened) - 1, 0, -1):
-                if opened[depth][0] == tag:
-                    del opened[depth:]
-                    break
+            if n_open[tag] > 0:
+                close(next(d for d in range(len(opened) - 1, 0, -1) if opened[d][0] == tag))
             continue
         if tag in VOID or (found[4] or "").endswith("/"):
             continue
         closes = ENDS_ITSELF.get(tag) or ({"p"} if tag in BLOCKS else ())
-        for depth in range(len(opened) - 1, 0, -1):
-            if opened[depth][0] in closes:
-                del opened[depth:]
-                break
-            if opened[depth][0] in CONTAINERS or opened[depth][0] in SKIPPED:
-                break
-        _, skipped, within = opened[-1]
-        names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(found[4] or "")}
-        skipped = skipped or tag in SKIPPED or (
-            tag not in ("html", "body", "main", "article") and any(map(SKIPPED_WORDS.search, names.values()))
-        )
+        if any(n_open[t] > 0 for t in closes):
+            for depth in range(len(opened) - 1, 0, -1):
+                if opened[depth][0] in closes:
+                    close(depth)
+                    break
+                if opened[depth][0] in CONTAINERS or opened[depth][0] in SKIPPED:
+                    break
+        _, skipped, in_article, within = opened[-1]
+        skipped = skipped or is_skipped(tag, found[4] or "", in_article)
         if tag in CONTAINERS and not skipped:
-            classes = ".".join(sorted(re.sub(r"\d+|>", "0", names.get("class", "")).split()))
-            paths.append(f"{paths[within[-1]]}>{tag}" + f".{classes}" * bool(classes))
-            within = (*within, len(paths) - 1)
-        opened.append((tag, skipped, within))
+            classes = next((a or b or c for k, a, b, c in ATTRIBUTE.findall(found[4] or "") if k.lower() == "class"), "")
+            step = ".".join([tag, *sorted(re.sub(r"\d+", "0", classes).split())])
+            containers.append(Container(within, path_below(containers[within].path, step), containers[within].depth + 1, tag))
+            within = len(containers) - 1
+        opened.append((tag, skipped, in_article or tag in ("article", "main"), within))
+        n_open[tag] += 1
     if not opened[-1][1]:
         pending.append(html[at:])
     finish()
-    return paths, blocks
+    return containers, blocks
 
 
-def best_container(paths: list[str], blocks: list[tuple[tuple[int, ...], str]]) -> str | None:
-    """Path of the innermost container with at least MOST of the text; None for a page without text."""
-    sizes: Counter[str] = Counter()
+def text_sizes(containers: list[Container], blocks: list[tuple[int, str]]) -> list[int]:
+    """Characters of text in each container, those of the containers in it included."""
+    sizes = [0] * len(containers)
     for within, text in blocks:
-        for path in {paths[i] for i in within}:
-            sizes[path] += len(text)
-    enough = MOST * sizes["page"]
-    return max((p for p, n in sizes.items() if n >= enough), key=lambda p: (p.count(">"), p), default=None)
+        sizes[within] += len(text)
+    for i in range(len(containers) - 1, 0, -1):
+        sizes[containers[i].parent] += sizes[i]
+    return sizes
+
+
+def path_to_article(containers: list[Container], sizes: list[int]) -> tuple[list[str], str]:
+    """Paths that lead to the article, and which of them is the article's.
+
+    The article is the innermost path with at least MOST of the text, or the
+    article or main element around it, which may also hold a headline and lead.
+    """
+    by_path: Counter[str] = Counter()
+    for container, size in zip(containers, sizes, strict=True):
+        by_path[container.path] += size
+    enough = MOST * sizes[0]
+    at = max((i for i, c in enumerate(containers) if by_path[c.path] >= enough), key=lambda i: (containers[i].depth, containers[i].path))
+    steps = []
+    while at >= 0:
+        steps.append(containers[at])
+        at = containers[at].parent
+    steps.reverse()
+    return [c.path for c in steps], next((c.path for c in steps if c.tag in ("article", "main")), steps[-1].path)
 
 
 def container_votes(html: str | None) -> dict[str, bool]:
-    """Whether each container of a page stands beside the article.
+    """Whether each container of a page stands beside the article; empty for a page without text.
 
-    All that an article or main element around the best container holds belongs
-    to the article, such as a headline and lead above the body text.  Of
-    containers beside the article only the outermost are named.
+    Of containers beside the article only the outermost are named.
     """
-    paths, blocks = parse(html)
-    best = best_container(paths, blocks)
-    if best is None:
+    containers, blocks = parse(html)
+    sizes = text_sizes(containers, blocks)
+    if not sizes[0]:
         return {}
-    steps = best.split(">")
-    around = [">".join(steps[: n + 1]) for n in range(len(steps))]
-    article = next((p for p, s in zip(around, steps, strict=True) if s.split(".")[0] in ("article", "main")), best)
+    around, article = path_to_article(containers, sizes)
+    leading = set(around)
     votes: dict[str, bool] = {}
-    for within in {within for within, _ in blocks}:
-        for path in (paths[i] for i in within):
-            if path not in around and not path.startswith(f"{article}>"):
-                votes[path] = True
-                break
-            votes[path] = False
+    beside, inside = [False] * len(containers), [False] * len(containers)
+    for i, (parent, path, _, _) in enumerate(containers):
+        if parent >= 0 and beside[parent]:
+            beside[i] = True
+            continue
+        inside[i] = path == article or (parent >= 0 and inside[parent])
+        beside[i] = not inside[i] and path not in leading
+        if sizes[i]:
+            votes[path] = beside[i]
     return votes
 
 
@@ -157,10 +214,12 @@ def main_text(html: str | None, beside: Iterable[str] = ()) -> str:
     ``beside`` has the paths of containers to leave out.  A page with text only
     in these is read whole.
     """
-    paths, blocks = parse(html)
-    dropped = set(beside)
-    kept = [text for within, text in blocks if dropped.isdisjoint(paths[i] for i in within)]
-    return "\n".join(kept or [text for _, text in blocks])
+    containers, blocks = parse(html)
+    paths = set(beside)
+    dropped = [False] * len(containers)
+    for i, container in enumerate(containers):
+        dropped[i] = container.path in paths or (i > 0 and dropped[container.parent])
+    return "\n".join([text for within, text in blocks if not dropped[within]] or [text for _, text in blocks])
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

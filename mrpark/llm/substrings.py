@@ -133,7 +133,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
                     continue
                 words = _text_words(text)
                 hashes, first, last = anchors(words, window)
-                codes = (words >> np.uint64(32)).astype("<u4")
+                codes = words.astype("<u8")
                 for i in np.flatnonzero(np.isin(hashes.view(np.int64), wanted)):
                     part = codes[first[i] : last[i] + window].tobytes()
                     rows.append((int(hashes[i].view(np.int64)), int(doc_id), int(first[i]), part))
@@ -166,13 +166,13 @@ def earlier_matches(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd
                 continue
             place = (doc_id, first)
             if words in seen:
-                spans.append((doc_id, first, first + len(words) // 4))
+                spans.append((doc_id, first, first + len(words) // 8))
                 continue
-            codes = np.frombuffer(words, "<u4").tolist()
+            codes = np.frombuffer(words, "<u8").tolist()
             if seen:
                 if automaton is None:
                     automaton = SuffixAutomaton()
-                    automaton.add(np.frombuffer(next(iter(seen)), "<u4").tolist())
+                    automaton.add(np.frombuffer(next(iter(seen)), "<u8").tolist())
                 for end, size in enumerate(automaton.matches(codes), 1):
                     if size >= window:
                         if spans and spans[-1][0] == doc_id and first + end - window <= spans[-1][2] <= first + end:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
+import pytest
 from corpus_pipeline import cut_into_shards
-from mrpark.llm.html_text import extract_main_text
+from mrpark.llm.html_text import container_votes, extract_main_text, main_text
 from mrpark.llm.kd_shards import assign_shards
 from mrpark.llm.mixing import mix_documents, training_order
 from mrpark.llm.neighbours import nearest_vectors
@@ -167,3 +169,33 @@ def test_page_text_keeps_headline_and_lead_outside_the_body_text(spark):
     found = {r["page_id"]: r["text"] for r in extract_main_text(table).collect()}
     assert found[0] == f"Title\nLead\n{body.strip()}"
     assert found[4] == f"Lead\n{body.strip()}"
+
+
+def test_page_text_keeps_article_parts_whose_names_contain_a_skipped_word():
+    # All pages are made up for the test.
+    page = (
+        "<article><h2 id='side-effects'>Side effects</h2><section id='related-work'><p>Others</p></section>"
+        "<p class='search'>How to search</p><div class='share-buttons'>Tweet</div><section id=comments><p>Nice</p></section>"
+        "<p>End</p></article><p class='cookie-notice'>Accept</p>"
+    )
+    assert main_text(page) == "Side effects\nOthers\nHow to search\nEnd"
+
+
+def test_page_text_leaves_out_a_teaser_that_only_the_host_shows(spark):
+    # Neither tag nor name marks the second container; it stands beside the text on all pages of the host.
+    page = "<body><div class=x1><p>{}</p></div><div class=x><p>Read this too</p></div>".replace("x1", "story")
+    rows = [(i, "https://a.example", page.format(f"Text {i}. " * 30)) for i in range(5)] + [(5, "https://b.example", page.format("Own. " * 30))]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(table).collect()}
+    assert all(found[i] == ("Text %d. " % i * 30).strip() for i in range(5))
+    assert found[5].endswith("\nRead this too")
+
+
+@pytest.mark.parametrize("start, rest", [
+    ("<p>One</p><a ", "x" * 1_000_000), ("<p>One</p>", "<a " * 300_000), ("<p>One</p>", "<a \"" * 200_000), ("<p>One</p>", "<!" * 300_000),
+    ("<p>One</p>", "<div>" * 100_000), ("<p>One</p>", "<div>t" * 50_000 + "</b>" * 50_000), ("<p>One</p>", "<a '" * 100_000 + ">"),
+])
+def test_broken_pages_take_time_in_line_with_their_length(start, rest):
+    begun = time.monotonic()
+    assert main_text(start + rest).startswith("One") and container_votes(start + rest)
+    assert time.monotonic() - begun < 20

@@ -127,3 +127,10 @@ def test_benchmark_items_are_found_and_clean_documents_kept(spark):
     assert {(1000 + i, i) for i, _ in items} <= found
     assert {d for d, _ in found} == {1000 + i for i, _ in items}
     assert drop_benchmark_documents(documents, benchmark).count() == len(rows) + 2
+
+
+def test_words_that_agree_in_half_of_their_hash_are_different_words(spark):
+    # Hashes of these two made-up words have the same upper 32 bits.
+    texts = [" ".join([f"w{i}" for i in range(19)] + [last]) for last in ("id56907", "id180000", "id56907")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["n_removed"] for r in remove_repeats(documents).collect()} == {0: 0, 1: 0, 2: 20}
