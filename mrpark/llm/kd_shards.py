@@ -25,7 +25,7 @@ ROW_BYTES = 16
 
 
 def with_metadata_point(documents: DataFrame) -> DataFrame:
-    """Add array ``_point``: language, source, length and id, each on a scale of 0 to CELLS.
+    """Add array ``_point``: language, source and length, each on a scale of 0 to CELLS.
 
     Equal values share a cell.  A fraction made from the id spreads them inside
     it, so that a cut can pass through a language or source of any size.
@@ -33,7 +33,7 @@ def with_metadata_point(documents: DataFrame) -> DataFrame:
     spread = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40)) / float(1 << 40)).alias("spread")
     named = [F.crc32(F.coalesce(F.col(c).cast("string"), F.lit(""))) % CELLS for c in ("lang", "source")]
     length = F.least(F.floor(F.log2(F.col("size") + 1.0) * (CELLS / 40)), F.lit(CELLS - 1))
-    return documents.withColumn("_point", F.array(*[(d + spread).cast("double") for d in (*named, length)], spread * CELLS))
+    return documents.withColumn("_point", F.array(*[(d + spread).cast("double") for d in (*named, length)]))
 
 
 def lookup(values: list, kind: str) -> Column:
@@ -129,7 +129,7 @@ def fit_shards(points: DataFrame, target_bytes: float | None = None, n_shards: i
     tree, grown = Tree([n_shards]), 0
     while any(k > 1 for k in tree.shards[grown:]):
         placed = points.withColumn("_node", tree.leaf())
-        spans = [F.struct(F.min(F.get("_point", F.lit(i))), F.max(F.get("_point", F.lit(i)))) for i in range(4)]
+        spans = [F.struct(F.min(F.get("_point", F.lit(i))), F.max(F.get("_point", F.lit(i)))) for i in range(3)]
         wanted = {}
         for node in placed.groupBy("_node").agg(F.sum("size").alias("size"), F.array(*spans).alias("spans")).collect():
             k = tree.shards[node["_node"]]

@@ -156,9 +156,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int, distance: in
     and all that can be reached over links form a group.  group_id names the
     group; component_id is its smallest doc_id.  Null and empty texts have
     fingerprint 0 and are linked like others; a row without doc_id can link
-    documents but gives no component_id.
+    documents but gives no component_id.  Columns of these names are replaced,
+    others stay.
     """
-    hashed = written(with_fingerprint(documents, shingle_words).drop("text"), "simhash")
+    hashed = written(with_fingerprint(documents.drop("group_id", "component_id"), shingle_words).drop("text"), "simhash")
     roots = smallest_reachable(fingerprint_links(hashed, distance)).toDF("fingerprint", "root")
     first = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     rooted = first.join(roots, "fingerprint", "left").withColumn("group_id", F.coalesce("root", "fingerprint"))
@@ -173,7 +174,8 @@ def keep_one_per_group(documents: DataFrame, shingle_words: int, distance: int)
     Rows are told apart by id and text, so a repeated row stays once, and a
     repeated id with another text is judged on its own.
     """
-    keyed = documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+    # The id itself with a hash of the text: only rows that share the id could be mistaken for each other.
+    keyed = documents.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text")))
     groups = near_duplicate_groups(keyed.select("doc_id", "text", "_row"), shingle_words, distance)
     order = F.struct(F.isnull("doc_id"), "doc_id", "_row")
     chosen = groups.groupBy("group_id").agg(F.min_by("_row", order).alias("_row")).select("_row")

@@ -189,7 +189,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, text: str =
 
     Adds n_words and n_removed.  Null texts count as empty.  Rows without a
     doc_id are neither compared nor cut.  Rows with the same doc_id are taken
-    as copies of one document and cut alike.
+    as copies of one document and cut alike.  Columns named n_words or n_removed
+    are replaced, others stay.
     """
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -207,12 +208,12 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, text: str =
             yield pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
 
     cut.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.DataFrame]}
-    spans = repeated_spans(documents.withColumnRenamed(text, "text") if text != "text" else documents, window)
-    result = F.pandas_udf(cut, "kept string, n_words long, n_removed long")(F.col(text), F.col("spans"))
+    spans = repeated_spans(documents.select("doc_id", F.col(text).alias("text")), window).withColumnRenamed("spans", "_spans")
+    result = F.pandas_udf(cut, "kept string, n_words long, n_removed long")(F.col(text), F.col("_spans"))
     joined = documents.join(spans, "doc_id", "left").withColumn("_cut", result)
     return joined.withColumns(
         {text: F.col("_cut.kept"), "n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed")}
-    ).drop("_cut", "spans")
+    ).drop("_cut", "_spans")
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str, window: int = WINDOW_WORDS) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import time
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from corpus_pipeline import cut_into_shards
+from mrpark.llm.common import written
 from mrpark.llm.html_text import container_votes, extract_main_text, main_text
 from mrpark.llm.kd_shards import assign_shards
 from mrpark.llm.mixing import mix_documents, training_order
@@ -199,3 +201,24 @@ def test_broken_pages_take_time_in_line_with_their_length(start, rest):
     begun = time.monotonic()
     assert main_text(start + rest).startswith("One") and container_votes(start + rest)
     assert time.monotonic() - begun < 20
+
+
+def test_every_stage_keeps_columns_that_share_names_with_its_own(spark, tmp_path):
+    # Documents, labels and benchmark items are made up for the test.
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(900)]
+    own = ["size", "position", "target", "weights", "n_rows", "spans", "group_id", "positions", "document"]
+    rows = [(i, " ".join(rng.choices(words, k=60)), "en", f"s{i % 3}", 0, *[f"{c} {i}" for c in own]) for i in range(40)]
+    rows += [(100 + i, *row[1:]) for i, row in enumerate(rows[:5])] + [(200, None, None, None, None, *[None] * len(own))]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in own)
+    documents = spark.createDataFrame(rows, schema)
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, " ".join(words[:30]))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for name, stage in corpus_pipeline.STAGES:
+        result = written(stage(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path)), f"test-{name}")
+        assert set(documents.columns) <= set(result.columns) and len(set(result.columns)) == len(result.columns)
+        found = [tuple(r) for r in result.select(*documents.columns).collect()]
+        assert found and set(found) <= set(rows)
+        if name == "near_duplicates":
+            assert sorted(r[0] for r in found) == [*range(40), 200]
