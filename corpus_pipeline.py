@@ -41,17 +41,26 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The corpus in training order; documents of sources in demand recur, others may be left out."""
-    sized = docs.withColumn("size", word_count("text"))
-    return training_order(sized).select(*docs.columns)
+    # Whole rows travel in one column, whose fields cannot clash with those of the mix.
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*docs.columns).alias("document"))
+    return training_order(sized).select("document.*")
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mixed corpus with the shard and slot of every document.
 
     ``docs`` is a stored table; slots follow its stored order, the training order.
+    Columns named shard or slot are replaced.
     """
-    stored = docs.withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
-    return assign_shards(stored, target_bytes=SHARD_BYTES, order=("_file", "_row")).drop("_file", "_row")
+    name = F.col("_metadata.file_name")
+    # From 100,000 files on, the numbers in their names get longer.
+    place = {"_length": F.length(name), "_file": name, "_row": F.col("_metadata.row_index")}
+    used = ["doc_id", "lang", "source", "text"]
+    others = [c for c in docs.columns if c not in (*used, "shard", "slot")]
+    slim = docs.select(*used, F.struct(F.lit(0), *others).alias("others"), *[c.alias(n) for n, c in place.items()])
+    placed = assign_shards(slim, target_bytes=SHARD_BYTES, order=tuple(place))
+    kept = [F.col(f"others.{c}") if c in others else F.col(c) for c in docs.columns if c in (*used, *others)]
+    return placed.select(*kept, "shard", "slot")
 
 
 STAGES = [
