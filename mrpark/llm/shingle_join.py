@@ -161,9 +161,8 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def with_both_sides(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
     """Pairs (a, b) with the named columns of a's set in struct x and of b's in struct y."""
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(sets.select("node", *columns), "node")
     side = F.struct(*columns)
-    return sides.groupBy("a", "b").agg(F.min_by(side, "node").alias("x"), F.max_by(side, "node").alias("y"))
+    return pairs.join(sets.select(F.col("node").alias("b"), side.alias("y")), "b").join(sets.select(F.col("node").alias("a"), side.alias("x")), "a")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
