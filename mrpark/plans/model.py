@@ -334,6 +334,13 @@ def state_estimate_intervals(spark: SparkSession, base_dir: str, level: float =
 # Scoring job
 
 
+def official_shares(spark: SparkSession, base_dir: str, area: str = "county_fips", two_party: bool = False) -> DataFrame:
+    """Candidate B's official share ``t`` per county or state, of all votes or of the two major candidates' votes."""
+    returns = (inputs.state_returns if area == "state_fips" else inputs.county_returns_frame)(spark, base_dir)
+    share = ratio(F.col("b_vote"), F.col("a_vote") + F.col("b_vote")) if two_party else F.col("b_vote_frac")
+    return returns.select(area, share.alias("t"))
+
+
 def calibrate_voter_cells(
     spark: SparkSession,
     base_dir: str,
@@ -349,11 +356,9 @@ def calibrate_voter_cells(
     of the two major candidates' votes in place of all votes; ``n`` counts the
     people of a cell that the shares are to hold for.
     """
-    returns = (inputs.state_returns if area == "state_fips" else inputs.county_returns_frame)(spark, base_dir)
-    share = ratio(F.col("b_vote"), F.col("a_vote") + F.col("b_vote")) if two_party else F.col("b_vote_frac")
     if area == "state_fips":
         scored = scored.withColumn(area, state_of_county(F.col("county_fips")))
-    return logit_shift(scored, area, n, "p_voted_b", returns.select(area, share.alias("t")), "t", out)
+    return logit_shift(scored, area, n, "p_voted_b", official_shares(spark, base_dir, area, two_party), "t", out)
 
 
 def calibrated_voter_cells(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrpark.operators import geography, households, reports
+from mrpark.operators.suppression import safe_county_totals
 from mrpark.plans import inputs
 from mrpark.sources.csv_io import read_csv_typed, write_csv
 from mrpark.sources.tables import Tables
@@ -21,6 +22,10 @@ EXPORT_SCHEMA = (
     "state string, fips string, county string, percent_b_vote_eligible_corrected double, "
     "total_vote bigint, b_frac double"
 )
+SAFE_COUNTY_SCHEMA = (
+    "level string, state string, county_fips string, hidden boolean, households bigint, "
+    "expected_b double, eligible_b double, share double"
+)
 
 
 def one_score_per_person(scores: DataFrame) -> DataFrame:
@@ -119,3 +124,11 @@ def household_stimulus_report(
     return read_csv_typed(spark, export_path, EXPORT_SCHEMA).orderBy(
         F.asc_nulls_last("state"), F.asc_nulls_last("fips")
     )
+
+
+def publish_safe_counties(eligible: DataFrame, path: str) -> DataFrame:
+    """Write county, state and overall figures without small counties as a headed CSV at ``path``.
+
+    No table with the hidden figures is written.  Returns the published rows."""
+    write_csv(safe_county_totals(eligible).coalesce(1), path)
+    return read_csv_typed(eligible.sparkSession, path, SAFE_COUNTY_SCHEMA)

@@ -3,22 +3,45 @@
 ``study_area_estimate`` gives the share of candidate B's expected voters who
 live in eligible households, per state and for the whole area.
 ``study_area_choices`` repeats the overall figure with one choice changed at a
-time, all from one match of people with households.
+time, and ``study_area_choice_effects`` with every combination of them, each
+from one match of people with households.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import combinations
+from math import comb
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mrpark.functions.codes import state_of_county
 from mrpark.functions.numbers import ratio
 from mrpark.operators import households, strata
+from mrpark.operators.calibration import logit_shift
 from mrpark.operators.joins import broadcast_if_small, null_safe_on
 from mrpark.plans import inputs, model, report
 from mrpark.sources.workspace import run_dir
 
 WHOLE_AREA = "*"
-# Choices of probability; ``own_household`` changes the rollup instead.
+# Choices that change the probabilities in use; ``own_household`` changes the rollup instead.
+SCORE_CHOICES = ("state", "two_party", "age_18")
+OWN_HOUSEHOLD = "own_household"
+
+
+def probability(taken: Iterable[str] = ()) -> str:
+    """The column with the probabilities under the choices ``taken``."""
+    return "p_" + ("_".join(c for c in SCORE_CHOICES if c in taken) or "as_is")
+
+
+def subsets(choices: Iterable[str]) -> list[tuple[str, ...]]:
+    every = tuple(choices)
+    return [s for size in range(len(every) + 1) for s in combinations(every, size)]
+
+
+# Probabilities under at most one choice.
 PROBABILITIES = ("p_as_is", "p_uncalibrated", "p_state", "p_two_party", "p_age_18")
 
 
@@ -65,8 +88,37 @@ def study_area_estimate(
     return joined.withColumn("share", ratio(F.col("eligible_b"), F.col("expected_b")))
 
 
-def _scores_by_choice(spark: SparkSession, base_dir: str, model_dir: str | None, out_dir: str) -> DataFrame:
-    """Study-area voters with a column per choice of probability; ``aged_18`` marks those only one choice takes in."""
+def _calibrated_each_way(spark: SparkSession, base_dir: str, scored: DataFrame, ways: list[tuple[str, ...]]) -> DataFrame:
+    """Add to voter cells one calibrated probability per set of choices in ``ways``.
+
+    Each cell is repeated once per way, so that one calibration solves all.
+    """
+    long, goals = [], []
+    for taken in ways:
+        area = "state_fips" if "state" in taken else "county_fips"
+        name = F.lit(probability(taken))
+        code = state_of_county(F.col("county_fips")) if area == "state_fips" else F.col(area)
+        people = ("n_all" if area == "state_fips" else "n") + ("_18" if "age_18" in taken else "")
+        long.append(F.struct(name.alias("way"), F.concat(name, F.lit(":"), code).alias("area"), F.col(people).alias("people")))
+        official = model.official_shares(spark, base_dir, area, "two_party" in taken)
+        goals.append(official.select(F.concat(name, F.lit(":"), area).alias("area"), "t"))
+    repeated = scored.select("*", F.inline(F.array(*long)))
+    shifted = logit_shift(repeated, "area", "people", "p_voted_b", reduce(DataFrame.unionByName, goals), "t", "p")
+    names = [probability(taken) for taken in ways]
+    return shifted.groupBy(*scored.columns).agg(*[F.max(F.when(F.col("way") == c, F.col("p"))).alias(c) for c in names])
+
+
+def _takes(name: str) -> Column:
+    """Whether the probabilities ``name`` apply to a person: those aged 18 only count where a choice takes them in."""
+    return F.lit(True) if name.endswith("age_18") else ~F.col("aged_18")
+
+
+def _scores_by_choice(
+    spark: SparkSession, base_dir: str, model_dir: str | None, out_dir: str, ways: list[tuple[str, ...]]
+) -> DataFrame:
+    """Study-area voters with ``p_uncalibrated`` and a probability per set of choices; written to ``out_dir``.
+
+    ``aged_18`` marks those only some choices take in."""
     everyone = inputs.tables(spark, base_dir)
     area = inputs.area_dimension(spark, base_dir).select(F.col("postal_fips").alias("_postal")).dropna().distinct()
     people = inputs.people_to_score(everyone, ("state", "voters_fips", "voters_age"), include_lowest_age=True)
@@ -82,24 +134,48 @@ def _scores_by_choice(spark: SparkSession, base_dir: str, model_dir: str | None,
 
     older, inside = ~F.col("aged_18"), F.col("in_area")
     cells = people.groupBy(*strata.REDUCED_KEYS).agg(
-        F.count_if(older).alias("n_all"), F.count_if(older & inside).alias("n"), F.count_if(inside).alias("n_18")
+        F.count_if(older).alias("n_all"),
+        F.count_if(older & inside).alias("n"),
+        F.count("*").alias("n_all_18"),
+        F.count_if(inside).alias("n_18"),
     )
     stored = model.vote_model(spark, base_dir, model_dir)
-    counts = [*strata.REDUCED_KEYS, "n_all", "n", "n_18", "p_voted_b"]
-    scored = model.score_voter_cells(spark, base_dir, cells, stored).select(*counts)
-    scored = scored.withColumn("p_uncalibrated", F.col("p_voted_b"))
-    for out, options in {
-        "p_as_is": {},
-        "p_state": {"area": "state_fips", "n": "n_all"},
-        "p_two_party": {"two_party": True},
-        "p_age_18": {"n": "n_18"},
-    }.items():
-        scored = model.calibrate_voter_cells(spark, base_dir, scored, out=out, **options).drop("shift")
-    scored.write.parquet(f"{out_dir}/cells")
+    model.score_voter_cells(spark, base_dir, cells, stored).select(*cells.columns, "p_voted_b").write.parquet(f"{out_dir}/scored_cells")
+    scored = spark.read.parquet(f"{out_dir}/scored_cells")
+    _calibrated_each_way(spark, base_dir, scored, ways).write.parquet(f"{out_dir}/cells")
     cells = broadcast_if_small(spark.read.parquet(f"{out_dir}/cells"))
     voters = people.where("in_area")
     matched = voters.join(cells, null_safe_on(voters, cells, strata.REDUCED_KEYS), "left")
-    return matched.select("lalvoterid", "aged_18", "p_voted_b", *PROBABILITIES)
+    matched.select(
+        "lalvoterid", "aged_18", "p_voted_b", F.col("p_voted_b").alias("p_uncalibrated"), *map(probability, ways)
+    ).write.parquet(f"{out_dir}/person_scores")
+    return spark.read.parquet(f"{out_dir}/person_scores")
+
+
+def _members_by_choice(spark: SparkSession, base_dir: str, people: DataFrame, names: Iterable[str], out_dir: str) -> DataFrame:
+    """Study-area household members with each of the probabilities ``names``; written to ``out_dir``."""
+    scores = people.groupBy("lalvoterid").agg(
+        *[F.min(F.when(_takes(c), F.struct("p_voted_b", c)))[c].alias(c) for c in names]
+    )
+    area = inputs.tables(spark, base_dir, area_only=True)
+    households.match_person_scores(area.households, scores).where("is_member").write.parquet(f"{out_dir}/members")
+    return households.scored_member_columns(spark.read.parquet(f"{out_dir}/members"), tuple(names))
+
+
+def _household_sums(members: DataFrame, names: Iterable[str], own_household: bool = False) -> dict[str, tuple]:
+    """Per probability: households, expected candidate-B voters in those with a flag, and in eligible ones."""
+    expected = {c: c for c in names}
+    if own_household:
+        rolled, key = households.household_rollup_person_fallback(members, expected), "household_key"
+    else:
+        rolled, key = households.household_rollup(members, expected), households.HOUSEHOLD_ID
+    flag = F.col("stimulus_eligible")
+    row = households.household_eligibility(rolled, key, expected).agg(
+        F.count("*").alias("households"),
+        *[total(F.when(flag.isNotNull(), F.col(c))).alias(f"expected_{c}") for c in expected],
+        *[total(F.when(flag == 1, F.col(c))).alias(f"eligible_{c}") for c in expected],
+    ).first()
+    return {c: (row["households"], row[f"expected_{c}"], row[f"eligible_{c}"]) for c in expected}
 
 
 def study_area_choices(
@@ -113,40 +189,16 @@ def study_area_choices(
     person without a household id a household.
     """
     out_dir = out_dir or run_dir(spark, "study_area_choices")
-    people = _scores_by_choice(spark, base_dir, model_dir, out_dir)
-    people.write.parquet(f"{out_dir}/person_scores")
-    people = spark.read.parquet(f"{out_dir}/person_scores")
-
-    def taken(choice: str) -> Column:
-        return F.lit(True) if choice == "p_age_18" else ~F.col("aged_18")
-
+    people = _scores_by_choice(spark, base_dir, model_dir, out_dir, [(), *[(c,) for c in SCORE_CHOICES]])
     counts = people.agg(
-        *[F.count_if(taken(c)).alias(f"scored_{c}") for c in PROBABILITIES],
-        *[F.count_if(taken(c) & F.col(c).isNotNull()).alias(f"with_{c}") for c in PROBABILITIES],
+        *[F.count_if(_takes(c)).alias(f"scored_{c}") for c in PROBABILITIES],
+        *[F.count_if(_takes(c) & F.col(c).isNotNull()).alias(f"with_{c}") for c in PROBABILITIES],
     ).first()
-    scores = people.groupBy("lalvoterid").agg(
-        *[F.min(F.when(taken(c), F.struct("p_voted_b", c)))[c].alias(c) for c in PROBABILITIES]
-    )
-    area = inputs.tables(spark, base_dir, area_only=True)
-    households.match_person_scores(area.households, scores).where("is_member").write.parquet(f"{out_dir}/members")
-    members = households.scored_member_columns(spark.read.parquet(f"{out_dir}/members"), PROBABILITIES)
-
-    def sums(rolled: DataFrame, key: str, expected: dict[str, str]) -> dict[str, tuple]:
-        homes = households.household_eligibility(rolled, key, expected)
-        flag = F.col("stimulus_eligible")
-        row = homes.agg(
-            F.count("*").alias("households"),
-            *[total(F.when(flag.isNotNull(), F.col(c))).alias(f"expected_{c}") for c in expected],
-            *[total(F.when(flag == 1, F.col(c))).alias(f"eligible_{c}") for c in expected],
-        ).first()
-        return {c: (row["households"], row[f"expected_{c}"], row[f"eligible_{c}"]) for c in expected}
-
-    every = {c: c for c in PROBABILITIES}
-    found = sums(households.household_rollup(members, every), households.HOUSEHOLD_ID, every)
-    alone = {"p_as_is": "p_as_is"}
-    own = sums(households.household_rollup_person_fallback(members, alone), "household_key", alone)
+    members = _members_by_choice(spark, base_dir, people, PROBABILITIES, out_dir)
+    found = _household_sums(members, PROBABILITIES)
+    own = _household_sums(members, ["p_as_is"], own_household=True)
     rows = [(c.removeprefix("p_"), counts[f"scored_{c}"], counts[f"with_{c}"], *found[c]) for c in PROBABILITIES]
-    rows.append(("own_household", counts["scored_p_as_is"], counts["with_p_as_is"], *own["p_as_is"]))
+    rows.append((OWN_HOUSEHOLD, counts["scored_p_as_is"], counts["with_p_as_is"], *own["p_as_is"]))
     shares = spark.createDataFrame(
         rows,
         "choice string, scored bigint, with_score bigint, households bigint, expected_b double, eligible_b double",
@@ -154,3 +206,43 @@ def study_area_choices(
     _, expected, eligible = found["p_as_is"]
     as_is = ratio(F.lit(eligible), F.lit(expected))
     return shares.withColumn("difference", F.col("share") - as_is)
+
+
+def fair_effects(shares: dict[frozenset[str], float | None], choices: tuple[str, ...]) -> list[tuple]:
+    """(choice, alone, effect) per choice, and their totals as choice '*'.
+
+    ``shares`` has the result under every set of choices.  ``alone`` is the
+    change by one choice from none; ``effect`` is its change when it joins those
+    already taken, averaged over all orders of taking them (Shapley values), so
+    that the effects add up to the whole change.  All are null if a share is.
+    """
+    if any(s is None for s in shares.values()):
+        return [(c, None, None) for c in (*choices, WHOLE_AREA)]
+    none, rows = shares[frozenset()], []
+    for choice in choices:
+        others = [frozenset(s) for s in subsets(c for c in choices if c != choice)]
+        joins = [(shares[s | {choice}] - shares[s]) / comb(len(choices) - 1, len(s)) for s in others]
+        rows.append((choice, shares[frozenset([choice])] - none, sum(joins) / len(choices)))
+    return [*rows, (WHOLE_AREA, sum(alone for _, alone, _ in rows), shares[frozenset(choices)] - none)]
+
+
+def study_area_choice_effects(
+    spark: SparkSession, base_dir: str, model_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """How much each choice adds to the change of the study area's eligible share when all are taken.
+
+    The choices are those of ``study_area_choices`` but for ``uncalibrated``,
+    taken in all 16 combinations under one vote model.
+    """
+    out_dir = out_dir or run_dir(spark, "study_area_choice_effects")
+    ways = subsets(SCORE_CHOICES)
+    people = _scores_by_choice(spark, base_dir, model_dir, out_dir, ways)
+    members = _members_by_choice(spark, base_dir, people, [probability(w) for w in ways], out_dir)
+    shares = {}
+    for own in (False, True):
+        found = _household_sums(members, [probability(w) for w in ways], own_household=own)
+        for way in ways:
+            _, expected, eligible = found[probability(way)]
+            shares[frozenset(way) | ({OWN_HOUSEHOLD} if own else set())] = eligible / expected if expected else None
+    rows = fair_effects(shares, (*SCORE_CHOICES, OWN_HOUSEHOLD))
+    return spark.createDataFrame(rows, "choice string, alone double, effect double")

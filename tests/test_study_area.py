@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import permutations
 
 import duckdb
 import pytest
@@ -38,6 +39,30 @@ def test_estimate_and_choices_agree(spark, base, model_dir):
     assert {r["scored"] for c, r in choices.items() if c != "age_18"} == {whole["scored"]}
 
 
+def test_effects_are_averages_over_all_orders():
+    names = ("a", "b", "c")
+    # Values made up for the test, with interactions.
+    shares = {frozenset(s): 0.3 + 0.1 * ("a" in s) - 0.05 * len(s) ** 2 + 0.07 * ({"b", "c"} <= set(s)) for s in study_area.subsets(names)}
+    rows = {c: (alone, effect) for c, alone, effect in study_area.fair_effects(shares, names)}
+    for name in names:
+        joins = [frozenset(order[: order.index(name)]) for order in permutations(names)]
+        assert rows[name][1] == pytest.approx(sum(shares[s | {name}] - shares[s] for s in joins) / 6)
+        assert rows[name][0] == shares[frozenset([name])] - shares[frozenset()]
+    assert rows["*"][1] == pytest.approx(sum(rows[n][1] for n in names)) == shares[frozenset(names)] - shares[frozenset()]
+    shares[frozenset("a")] = None
+    assert study_area.fair_effects(shares, names)[0] == ("a", None, None)
+
+
+def test_effects_start_from_the_single_choices(spark, base, model_dir):
+    effects = {r["choice"]: r for r in study_area.study_area_choice_effects(spark, base, model_dir).collect()}
+    choices = {r["choice"]: r for r in study_area.study_area_choices(spark, base, model_dir).collect()}
+    whole = effects.pop("*")
+    assert set(effects) == {"state", "two_party", "age_18", "own_household"}
+    for choice, row in effects.items():
+        assert row["alone"] == pytest.approx(choices[choice]["difference"], abs=1e-12)
+    assert whole["effect"] == pytest.approx(sum(r["effect"] for r in effects.values()), abs=1e-12)
+
+
 def test_calibrated_voters_add_up_to_official_shares(spark, base, model_dir):
     scored_b = study_area.study_area_estimate(spark, base, model_dir).where("state = '*'").first()["scored_b"]
     voters = inputs.people_to_score(inputs.tables(spark, base, area_only=True)).groupBy("county_fips").count()
