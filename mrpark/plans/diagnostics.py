@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from mrpark.operators import design, multilevel, strata
 from mrpark.operators.frames import SURVEY_VOTED
+from mrpark.operators.joins import broadcast_if_small
 from mrpark.operators.leave_out import leave_one_out
+from mrpark.operators.resampling import auc_gain
 from mrpark.operators.steps import best_breaks, rising_steps
 from mrpark.plans import inputs, model
 from mrpark.sources.tables import Tables
+from mrpark.sources.workspace import run_dir
 
 LEAVE_OUT_DRAWS = 2_000
 SURVEY_YEAR = 2020
@@ -32,6 +35,16 @@ def score_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
     return rising_steps(model.score_holdout(spark, base_dir), "y_hat", "voted_b")
 
 
+def auc_gain_interval(spark: SparkSession, base_dir: str, seed: int = model.DEFAULT_SEED) -> DataFrame:
+    """AUC of the vote model and of the county's official share on the same holdout rows, and the gain, with intervals."""
+    path = f"{run_dir(spark, 'auc_gain_interval')}/scores"
+    shares = broadcast_if_small(model.official_shares(spark, base_dir).withColumnRenamed("t", "county_share"))
+    model.scored_holdout(spark, base_dir).join(shares, "county_fips").select(
+        "caseid", "voted_b", F.col("y_hat").alias("model"), "county_share"
+    ).write.parquet(path)
+    return auc_gain(spark.read.parquet(path), "model", "county_share", "voted_b", "caseid", seed)
+
+
 def best_age_breaks(spark: SparkSession, base_dir: str, most_groups: int = 8, least_share: float = 0.05) -> DataFrame:
     """The age groups that separate vote choice best, for each number of groups.
 

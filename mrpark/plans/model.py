@@ -172,13 +172,17 @@ def score_people_cells(cells: DataFrame, stored: multilevel.StoredModel, keys: l
     return multilevel.score_cells(cells, stored.draws, keys, **kw)
 
 
-def score_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout respondents' predictive probability of choosing B under the
-    model fitted on the training rows (scored per distinct cell)."""
+def scored_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete holdout rows with ``y_hat`` under the model fitted on the training rows (scored per distinct cell)."""
     split = _split_frame(spark, base_dir)
     train = split.where(F.col("split") == "train")
     holdout = split.where(F.col("split") == "test").select(*frames.SURVEY_FRAME_COLUMNS).dropna()
-    return predict_respondents(spark, fit_survey(spark, train), holdout, "y_hat").select("caseid", "voted_b", "y_hat")
+    return predict_respondents(spark, fit_survey(spark, train), holdout, "y_hat")
+
+
+def score_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout respondents' predictive probability of choosing B."""
+    return scored_holdout(spark, base_dir).select("caseid", "voted_b", "y_hat")
 
 
 def train_vote_model(
