@@ -13,6 +13,8 @@ native ``aggregate`` expression: no UDF and no driver loop.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +100,38 @@ def logit_shift(
     return joined.select(*cells.columns, "shift", corrected.alias(out))
 
 
+def shift_draws(p: np.ndarray, n: np.ndarray, target: float) -> np.ndarray:
+    """Shift the probabilities of one area's cells (rows) so that the ``n``-weighted mean of every draw (column) is ``target``."""
+    if np.isnan(target) or n.sum() <= 0:
+        return np.full(p.shape, np.nan)
+    if target in (0.0, 1.0):
+        return np.full(p.shape, target)
+    clipped = np.clip(p, P_CLIP, 1.0 - P_CLIP)
+    lp = np.log(clipped / (1.0 - clipped))
+    low, high = np.full(p.shape[1], -SHIFT_BOUND), np.full(p.shape[1], SHIFT_BOUND)
+    for _ in range(BISECTION_STEPS):
+        middle = (low + high) / 2.0
+        under = n @ (1.0 / (1.0 + np.exp(-lp - middle))) / n.sum() < target
+        low, high = np.where(under, middle, low), np.where(under, high, middle)
+    return 1.0 / (1.0 + np.exp(-lp - (low + high) / 2.0))
+
+
+def logit_shift_draws(cells: DataFrame, area: str, n: str, probs: str, targets: DataFrame, target: str) -> DataFrame:
+    """``logit_shift`` for arrays of probabilities: every draw in ``probs`` gets a shift of its own per area.
+
+    Cells of an area without a target, or without an area, get null.  One
+    area's cells, whose number geography bounds, meet in one task.
+    """
+    goals = targets.select(area, F.col(target).cast("double").alias("_target"))
+    joined = cells.where(F.col(area).isNotNull()).join(goals, area).where(F.col("_target").isNotNull()).select(*cells.columns, "_target")
+
+    def shift(part: pd.DataFrame) -> pd.DataFrame:
+        p = shift_draws(np.stack(part[probs].to_numpy()), part[n].to_numpy(float), part["_target"].iloc[0])
+        return part.drop(columns="_target").assign(**{probs: list(p)})
+
+    return joined.groupBy(area).applyInPandas(shift, cells.schema)
+
+
 def cells_to_people(
     people: DataFrame,
     cells: DataFrame,

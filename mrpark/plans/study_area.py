@@ -1,7 +1,8 @@
 """The analysis for the study area alone, and how far it depends on its own choices.
 
 ``study_area_estimate`` gives the share of candidate B's expected voters who
-live in eligible households, per state and for the whole area.
+live in eligible households, per state and for the whole area;
+``study_area_share_interval`` adds how far the vote model's uncertainty moves it.
 ``study_area_choices`` repeats the overall figure with one choice changed at a
 time, and ``study_area_choice_effects`` with every combination of them, each
 from one match of people with households.
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from mrpark.functions.codes import state_of_county
 from mrpark.functions.numbers import ratio
-from mrpark.operators import households, strata
-from mrpark.operators.calibration import logit_shift
+from mrpark.operators import households, reports, strata
+from mrpark.operators.calibration import logit_shift, logit_shift_draws
 from mrpark.operators.joins import broadcast_if_small, null_safe_on
+from mrpark.operators.multilevel import StoredModel, load_model, save_model
 from mrpark.plans import inputs, model, report
 from mrpark.sources.workspace import run_dir
 
@@ -88,6 +90,76 @@ def study_area_estimate(
     return joined.withColumn("share", ratio(F.col("eligible_b"), F.col("expected_b")))
 
 
+def _members_by_cell(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Scored members of households with a flag, counted per state, flag and voter cell, from a written estimate.
+
+    A person with voter rows in several cells is counted in the one whose score
+    the estimate uses.
+    """
+    people, cells = spark.read.parquet(f"{out_dir}/voters"), broadcast_if_small(spark.read.parquet(f"{out_dir}/cells"))
+    scored = people.join(cells, null_safe_on(people, cells, strata.REDUCED_KEYS), "left")
+    cell = F.struct(*[people[k].alias(k) for k in strata.REDUCED_KEYS])
+    one_cell = scored.groupBy("lalvoterid").agg(F.min(F.struct("p_voted_b", "p_voted_b_corrected", cell.alias("cell"))).alias("_least"))
+    members = spark.read.parquet(f"{out_dir}/members").where("is_member AND is_scored").select("lalvoterid", "state", households.HOUSEHOLD_ID)
+    flagged = reports.member_household_flags(members, spark.read.parquet(f"{out_dir}/households"))
+    joined = flagged.join(one_cell.select("lalvoterid", "_least.cell.*"), "lalvoterid")
+    return joined.groupBy("state", *strata.REDUCED_KEYS).agg(
+        F.count("*").alias("people"), F.count_if(F.col("stimulus_eligible") == 1).alias("eligible")
+    )
+
+
+def share_draws(spark: SparkSession, base_dir: str, stored: StoredModel, out_dir: str) -> DataFrame:
+    """The eligible share under every posterior draw, per state and overall: state, draw, expected_b, eligible_b and share.
+
+    ``out_dir`` has the tables of ``study_area_estimate`` for the same model.
+    People are counted per cell first, so the work per draw is bounded by
+    geography and not by the number of voters.  Writes ``calibrated_draws``.
+    """
+    cells = spark.read.parquet(f"{out_dir}/cells").select(*strata.REDUCED_KEYS, "n")
+    drawn = model.score_voter_cells(spark, base_dir, cells, stored, keep_draws=True).select(*cells.columns, "_probs")
+    logit_shift_draws(drawn, "county_fips", "n", "_probs", model.official_shares(spark, base_dir), "t").write.parquet(
+        f"{out_dir}/calibrated_draws"
+    )
+    drawn = spark.read.parquet(f"{out_dir}/calibrated_draws").drop("n")
+    counts = _members_by_cell(spark, out_dir)
+    keyed = counts.join(drawn, null_safe_on(counts, drawn, strata.REDUCED_KEYS)).select(
+        "state", "people", "eligible", F.posexplode("_probs").alias("draw", "p")
+    )
+    per_state = keyed.groupBy("draw", "state").agg(
+        F.sum(F.col("people") * F.col("p")).alias("expected_b"), F.sum(F.col("eligible") * F.col("p")).alias("eligible_b")
+    )
+    whole = per_state.groupBy("draw").agg(F.sum("expected_b").alias("expected_b"), F.sum("eligible_b").alias("eligible_b"))
+    rows = per_state.unionByName(whole.withColumn("state", F.lit(WHOLE_AREA)))
+    return rows.withColumn("share", ratio(F.col("eligible_b"), F.col("expected_b")))
+
+
+def study_area_share_interval(
+    spark: SparkSession, base_dir: str, model_dir: str | None = None, out_dir: str | None = None, level: float = 0.9
+) -> DataFrame:
+    """``study_area_estimate``'s shares with the central ``level`` interval that the vote model's uncertainty gives them.
+
+    Each posterior draw's own cell probabilities are calibrated and carried to
+    people and households.  ``low``, ``high`` and ``sd`` describe the draws'
+    shares and are null where the share is.
+    """
+    out_dir = out_dir or run_dir(spark, "study_area_share_interval")
+    if model_dir is None:
+        model_dir = f"{out_dir}/model"
+        save_model(spark, model.fit_survey(spark, inputs.survey_frame(spark, base_dir)), model_dir)
+    stored = load_model(spark, model_dir)
+    estimate = study_area_estimate(spark, base_dir, model_dir, out_dir).select("state", "share")
+    spread = share_draws(spark, base_dir, stored, out_dir).groupBy("state").agg(
+        F.percentile("share", F.lit((1 - level) / 2)).alias("low"),
+        F.percentile("share", F.lit((1 + level) / 2)).alias("high"),
+        F.stddev("share").alias("sd"),
+    )
+    draws = stored.draws.agg(F.max(F.size("draws"))).first()[0] or 0
+    known = F.col("share").isNotNull()
+    return estimate.join(spread, "state", "left").select(
+        "state", F.lit(draws).cast("long").alias("draws"), "share", *[F.when(known, F.col(c)).alias(c) for c in ("low", "high", "sd")]
+    )
+
+
 def _calibrated_each_way(spark: SparkSession, base_dir: str, scored: DataFrame, ways: list[tuple[str, ...]]) -> DataFrame:
     """Add to voter cells one calibrated probability per set of choices in ``ways``.
 

@@ -6,6 +6,7 @@ import os
 from itertools import permutations
 
 import duckdb
+import numpy as np
 import pytest
 
 from mrpark.operators import multilevel
@@ -39,6 +40,40 @@ def test_estimate_and_choices_agree(spark, base, model_dir):
     assert {r["scored"] for c, r in choices.items() if c != "age_18"} == {whole["scored"]}
 
 
+def test_every_draw_is_carried_to_the_share(spark, base, model_dir):
+    out_dir = run_dir(spark, "share-interval-test")
+    found = {r["state"]: r for r in study_area.study_area_share_interval(spark, base, model_dir, out_dir).collect()}
+    cells = spark.read.parquet(f"{out_dir}/calibrated_draws").toPandas()
+    official = {r["county_fips"]: r["t"] for r in model.official_shares(spark, base).collect()}
+    for county, part in cells.groupby("county_fips"):
+        means = part["n"].to_numpy() @ np.stack(part["_probs"]) / part["n"].sum()
+        assert means == pytest.approx(np.full(50, official[county]), abs=1e-9)
+
+    # One draw by the long way: its scores given to people, households rolled up, shares taken.
+    cells["p"] = [p[7] for p in cells["_probs"]]
+    keys = ["county_fips", "race", "age_bucket", "gender"]
+    voters = spark.read.parquet(f"{out_dir}/voters").toPandas().merge(cells[[*keys, "p"]], on=keys, how="left")
+    assert voters["lalvoterid"].is_unique
+    members = spark.read.parquet(f"{out_dir}/members").where("is_member").toPandas()
+    members = members.merge(voters[["lalvoterid", "p"]], on="lalvoterid", how="left").fillna({"p": 0.0})
+    homes = spark.read.parquet(f"{out_dir}/households").toPandas().dropna(subset=["stimulus_eligible"])
+    home = ["state", "residence_families_householdid"]
+    expected = members.groupby(home, dropna=False)["p"].sum().reset_index()
+    homes = homes.merge(expected, on=home)
+    share = (homes["p"] * homes["stimulus_eligible"]).sum() / homes["p"].sum()
+    stored = multilevel.load_model(spark, model_dir)
+    again = run_dir(spark, "share-interval-test")
+    study_area.study_area_estimate(spark, base, model_dir, again).collect()
+    draws = study_area.share_draws(spark, base, stored, again).where("state = '*'").toPandas()
+    assert len(draws) == 50 and draws.set_index("draw")["share"][7] == pytest.approx(share, rel=1e-9)
+
+    whole = found["*"]
+    assert whole["draws"] == 50 and whole["sd"] == pytest.approx(draws["share"].std(), rel=1e-9)
+    assert [whole["low"], whole["high"]] == pytest.approx(list(draws["share"].quantile([0.05, 0.95])), rel=1e-9)
+    assert all(r["low"] - 0.005 <= r["share"] <= r["high"] + 0.005 for r in found.values() if r["share"] is not None)
+    assert all(r["low"] is None and r["sd"] is None for r in found.values() if r["share"] is None)
+
+
 def test_effects_are_averages_over_all_orders():
     names = ("a", "b", "c")
     # Values made up for the test, with interactions.
