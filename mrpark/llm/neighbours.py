@@ -7,7 +7,8 @@ would cross by the smallest margin.  The leaves it reaches name the candidates,
 which are then compared exactly.
 
 The cuts are fitted on a bounded sample; every vector is put into its leaf in
-every tree.  Leaves, not vectors, meet queries in the shuffle, and large leaves
+every tree.  How deep the trees go and how many leaves a search reads follow from
+the recall that some of the queries reach on that sample.  Leaves, not vectors, meet queries in the shuffle, and large leaves
 are split into parts that are searched separately.
 """
 
@@ -26,14 +27,15 @@ from pyspark.sql import functions as F
 from mrpark.llm.common import read_table, written
 
 TREES = 4
-LEAF_VECTORS = 2_048
-# Searches read a share of each tree, so more levels would only add leaves to look up for every query.
-MAX_DEPTH = 6
-# Vectors read over all trees, as a multiple of the table.  Vectors without any clusters need this much.
-SHARE_READ = 1.2
+LEAF_VECTORS = 256
+# Looking up one more leaf costs a search about as much as comparing this many vectors.
+LOOKUP_VECTORS = 64
 PART_VECTORS = 8_192
+BLOCK_QUERIES = 32_768
 QUERIES_AT_ONCE = 256
 SAMPLE_VECTORS = 20_000
+# Queries whose nearest vectors of the sample decide how much all searches read.
+SAMPLE_QUERIES = 100
 # Nodes with fewer sample vectors than this are cut at the median of their whole level.
 LEAST_SAMPLE = 8
 
@@ -50,6 +52,9 @@ class Forest:
     def depth(self) -> int:
         return self.directions.shape[1]
 
+    def cut_to(self, depth: int) -> Forest:
+        return Forest(self.directions[:, :depth], self.cuts, self.level_cuts[:, :depth])
+
     def cut(self, tree: int, level: int, node: int) -> float:
         return self.cuts[tree].get(node, self.level_cuts[tree, level])
 
@@ -66,7 +71,12 @@ class Forest:
         return nodes
 
     def search(self, vector: np.ndarray, n_leaves: int) -> list[tuple[int, int]]:
-        """The first ``n_leaves`` (tree, leaf) pairs in the order of the shared priority queue."""
+        """The first ``n_leaves`` (tree, leaf) pairs in the order of the shared priority queue.
+
+        As many leaves as one tree has are that tree, which holds every vector once.
+        """
+        if n_leaves == 2**self.depth:
+            return [(0, leaf) for leaf in range(n_leaves, 2 * n_leaves)]
         heights = self.directions @ vector
         queue = [(0.0, tree, 0, 1) for tree in range(len(self.cuts))]
         found: list[tuple[int, int]] = []
@@ -83,7 +93,9 @@ class Forest:
 
 def fit_forest(sample: np.ndarray, n_vectors: int, trees: int = TREES, seed: int = 11) -> Forest:
     """Trees for ``n_vectors`` vectors, with cuts at the medians of ``sample``."""
-    depth = min(MAX_DEPTH, max(0, ceil(log2(max(1, n_vectors) / LEAF_VECTORS))))
+    # Leaves hold LEAF_VECTORS vectors, and enough of the sample to measure recall by.
+    leaves = min(n_vectors / LEAF_VECTORS, len(sample) / LEAST_SAMPLE)
+    depth = max(0, ceil(log2(leaves))) if leaves > 0 else 0
     directions = np.random.default_rng(seed).normal(size=(trees, depth, sample.shape[1]))
     if depth and depth <= sample.shape[1]:
         directions = np.stack([np.linalg.qr(d.T)[0].T for d in directions])
@@ -104,6 +116,29 @@ def fit_forest(sample: np.ndarray, n_vectors: int, trees: int = TREES, seed: int
     return Forest(directions, cuts, level_cuts)
 
 
+def fit_search(
+    forest: Forest, n_vectors: int, sample: np.ndarray, nearest: list[np.ndarray], points: np.ndarray, recall: float
+) -> tuple[Forest, int]:
+    """The forest cut to its cheapest depth, and the leaves to read there, for ``recall`` on a sample.
+
+    ``nearest`` has the places in ``sample`` of each point's nearest vectors.
+    No search reads more than the table once.
+    """
+    leaves, tried = forest.leaves(sample), []
+    for depth in range(forest.depth + 1):
+        cut, ranks = forest.cut_to(depth), [np.zeros(0, int)]
+        for point, near in zip(points, nearest, strict=True):
+            # One leaf more than all, so that the queue gives the order of every tree.
+            order = {leaf: rank for rank, leaf in enumerate(cut.search(point, len(forest.cuts) * 2**depth + 1))}
+            at = leaves[near] >> (forest.depth - depth)
+            ranks.append(np.array([min(order[tree, leaf] for tree, leaf in enumerate(row)) for row in at.tolist()], int))
+        reached = np.sort(np.concatenate(ranks))
+        needed = int(reached[ceil(recall * len(reached)) - 1]) + 1 if len(reached) else 2**depth
+        tried.append((min(needed, 2**depth), cut))
+    n_leaves, cut = min(tried, key=lambda t: t[0] * (n_vectors / 2 ** t[1].depth + LOOKUP_VECTORS))
+    return cut, n_leaves
+
+
 def usable(vector: Column | str) -> Column:
     """Whether a vector has finite components, not all zero."""
     vector = F.col(vector) if isinstance(vector, str) else vector
@@ -140,26 +175,31 @@ def nearest_in_part(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, k: int, n_read: int, sample_vectors: int = SAMPLE_VECTORS
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95, sample_vectors: int = SAMPLE_VECTORS
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and vector, ``queries`` query_id and vector.  A query
     does not find the vector with its own id.  Ids that are null, and vectors
     that are null, zero, not finite or of another length than the first of the
-    sample, take no part.  A search reads leaves that hold about ``n_read``
-    vectors over all trees, or SHARE_READ times the table if that is more, so
-    that recall holds as the table grows; reading more raises recall and cost.
+    sample, take no part.  Searches read as many leaves as SAMPLE_QUERIES of the
+    queries need to find ``recall`` of their ``k`` nearest within the sample.  In
+    the whole table the nearest are nearer still, so recall holds as it grows.
     """
     spark = vectors.sparkSession
     stored = written(vectors.where(usable("vector") & F.col("vec_id").isNotNull()).select("vec_id", "vector"), "vectors")
     asked = queries.where(usable("vector") & F.col("query_id").isNotNull()).select("query_id", "vector")
     n_vectors = stored.count()
-    sample = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_vectors).toArrow()["vector"].to_pylist()
-    dimension = len(sample[0]) if sample else 1
-    sample = np.array([v for v in sample if len(v) == dimension], np.float64).reshape(-1, dimension)
-    fitted = fit_forest(sample, n_vectors)
-    n_leaves = ceil(max(n_read / max(1, n_vectors), SHARE_READ) * 2**fitted.depth)
+    drawn = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_vectors).toPandas()
+    dimension = len(drawn["vector"].iloc[0]) if len(drawn) else 1
+    drawn = drawn[drawn["vector"].str.len() == dimension]
+    tried = asked.where(F.size("vector") == dimension).orderBy(F.xxhash64("query_id"), "query_id").limit(SAMPLE_QUERIES).toPandas()
+    sample, points = (np.array(d["vector"].tolist(), np.float64).reshape(-1, dimension) for d in (drawn, tried))
+    places = pd.Series(np.arange(len(drawn)), index=drawn["vec_id"])
+    near = nearest_in_part(tried.drop_duplicates("query_id"), drawn.drop_duplicates("vec_id"), k).groupby("query_id")["vec_id"]
+    places, near = places[~places.index.duplicated()], {q: v.to_numpy() for q, v in near}
+    nearest = [places[near[q]].to_numpy() if q in near else np.zeros(0, int) for q in tried["query_id"]]
+    fitted, n_leaves = fit_search(fit_forest(sample, n_vectors), n_vectors, sample, nearest, points, recall)
     forest = spark.sparkContext.broadcast(fitted)
 
     def index(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -181,17 +221,25 @@ def nearest_vectors(
     probes = asked.where(fits).select(
         "query_id", "vector", F.inline(F.pandas_udf(probe, "array<struct<tree:int,leaf:long>>")("vector"))
     )
+    if n_leaves == 2**fitted.depth:
+        placed = placed.where("tree = 0")
     placed, probes = written(placed, "vector-leaves"), written(probes, "query-leaves")
-    sizes = placed.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / PART_VECTORS).alias("parts"))
-    large = written(sizes.where("parts > 1"), "large-leaves")
-    parts = F.coalesce("parts", F.lit(1))
-    keys = ["tree", "leaf", "part"]
-    rows = placed.join(large, keys[:2], "left").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)).drop("parts")
-    wanted = (
-        probes.join(large, keys[:2], "left")
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-        .drop("parts")
-    )
+
+    # Leaves with many vectors are searched in parts, those with many queries in blocks.
+    def split(rows: DataFrame, most: int, name: str) -> DataFrame:
+        sizes = rows.groupBy("tree", "leaf").agg(F.ceil(F.count("*") / most).alias(name))
+        return written(sizes.where(F.col(name) > 1), f"leaves-in-{name}")
+
+    large, busy = split(placed, PART_VECTORS, "parts"), split(probes, BLOCK_QUERIES, "blocks")
+    keys, leaf = ["tree", "leaf", "part", "block"], ["tree", "leaf"]
+    parts, blocks = (F.coalesce(c, F.lit(1)) for c in ("parts", "blocks"))
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    rows, wanted = (df.join(large, leaf, "left").join(busy, leaf, "left") for df in (placed, probes))
+    rows = rows.select(*leaf, "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), parts).alias("part"), each(blocks).alias("block"))
+    wanted = wanted.select(*leaf, "query_id", "vector", F.pmod(F.xxhash64("query_id"), blocks).alias("block"), each(parts).alias("part"))
     found = wanted.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInPandas(
         lambda q, v: nearest_in_part(q, v, k), "query_id long, vec_id long, score double"
     )
@@ -201,9 +249,9 @@ def nearest_vectors(
 
 
 def nearest_embeddings(
-    spark: SparkSession, base_dir: str, k: int = 20, n_read: int = 60_000, every: int = 20
+    spark: SparkSession, base_dir: str, k: int = 20, recall: float = 0.95, every: int = 20
 ) -> DataFrame:
     """Nearest embeddings of every row whose vec_id is divisible by ``every``, among all other rows."""
     vectors = read_table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     queries = vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id")
-    return nearest_vectors(vectors, queries, k, n_read)
+    return nearest_vectors(vectors, queries, k, recall)

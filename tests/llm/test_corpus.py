@@ -13,7 +13,7 @@ from mrpark.llm.common import written
 from mrpark.llm.html_text import container_votes, extract_main_text, main_text
 from mrpark.llm.kd_shards import assign_shards
 from mrpark.llm.mixing import mix_documents, training_order
-from mrpark.llm.neighbours import nearest_vectors
+from mrpark.llm.neighbours import fit_forest, fit_search, nearest_vectors
 from mrpark.llm.quality import fit_quality_model, score_quality
 from pyspark.sql import functions as F
 
@@ -106,7 +106,7 @@ def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     table = spark.createDataFrame([*rows, *odd], "vec_id long, vector array<float>")
     asked = table.where("vec_id % 50 = 0").withColumnRenamed("vec_id", "query_id")
     found: dict = {}
-    for r in nearest_vectors(table, asked, 10, 8_000).orderBy("query_id", "rank").collect():
+    for r in nearest_vectors(table, asked, 10).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append(r["vec_id"])
     exact = vectors.astype(np.float64)
     hits = 0
@@ -117,17 +117,44 @@ def test_nearest_vectors_reach_nine_tenths_of_brute_force(spark):
     assert len(found) == 120 and hits >= 0.9 * 1200
 
 
-def test_recall_holds_when_the_table_outgrows_the_least_number_read(spark):
+def test_recall_holds_when_the_table_outgrows_the_sample(spark):
     vectors = np.random.default_rng(6).normal(size=(12_000, 16))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
     asked = table.where("vec_id % 200 = 0").withColumnRenamed("vec_id", "query_id")
-    found = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(table, asked, 10, 1_000).collect()}
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_vectors(table, asked, 10, sample_vectors=1_000).collect()}
     scores = vectors[::200] @ vectors.T
     scores[np.arange(60), np.arange(0, 12_000, 200)] = -np.inf
     nearest = np.argsort(-scores, axis=1)[:, :10]
     assert sum((200 * i, v) in found for i, row in enumerate(nearest.tolist()) for v in row) >= 0.9 * 600
 
 
+def test_searches_read_little_of_clustered_vectors_and_never_more_than_all():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(100, 16))
+    clustered = centres[rng.integers(100, size=8_000)] + 0.05 * rng.normal(size=(8_000, 16))
+    for vectors, most in ((clustered, 1 / 3), (rng.normal(size=(8_000, 16)), 1.0), (rng.normal(size=(100, 16)), 1.0), (np.ones((3_000, 16)), 1.0)):
+        points = vectors[:50]
+        nearest = list(np.argsort(-np.round(points @ vectors.T, 9), axis=1, kind="stable")[:, :10])
+        forest, n_leaves = fit_search(fit_forest(vectors, len(vectors)), len(vectors), vectors, nearest, points, 0.95)
+        leaves, read, hits = forest.leaves(vectors), 0, 0
+        for point, near in zip(points, nearest):
+            seen = [leaves[:, tree] == leaf for tree, leaf in forest.search(point, n_leaves)]
+            read += sum(s.sum() for s in seen)
+            hits += np.any(seen, axis=0)[near].sum()
+        assert hits >= 0.95 * 500 and read <= most * 50 * len(vectors)
+
+
+def test_leaves_are_searched_in_parts_and_blocks(spark, monkeypatch):
+    vectors = np.random.default_rng(9).normal(size=(900, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    asked = table.withColumnRenamed("vec_id", "query_id")
+    whole = nearest_vectors(table, asked, 3).orderBy("query_id", "rank").collect()
+    monkeypatch.setattr("mrpark.llm.neighbours.PART_VECTORS", 100)
+    monkeypatch.setattr("mrpark.llm.neighbours.BLOCK_QUERIES", 70)
+    assert nearest_vectors(table, asked, 3).orderBy("query_id", "rank").collect() == whole and len(whole) == 2_700
+    assert nearest_vectors(table.limit(0), asked, 3).collect() == nearest_vectors(table, asked.limit(0), 3).collect() == []
+
+
 def test_page_text_comes_from_the_path_that_a_host_agrees_on(spark):
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a href=x>Menu</a></nav>"
