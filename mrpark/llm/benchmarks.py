@@ -6,8 +6,9 @@ radius of a window are found through a multi-index: the 64 bits are cut into
 one block more than the radius, so at least one block of any such pair is
 equal.  An exact comparison of the weighted shingle sets then decides.
 
-Windows are only built around shingles that occur in some item.  Others share
-nothing with any item and cannot be similar to one.
+Only items that share a shingle with the document are looked up in the blocks,
+and windows are only built around those shingles.  Others share nothing and
+cannot be similar.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,7 +29,9 @@ from mrpark.llm.common import read_table, shingle_hashes, word_hashes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 19
+# Items go to the tasks in blocks of at most about this many, with this much text.
 ITEMS_AT_ONCE = 20_000
+BYTES_AT_ONCE = 32 << 20
 FILTER_BITS = 22
 PUNCTUATION = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 
@@ -61,7 +64,7 @@ class ItemIndex:
     radius: int = RADIUS
     items: list[tuple[int, int, np.ndarray]] = field(default_factory=list)
     by_shingle: dict[int, set[int]] = field(default_factory=lambda: defaultdict(set))
-    blocks: dict[tuple[int, int, int], list[int]] = field(default_factory=lambda: defaultdict(list))
+    blocks: dict[tuple[int, int, int], set[int]] = field(default_factory=lambda: defaultdict(set))
     fingerprints: list[int] = field(default_factory=list)
     maybe: dict[int, np.ndarray] = field(default_factory=dict)
 
@@ -80,7 +83,7 @@ class ItemIndex:
         for shingle in shingles.tolist():
             self.by_shingle[shingle].add(place)
         for block, value in enumerate(self.cut(fingerprint)):
-            self.blocks[len(words), block, value].append(place)
+            self.blocks[len(words), block, value].add(place)
 
     def cut(self, fingerprint: int) -> list[int]:
         """The fingerprint in radius + 1 blocks of near-equal width."""
@@ -88,9 +91,11 @@ class ItemIndex:
         edges = [64 * i // n for i in range(n + 1)]
         return [fingerprint >> a & (1 << b - a) - 1 for a, b in zip(edges, edges[1:], strict=False)]
 
-    def within_radius(self, n_words: int, fingerprint: int) -> set[int]:
-        """All items of ``n_words`` words whose fingerprint is within the radius."""
-        near = {i for b, value in enumerate(self.cut(fingerprint)) for i in self.blocks.get((n_words, b, value), ())}
+    def within_radius(self, n_words: int, fingerprint: int, among: set[int]) -> set[int]:
+        """The items of ``n_words`` words in ``among`` whose fingerprint is within the radius."""
+        near: set[int] = set()
+        for block, value in enumerate(self.cut(fingerprint)):
+            near |= among & self.blocks.get((n_words, block, value), set())
         return {i for i in near if (self.fingerprints[i] ^ fingerprint).bit_count() <= self.radius}
 
     def search(self, text: str | None) -> Iterator[tuple[int, int, int, float]]:
@@ -105,10 +110,12 @@ class ItemIndex:
             shingles = shingle_hashes(words, size)
             hits = np.flatnonzero(seen[shingles >> np.uint64(64 - FILTER_BITS)])
             starts: dict[int, set[int]] = defaultdict(set)
+            sharing: dict[int, set[int]] = defaultdict(set)
             for at, shingle in zip(hits.tolist(), shingles[hits].tolist(), strict=True):
                 for item in self.by_shingle.get(shingle, ()):
                     n_words = self.items[item][1]
                     if min(n_words, SHINGLE_WORDS) == size:
+                        sharing[n_words].add(item)
                         last = max(0, len(words) - n_words)
                         starts[n_words].update(range(min(last, max(0, at - n_words + size)), min(last, at) + 1))
             for n_words, windows in starts.items():
@@ -116,7 +123,7 @@ class ItemIndex:
                 for first, count in runs(sorted(windows)):
                     part = shingles[first : first + count + width - 1]
                     for offset, fingerprint in enumerate(simhashes(part, width).tolist()):
-                        for item in self.within_radius(n_words, fingerprint):
+                        for item in self.within_radius(n_words, fingerprint, sharing[n_words]):
                             found = weighted_similarity(part[offset : offset + width], self.items[item][2])
                             if found >= SIMILARITY and found > best.get(item, (0.0,))[0]:
                                 best[item] = (found, first + offset, width + size - 1)
@@ -134,16 +141,19 @@ def runs(numbers: list[int]) -> Iterator[tuple[int, int]]:
 
 
 def item_blocks(items: DataFrame) -> Iterator[Broadcast]:
-    """The items (item_id, text), sent to the tasks in blocks of bounded number."""
-    blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    """The items (item_id, text), sent to the tasks in blocks of bounded number and size."""
+    n_items, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = 1 + max(n_items // ITEMS_AT_ONCE, n_bytes // BYTES_AT_ONCE)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
         yield items.sparkSession.sparkContext.broadcast([tuple(row) for row in part.toLocalIterator()])
 
 
-def build_index(items: list[tuple[int, str | None]]) -> ItemIndex:
+@lru_cache(maxsize=1)
+def build_index(shared: Broadcast) -> ItemIndex:
+    """The index of a block of items, built once per Python worker and kept for its later tasks."""
     index = ItemIndex()
-    for item_id, text in items:
+    for item_id, text in shared.value:
         index.add(item_id, text)
     return index
 
@@ -160,7 +170,7 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     def searcher(shared: Broadcast):
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = build_index(shared.value)
+            index = build_index(shared)
             for batch in batches:
                 pairs = zip(batch["doc_id"].array, batch["text"], strict=True)
                 rows = [(doc_id, *match) for doc_id, text in pairs for match in index.search(text)]
@@ -178,7 +188,7 @@ def drop_benchmark_documents(documents: DataFrame, items: DataFrame) -> DataFram
 
     def tester(shared: Broadcast):
         def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            index = build_index(shared.value)
+            index = build_index(shared)
             for texts in batches:
                 yield pd.Series([next(index.search(text), None) is None for text in texts], dtype="bool")
 
