@@ -7,8 +7,9 @@ bits are near copies.
 The distinct fingerprints form a binary trie.  The join walks pairs of trie
 nodes from the top, adds up the bits in which the two paths differ, and drops
 a pair as soon as these exceed the allowed distance.  Spark cuts the trie at a
-depth where a node holds a bounded number of fingerprints; each pair of such
-nodes that is still within the distance is one unit of work.
+depth where a node holds a bounded number of fingerprints on average, and splits
+the nodes that hold more into parts.  Each pair of parts whose nodes are still
+within the distance is one unit of work.
 """
 
 from __future__ import annotations
@@ -126,23 +127,33 @@ def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     depth = max(0, ceil(log2(max(1, distinct.count()) / NODE_FINGERPRINTS)))
     masks = [sum(1 << i for i in c) for n in range(min(depth, distance) + 1) for c in combinations(range(depth), n)]
     node = F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
+    placed = distinct.withColumn("node", node)
+    # Near copies share their upper bits, so one node can hold far more than the average.
+    parts = F.ceil(F.count("*") / (2 * NODE_FINGERPRINTS)).alias("parts")
+    crowded = placed.groupBy("node").agg(parts).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("fingerprint"), "parts"), F.lit(0)).alias("part")
     nodes = written(
-        distinct.groupBy(node.alias("node")).agg(F.sort_array(F.collect_list("fingerprint")).alias("members")),
+        placed.join(crowded, "node", "left")
+        .groupBy("node", part)
+        .agg(F.collect_list("fingerprint").alias("members")),
         "trie-nodes",
     )
     partner = F.explode(F.array(*[F.lit(m).cast("long") for m in masks]))
     pairs = (
-        nodes.select("node", partner.alias("mask"))
+        nodes.select("node").distinct()
+        .select("node", partner.alias("mask"))
         .select("node", F.col("node").bitwiseXOR(F.col("mask")).alias("other"))
         .where("other >= node")
-        .join(nodes.toDF("node", "a"), "node")
-        .join(nodes.toDF("other", "b"), "other")
-        .groupBy("node", "other")
+        .join(nodes.toDF("node", "part", "a"), "node")
+        .join(nodes.toDF("other", "other_part", "b"), "other")
+        .where("other > node or other_part >= part")
+        .groupBy("node", "part", "other", "other_part")
     )
 
     def join(pair: pd.DataFrame) -> pd.DataFrame:
         a = np.sort(np.asarray(pair["a"][0], np.int64).view(np.uint64))
-        b = a if pair["node"][0] == pair["other"][0] else np.sort(np.asarray(pair["b"][0], np.int64).view(np.uint64))
+        same = pair["node"][0] == pair["other"][0] and pair["part"][0] == pair["other_part"][0]
+        b = a if same else np.sort(np.asarray(pair["b"][0], np.int64).view(np.uint64))
         x, y = node_pair_links(a, b, depth, distance)
         return pd.DataFrame({"a": x.view(np.int64), "b": y.view(np.int64)})
 

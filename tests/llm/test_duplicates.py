@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations, combinations_with_replacement
 
+from mrpark.llm import benchmarks, simhash
 from mrpark.llm.benchmarks import drop_benchmark_documents, find_benchmark_items
 from mrpark.llm.simhash import fingerprint, keep_one_per_group, near_duplicate_groups, node_pair_links
 from mrpark.llm.substrings import remove_repeats
@@ -129,6 +131,57 @@ def test_benchmark_items_are_found_and_clean_documents_kept(spark):
     assert drop_benchmark_documents(documents, benchmark).count() == len(rows) + 2
 
 
+def plain_matches(documents: list, items: list) -> set[tuple[int, int]]:
+    """(doc_id, item_id) wherever any window of the item's length is similar enough; every window is compared."""
+    found = set()
+    for item_id, item in items:
+        item_words = item.split()
+        size = min(5, len(item_words))
+        shingles = lambda words: Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
+        wanted = shingles(item_words)
+        for doc_id, text in documents:
+            words = text.split()
+            for first in range(max(1, len(words) - len(item_words) + 1)):
+                window = shingles(words[first : first + len(item_words)])
+                if 10 * (window & wanted).total() >= 8 * (window | wanted).total():
+                    found.add((doc_id, item_id))
+    return found
+
+
+def test_edited_benchmark_items_are_found_like_in_a_search_of_all_windows(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([4, 7, 25, 60, 110])))) for i in range(40)]
+    items += [(40 + i, f"{text} {rng.choice(words)}") for i, (_, text) in enumerate(items[:10])]
+    documents = []
+    for i in range(150):
+        leak = rng.choice(items)[1].split()
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            leak[rng.randrange(len(leak))] = rng.choice(words)
+        cut = rng.randrange(1 + len(leak) // 9)
+        documents.append((i, " ".join(rng.choices(words, k=rng.randrange(30)) + leak[cut:] + rng.choices(words, k=rng.randrange(30)))))
+    expected = plain_matches(documents, items)
+    assert 50 < len({d for d, _ in expected}) < 130
+    tables = [spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")]
+    for size_limit in (benchmarks.BYTES_AT_ONCE, 8_000):
+        monkeypatch.setattr(benchmarks, "BYTES_AT_ONCE", size_limit)
+        found = find_benchmark_items(*tables).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in found} == expected and len(found) == len(expected)
+
+
+def test_crowded_trie_nodes_are_split_without_losing_links(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    spread = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    # All of these share their upper 40 bits, so no depth of the trie parts them evenly.
+    crowded = (np.uint64(0xABCDEF0123) << np.uint64(24)) | rng.integers(0, 2**24, 900, dtype=np.uint64)
+    prints = np.unique(np.concatenate([spread, spread ^ np.uint64(1 << 63 | 5), crowded]))
+    monkeypatch.setattr(simhash, "NODE_FINGERPRINTS", 100)
+    table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    found = [(r["a"] % 2**64, r["b"] % 2**64) for r in simhash.fingerprint_links(table, 4).collect()]
+    expected = [(a, b) for a, b in combinations(prints.tolist(), 2) if (a ^ b).bit_count() <= 4]
+    assert components(prints, found) == components(prints, expected)
+
+
 def test_words_that_agree_in_half_of_their_hash_are_different_words(spark):
     # Hashes of these two made-up words have the same upper 32 bits.
     texts = [" ".join([f"w{i}" for i in range(19)] + [last]) for last in ("id56907", "id180000", "id56907")]
