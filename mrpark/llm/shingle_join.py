@@ -37,6 +37,9 @@ SIMILARITY_PERCENT = 80
 FRONT_SHARE = 0.3
 # Orders from rare to frequent shingles.
 ORDERS = 3
+# Bits of a hash by which the front filter tells shingles apart.  Equal bits by
+# chance only let a set pass, and shorter values take less room in the shuffle.
+FRONT_BITS = 48
 _SECOND_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -85,7 +88,8 @@ def batch_fronts(texts: list[str | None], shingle_words: int, percent: int) -> t
     sets = {set_key(s)[0]: s for s in (shingle_set(t, shingle_words) for t in texts) if len(s)}
     spares = [int(spare(len(s), percent)) for s in sets.values()]
     # Sets with few shingles below the limit go on by hash until enough count as first.
-    fronts = [s[: max(np.searchsorted(s, limit), m + 1)] for s, m in zip(sets.values(), spares, strict=True)]
+    cleared = np.uint64(64 - FRONT_BITS)
+    fronts = [s[: max(np.searchsorted(s, limit), m + 1)] >> cleared << cleared for s, m in zip(sets.values(), spares, strict=True)]
     sizes = np.array(list(map(len, fronts)), np.int64)
     keys, owner = np.array(list(sets), np.int64), np.repeat(np.arange(len(fronts)), sizes)
     shingles, first, place, count = np.unique(
@@ -120,7 +124,7 @@ def keys_with_shared_front(documents: DataFrame, shingle_words: int, percent: in
 
 
 def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
-    """node, n and all shingle hashes of the chosen sets, read again from one document each."""
+    """node, n and all shingles, as 56 bits of their hashes, of the chosen sets, read again from one document each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +132,7 @@ def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> Da
             # Another row may have the same doc_id and another text.
             keys = zip(batch["k1"].to_pylist(), batch["k2"].to_pylist(), strict=True)
             same = [set_key(s) == k for s, k in zip(sets, keys, strict=True)]
-            kept = [s.view(np.int64) for s, is_same in zip(sets, same, strict=True) if is_same]
+            kept = [(s >> np.uint64(8)).view(np.int64) for s, is_same in zip(sets, same, strict=True) if is_same]
             nodes = batch["node"].filter(pa.array(same, pa.bool_()))
             columns = [nodes, pa.array(map(len, kept), pa.int64()), pa.array(kept, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["node", "n", "shingles"])
@@ -138,6 +142,12 @@ def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> Da
     return texts.mapInArrow(run, "node long, n long, shingles array<long>")
 
 
+def ranked_shingle(shingle: Column, n_sets: Column) -> Column:
+    """One number for a shingle: how frequent it is in the top byte, its 56 bits below."""
+    frequency = F.least(F.floor(4 * F.log2(n_sets)), F.lit(127)).cast("long")
+    return F.shiftleft(frequency, 56).bitwiseOR(shingle)
+
+
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Per set: n, shared, own and, for each order from rare to frequent, its first shingles.
 
@@ -147,16 +157,17 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     shingles = sets.select("node", "n", F.explode("shingles").alias("shingle"))
     frequent = shingles.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    found = shingles.join(frequent, "shingle").groupBy("node", "n").agg(F.collect_set(F.struct("n_sets", "shingle")).alias("found"))
-    own = F.col("n") - F.size("found")
+    ranked = shingles.join(frequent, "shingle").select("node", "n", ranked_shingle(F.col("shingle"), F.col("n_sets")).alias("shingle"))
+    found = ranked.groupBy("node", "n").agg(F.collect_set("shingle").alias("shared"))
+    own = F.col("n") - F.size("shared")
     length = (spare(F.col("n"), percent) + 1 - own).cast("int")
 
     def prefix(order: int) -> Column:
-        ranked = F.transform("found", lambda s: F.struct(s["n_sets"], F.xxhash64(s["shingle"], F.lit(order)), s["shingle"].alias("shingle")))
-        return F.transform(F.slice(F.sort_array(ranked), F.lit(1), length), lambda s: s["shingle"])
+        placed = F.transform("shared", lambda s: F.struct(F.shiftright(s, 56), F.xxhash64(s, F.lit(order)), s.alias("shingle")))
+        return F.transform(F.slice(F.sort_array(placed), F.lit(1), length), lambda s: s["shingle"])
 
     first = [prefix(i).alias(f"prefix{i}") for i in range(ORDERS)]
-    return found.where(length > 0).select("node", "n", own.alias("own"), F.col("found.shingle").alias("shared"), *first)
+    return found.where(length > 0).select("node", "n", own.alias("own"), "shared", *first)
 
 
 def with_both_sides(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
