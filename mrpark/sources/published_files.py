@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mrpark.functions.codes import strip_space
 from mrpark.operators.joins import broadcast_if_small
+from mrpark.operators.parts import in_bounded_parts
 from mrpark.sources.csv_io import read_csv_text
 from mrpark.sources.tables import TABLE_SCHEMAS, read_table, table_path, table_schema
 from mrpark.sources.workspace import run_dir
@@ -92,26 +93,23 @@ def import_table(
 def column_report(table: DataFrame, name: str) -> DataFrame:
     """Per column of a table: rows, values that are not null, different values and characters of text.
 
-    Equal values are counted together before they are shuffled.  ``characters``
-    is null for columns that hold no text.
+    Equal values are counted together before they are shuffled, in parts of the
+    table whose different values fit in memory.  ``characters`` is null for
+    columns that hold no text.
     """
-    is_text = {f.name: f.dataType.simpleString() == "string" for f in table.schema.fields}
-    pairs = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.lit(text).alias("is_text"), F.col(c).cast("string").alias("value"))
-            for c, text in is_text.items()
-        ]
-    )
-    values = table.select(F.inline(pairs)).groupBy("column_name", "is_text", "value").agg(F.count("*").alias("n"))
-    found = values.groupBy("column_name").agg(
+    columns = [(place, f.name, f.dataType.simpleString() == "string") for place, f in enumerate(table.schema.fields)]
+    pairs = F.array(*[F.struct(F.lit(place).alias("place"), F.col(c).cast("string").alias("value")) for place, c, _ in columns])
+    parts = in_bounded_parts(table, *table.columns)
+    values = parts.select(F.inline(pairs)).groupBy("place", "value").agg(F.count("*").alias("n"))
+    found = values.groupBy("place").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
         F.count("value").alias("distinct_values"),
         F.sum(F.char_length("value") * F.col("n")).alias("characters"),
     )
     # An empty table still has its columns.
-    names = table.sparkSession.createDataFrame(list(is_text.items()), "column_name string, is_text boolean")
-    counted = names.join(found, "column_name", "left").fillna(0, ["rows", "filled", "distinct_values"])
+    names = table.sparkSession.createDataFrame(columns, "place int, column_name string, is_text boolean")
+    counted = names.join(found, "place", "left").fillna(0, ["rows", "filled", "distinct_values"])
     return counted.select(
         F.lit(name).alias("table_name"),
         "column_name",

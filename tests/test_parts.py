@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from mrpark.operators import audits, parts
+from mrpark.sources.published_files import column_report
 
 VOTERS = "lalvoterid string, state string, voters_age int"
 MEMBERS = "row_id long, lalvoterid string, state string"
@@ -18,3 +19,14 @@ def test_repeated_people_are_counted_in_parts_of_bounded_size(spark, monkeypatch
     assert sorted(map(tuple, found.collect())) == [
         ("households", "AA0005", 2, 1), ("individuals", "AA0003", 3, 1), ("individuals", "AA0007", 3, 2)
     ]
+
+
+def test_different_values_are_counted_in_parts_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 100)
+    people = [(f"AA{i:04d}", None if i % 2 else "é", i % 70) for i in range(1000)]
+    report = column_report(spark.createDataFrame([*people, people[0]], VOTERS), "people")
+    report.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(tuple, report.collect())) == [
+        ("people", "lalvoterid", 1001, 1001, 1000, 6006), ("people", "state", 1001, 501, 1, 501), ("people", "voters_age", 1001, 1001, 70, None)
+    ]
