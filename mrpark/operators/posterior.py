@@ -117,13 +117,36 @@ class NormalStep:
         i, j = np.triu_indices(index.shape[1])
         low, high = np.minimum(index[:, i], index[:, j]), np.maximum(index[:, i], index[:, j])
         # Off-diagonal products of different terms that share a parameter count twice.
-        self.products = x[:, i] * x[:, j] * np.where((low == high) & (i != j), 2.0, 1.0)
-        keys, self.place = np.unique((low * lay.n + high).ravel(), return_inverse=True)
+        products = x[:, i] * x[:, j] * np.where((low == high) & (i != j), 2.0, 1.0)
+        # Products of one pair of parameters lie together, so that they are summed in one go.
+        cell, pair = np.nonzero(products)
+        places = (low * lay.n + high)[cell, pair]
+        order = np.argsort(places, kind="stable")
+        self.cell, self.products = cell[order], products[cell, pair][order]
+        keys, self.starts, n_cells = np.unique(places[order], return_index=True, return_counts=True)
         self.at = np.divmod(keys, lay.n)
+        self.coupled = self.coupled_parts(n_cells)
+
+    def coupled_parts(self, n_cells: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Blocks in sets, each with the dense parameters that share a cell with any of them.
+
+        A county meets few dense parameters outside its own state.  Blocks are put
+        together by the rarest parameter that all their cells have, the state.
+        """
+        i, j = self.at
+        met = np.zeros((self.n_dense, self.blocks))
+        meets = (i < self.n_dense) & (j >= self.n_dense)
+        np.maximum.at(met, (i[meets], (j[meets] - self.n_dense) // 2), n_cells[meets])
+        if not met.size:
+            return []
+        rarity = np.where(met == met.max(axis=0), (met > 0).sum(axis=1)[:, None], self.blocks + 1)
+        shared = rarity.argmin(axis=0)
+        sets = [np.flatnonzero(shared == s) for s in np.unique(shared)]
+        return [(np.flatnonzero(met[:, blocks].any(axis=1)), blocks) for blocks in sets]
 
     def information(self, omega: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """X'WX as the dense part, its coupling with the blocks, and the blocks."""
-        values = np.bincount(self.place.ravel(), weights=(self.products * omega[:, None]).ravel())
+        values = np.add.reduceat(self.products * omega[self.cell], self.starts)
         i, j = self.at
         nd = self.n_dense
         dense, coupled = j < nd, (i < nd) & (j >= nd)
@@ -152,9 +175,12 @@ class NormalStep:
         if K:
             C_inv = np.linalg.inv(C + block)
             g_block = g[nd:].reshape(K, 2)
-            BC = (B.reshape(nd, K, 1, 2) @ C_inv).reshape(nd, 2 * K)
-            A = A - BC @ B.T
-            right = right - BC @ g[nd:]
+            right = right - B @ (C_inv @ g_block[:, :, None]).ravel()
+            B_blocks = B.reshape(nd, K, 2)
+            for dense, blocks in self.coupled:
+                part = B_blocks[np.ix_(dense, blocks)]
+                solved = (part[:, :, None, :] @ C_inv[blocks]).reshape(len(dense), -1)
+                A[np.ix_(dense, dense)] -= solved @ part.reshape(len(dense), -1).T
         A = (A + A.T) / 2
         beta[:nd] = np.linalg.solve(A, right + np.linalg.cholesky(A) @ rng.standard_normal(nd))
         if K:

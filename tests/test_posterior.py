@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from mrpark.operators.design import GroupTerm, ModelSpec
 from mrpark.operators.multilevel import build_layout
-from mrpark.operators.posterior import SurveyCells, convergence, polya_gamma, run_chain
+from mrpark.operators.posterior import NormalStep, SurveyCells, convergence, polya_gamma, run_chain
 
 SPEC = ModelSpec(
     fixed=(("intercept", None), ("lean", "lean")),
@@ -85,3 +85,39 @@ def test_convergence_equals_the_textbook_formula(spark):
     assert abs(found["a"]["rhat"] - np.sqrt((within * 49 / 50 + between) / within)) < 1e-9
     assert abs(found["a"]["sd"] - draws.std(ddof=1)) < 1e-9 and abs(found["a"]["mean"] - draws.mean()) < 1e-9
     assert found["b"]["rhat"] == 1.0
+
+
+class NoNoise:
+    def standard_normal(self, size):
+        return np.zeros(size)
+
+
+def test_counties_are_eliminated_with_the_parameters_of_their_own_state_only():
+    spec = ModelSpec(
+        fixed=(("intercept", None),),
+        groups=(GroupTerm("state", ("state",)), GroupTerm("county", ("county",)), GroupTerm("county_slope", ("county",), "share")),
+        pairs=(("county", "county_slope"),),
+        blocked_pair=("county", "county_slope"),
+    )
+    levels = [("state", str(i)) for i in range(4)] + [(t, str(i)) for t in ("county", "county_slope") for i in range(8)]
+    layout = build_layout(pd.DataFrame(levels, columns=["term", "level"]), spec)
+    rng = np.random.default_rng(3)
+    county = np.repeat(np.arange(8), 3)
+    index = np.stack([layout.term_indices(t)[level] for t, level in (
+        ("intercept", np.zeros(24, int)), ("state", county // 2), ("county", county), ("county_slope", county)
+    )], axis=1)
+    x = np.stack([np.ones(24), np.ones(24), np.ones(24), rng.uniform(size=24)], axis=1)
+    weight, omega = rng.uniform(1, 2, 24), rng.uniform(0.1, 0.3, 24)
+    cells = SurveyCells(layout, index, x, weight, weight * rng.uniform(size=24), np.ones(24), county, list("abcdefgh"), {}, {})
+    step = NormalStep(cells)
+    assert [(len(dense), len(blocks)) for dense, blocks in step.coupled] == [(2, 2)] * 4
+
+    block = np.array([[2.0, 0.5], [0.5, 1.0]])
+    drawn = step.draw(omega, (np.ones(layout.n_dense), [], block), NoNoise())
+    design = np.zeros((24, layout.n))
+    np.put_along_axis(design, index, x, axis=1)
+    precision = np.eye(layout.n)
+    for k in range(layout.n_dense, layout.n, 2):
+        precision[k : k + 2, k : k + 2] = block
+    expected = np.linalg.solve(design.T @ (omega[:, None] * design) + precision, design.T @ (cells.weighted_yes - weight / 2))
+    np.testing.assert_allclose(drawn, expected, atol=1e-10)
