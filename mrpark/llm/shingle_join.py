@@ -17,6 +17,9 @@ sets are compared.
 5. Between the groups so far, all pairs that pass every filter are compared.
    Shingles that no other set has bound the similarity from above, so a set that
    could not reach the threshold with any partner is not paired at all.
+6. Many near copies of one text share nearly all shingles, so common shingles say
+   little about which of them are similar.  There, sets are described by how they
+   differ from one set in their middle, and looked up by common differences.
 """
 
 from __future__ import annotations
@@ -40,6 +43,10 @@ ORDERS = 3
 # Bits of a hash by which the front filter tells shingles apart.  Equal bits by
 # chance only let a set pass, and shorter values take less room in the shuffle.
 FRONT_BITS = 48
+# Shingles that more sets have among their first are looked up by differences.
+CROWDED_SETS = 20
+# 64-bit numbers in the sketch of a set.
+SKETCH_LONGS = 16
 _SECOND_MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -58,6 +65,17 @@ def set_key(hashes: np.ndarray) -> tuple[int, int]:
     return int(first.view(np.int64)), int(second.view(np.int64))
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """For each of 1,024 ranges of hashes, one bit: whether the set has an odd number there.
+
+    A shingle that only one of two sets has flips one bit, so sketches differ in
+    at most as many bits as the sets differ in shingles.
+    """
+    bits = 64 * SKETCH_LONGS
+    places = (hashes >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).view(np.int64)
+
+
 def spare(n: np.ndarray | Column, percent: int) -> np.ndarray | Column:
     """How many shingles of a set of ``n`` a linked set may lack."""
     return (n * (100 - percent) - n * (100 - percent) % 100) / 100
@@ -124,7 +142,7 @@ def keys_with_shared_front(documents: DataFrame, shingle_words: int, percent: in
 
 
 def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
-    """node, n and all shingles, as 56 bits of their hashes, of the chosen sets, read again from one document each."""
+    """node, n, sketch and all shingles, as 56 bits of their hashes, of the chosen sets, read again from one document each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,14 +150,16 @@ def full_sets(documents: DataFrame, chosen: DataFrame, shingle_words: int) -> Da
             # Another row may have the same doc_id and another text.
             keys = zip(batch["k1"].to_pylist(), batch["k2"].to_pylist(), strict=True)
             same = [set_key(s) == k for s, k in zip(sets, keys, strict=True)]
-            kept = [(s >> np.uint64(8)).view(np.int64) for s, is_same in zip(sets, same, strict=True) if is_same]
+            sets = [s for s, is_same in zip(sets, same, strict=True) if is_same]
+            kept = [(s >> np.uint64(8)).view(np.int64) for s in sets]
+            sketches = pa.array(map(parity_sketch, sets), pa.list_(pa.int64()))
             nodes = batch["node"].filter(pa.array(same, pa.bool_()))
-            columns = [nodes, pa.array(map(len, kept), pa.int64()), pa.array(kept, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "shingles"])
+            columns = [nodes, pa.array(map(len, kept), pa.int64()), sketches, pa.array(kept, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "sketch", "shingles"])
 
     wanted = chosen.select(F.col("first_id").alias("doc_id"), "node", "k1", "k2")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "node", "k1", "k2")
-    return texts.mapInArrow(run, "node long, n long, shingles array<long>")
+    return texts.mapInArrow(run, "node long, n long, sketch array<long>, shingles array<long>")
 
 
 def ranked_shingle(shingle: Column, n_sets: Column) -> Column:
@@ -198,29 +218,90 @@ def likely_partners(postings: DataFrame) -> DataFrame:
     return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def pairs_between_groups(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets in different groups that share a shingle and could be similar enough.
+def sets_around_centers(members: DataFrame, first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (center, node, root) with how each set differs from the shared shingles of its center.
 
-    In each list only the sets outside its largest group look for partners.
-    Similar sets differ in few shingles, at least in those that no other set has.
+    Two sets differ in their own shingles and in those differences from the center
+    that only one of them has.  With d common differences they are similar enough
+    exactly if their ``excess`` adds up to 2 * (100 + percent) * d at most.
+    """
+    middle = first.select(F.col("node").alias("center"), F.col("shared").alias("middle"))
+    both = members.join(first.select("node", "n", "own", "shared"), "node").join(middle, "center")
+    differing = F.sort_array(F.concat(F.array_except("shared", "middle"), F.array_except("middle", "shared")))
+    found = both.select("center", "node", "root", "n", "own", differing.alias("differing"))
+    excess = (100 + percent) * (F.size("differing") + F.col("own")) - (100 - percent) * F.col("n")
+    return found.withColumn("excess", excess).join(sets.select("node", "sketch"), "node")
+
+
+def pairs_around_centers(around: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different groups that connect all similar sets with the same center.
+
+    Similar sets without a common difference are both similar to the set with the
+    least excess, so one pair with that set is enough for each.  The others are
+    looked up by their first differences, as many as their size makes necessary.
+    """
+    groups = around.groupBy("center", "root").agg(
+        F.count("*").alias("size"), F.max("n").alias("most"), F.min(F.struct("excess", "node", "root")).alias("nearest")
+    )
+    centers = groups.groupBy("center").agg(
+        F.max_by("root", F.struct("size", "root")).alias("largest"), F.max("most").alias("most"), F.min("nearest").alias("nearest")
+    )
+    placed = around.join(centers, "center")
+    plain = placed.where("root != nearest.root and excess + nearest.excess <= 0").select(F.col("node").alias("a"), F.col("nearest.node").alias("b"))
+
+    common = F.greatest(F.lit(1), F.ceil((F.col("excess") - (100 - percent) * F.col("most")) / (100 + percent)))
+    length = F.greatest(F.lit(0), F.size("differing") + 1 - common).cast("int")
+    side = F.struct("node", "root", "n", "excess", F.size("differing").alias("differences"), "sketch")
+    lookups = placed.select("center", (F.col("root") != F.col("largest")).alias("searches"), side.alias("x"), F.explode(F.slice("differing", F.lit(1), length)).alias("shingle"))
+    others = lookups.select("center", "shingle", F.col("x").alias("y"))
+    flipped = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    met = (
+        lookups.where("searches")
+        .join(others, ["center", "shingle"])
+        .where("x.root != y.root")
+        .where(F.col("x.excess") + F.col("y.excess") <= 2 * (100 + percent) * F.least("x.differences", "y.differences"))
+        .where(flipped * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
+    )
+    return plain.unionByName(met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+
+
+def pairs_between_groups(postings: DataFrame, roots: DataFrame, first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different groups that share a shingle and could be similar enough.
+
+    They connect all similar sets.  In each list only the sets outside its largest
+    group look for partners.  Similar sets differ in few shingles, at least in those
+    that no other set has.  Lists of many sets are gathered by the set that stands
+    for them, and their sets are paired by common differences from it.
     """
     placed = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = placed.groupBy("shingle", "root").agg(F.count("*").alias("size"), F.min("own").alias("own"))
+    groups = placed.groupBy("shingle", "root").agg(
+        F.count("*").alias("size"), F.min("own").alias("own"), F.min(F.struct(F.col("own") / F.col("n"), "node")).alias("hub")
+    )
     lists = groups.groupBy("shingle").agg(
-        F.max_by("root", F.struct("size", "root")).alias("largest"), F.min("own").alias("least"), F.count("*").alias("groups")
+        F.max_by("root", F.struct("size", "root")).alias("largest"),
+        F.min("own").alias("least"),
+        F.count("*").alias("groups"),
+        F.sum("size").alias("size"),
+        F.min("hub")["node"].alias("center"),
     )
+    lists = written(lists.where("groups > 1"), "shared-shingle-lists")
 
     def may_differ(n: Column, apart: Column) -> Column:
         return apart * percent <= n * (100 - percent)
 
     searching = (
-        placed.join(lists.where("groups > 1"), "shingle")
+        placed.join(lists.where(F.col("size") <= CROWDED_SETS).drop("size"), "shingle")
         .where((F.col("root") != F.col("largest")) & may_differ(F.col("n"), F.col("own") + F.col("least")))
         .select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("own").alias("own_a"), F.col("root").alias("root_a"))
     )
     close = may_differ(F.least("n", "n_a"), F.greatest(F.col("own") + F.col("own_a"), F.abs(F.col("n") - F.col("n_a"))))
-    met = searching.join(placed, "shingle").where((F.col("root") != F.col("root_a")) & close)
-    return met.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    met = searching.join(placed, "shingle").where((F.col("root") != F.col("root_a")) & close).select("a", F.col("node").alias("b"))
+
+    crowded = lists.where(F.col("size") > CROWDED_SETS).select("shingle", "center")
+    members = placed.join(crowded, "shingle").select("center", "node", "root").distinct()
+    around = written(sets_around_centers(members, first, sets, percent), "sets-around-centers")
+    pairs = met.unionByName(pairs_around_centers(around, percent))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def set_links(sets: DataFrame, percent: int) -> DataFrame:
@@ -228,7 +309,7 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     first = written(prefixes(sets, percent), "shingle-prefixes")
     postings = written(first.select("node", "n", "own", F.explode("prefix0").alias("shingle")), "shingle-lists")
     links = written(similar_pairs(likely_partners(postings), first, percent), "similar-sets")
-    rest = pairs_between_groups(postings, smallest_reachable(links), percent)
+    rest = pairs_between_groups(postings, smallest_reachable(links), first, sets, percent)
     return smallest_reachable(links.unionByName(similar_pairs(rest, first, percent)))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
-from mrpark.llm.shingle_join import near_equal_sets
+from mrpark.llm import shingle_join
+from mrpark.llm.shingle_join import near_equal_sets, parity_sketch
 
 
 def plain_groups(rows: list, shingle_words: int = 5, percent: int = 80) -> dict:
@@ -60,6 +62,51 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, seed):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == plain_groups(rows)
 
 
+def near_copies(rng: random.Random, copies: int) -> list:
+    """Made-up copies of one text, many of them edited just too much to be similar to it.
+
+    Some edits are common to several copies, which are then similar to each other only.
+    """
+    words = [f"w{i}" for i in range(5000)]
+    base = rng.choices(words, k=150)
+    common = [(rng.randrange(150), rng.choice(words)) for _ in range(12)]
+    texts = []
+    for _ in range(copies):
+        copy = list(base)
+        for place, word in rng.sample(common, rng.choice([0, 0, 0, 4, 5])):
+            copy[place] = word
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 5, 6])):
+            copy[rng.randrange(150)] = rng.choice(words)
+        texts.append(" ".join(copy[rng.choice([0, 0, 0, 10, 20, 30]) :]))
+    return list(enumerate(texts))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_many_near_copies_are_grouped_without_comparing_all_pairs(spark, monkeypatch, seed):
+    compared = []
+
+    def counted(pairs, sets, percent, similar_pairs=shingle_join.similar_pairs):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, sets, percent)
+
+    monkeypatch.setattr(shingle_join, "similar_pairs", counted)
+    rows = near_copies(random.Random(seed), 400)
+    found = near_equal_sets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = plain_groups(rows)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+    assert len({group for _, group in expected.values()}) > 50
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    rng = np.random.default_rng(1)
+    for apart in (0, 1, 30, 400):
+        one = rng.integers(0, 1 << 64, 500, np.uint64, endpoint=False)
+        other = np.concatenate([one[apart // 2 :], rng.integers(0, 1 << 64, apart - apart // 2, np.uint64)])
+        flipped = int(np.bitwise_count((parity_sketch(one) ^ parity_sketch(other)).view(np.uint64)).sum())
+        assert apart * 0.6 <= flipped <= apart
+
+
 def test_rows_without_id_repeated_rows_and_repeated_ids(spark):
     one, other = " ".join(map(str, range(50))), " ".join(map(str, range(51)))
     rows = [(None, one), (7, one), (7, one), (7, "another text with the same id"), (9, other), (3, None)]
