@@ -38,6 +38,31 @@ def test_first_row_per_person_and_zero_for_unscored(scored):
     assert got["v4"]["voted"] == 1
 
 
+def test_odd_rows_keep_their_first_member(spark):
+    rows = [
+        (4, None, "AL", "001", "Y", "h1", "NA", 1),
+        (3, None, "GA", None, None, None, None, None),        # rows without a person count as one person
+        (None, "v1", "AL", "001", "Y", "h1", "NA", 2),        # a row without a number is never the first
+        (7, "v1", "AL", None, "N", "h2", "", None),
+        (7, "v1", "AL", None, "N", "h2", "", None),
+        (None, "v2", "AL", "001", "Y", "h1", "NA", 2),
+    ]
+    scores = spark.createDataFrame([("v1", None, 0.5), ("v9", 0.5, 0.5)], "lalvoterid string, p_voted_b double, p_voted_b_corrected double")
+    found = households.attach_person_scores(spark.createDataFrame(rows, MEMBERS), scores)
+    assert {r["lalvoterid"]: tuple(r) for r in found.collect()} == {
+        None: (3, None, "GA", None, None, None, None, None, 0.0, 0.0),
+        "v1": (7, "v1", "AL", None, "h2", "", None, 0, 0.0, 0.5),
+        "v2": (None, "v2", None, None, None, None, None, None, 0.0, 0.0),
+    }
+    assert households.attach_person_scores(spark.createDataFrame([], MEMBERS), scores).count() == 0
+
+
+def test_members_are_shuffled_with_needed_columns_once(scored, capsys):
+    scored.explain()
+    shuffled = next(line for line in capsys.readouterr().out.splitlines() if "key=[lalvoterid" in line and "partial_min" in line)
+    assert "struct(row_id" in shuffled and "general_2020" not in shuffled and "partial_min_by" not in shuffled
+
+
 def test_rollup_merges_members_without_id(scored):
     got = {(r["state"], r["residence_families_householdid"]): r for r in households.household_rollup(scored).collect()}
     assert set(got) == {("AL", "h1"), ("AL", None), ("GA", "h1")}
