@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mrpark.functions.codes import strip_space
@@ -51,8 +51,8 @@ def import_table(
     base_dir: str,
     headings: dict[str, dict[str, str]] = HEADINGS,
     multi_line: bool = True,
-) -> None:
-    """Write the CSV at ``path`` as input table ``table`` of ``base_dir``.
+) -> int:
+    """Write the CSV at ``path`` as input table ``table`` of ``base_dir`` and return its number of rows.
 
     Empty fields and ``NA`` become null; other text is kept as it is.  Fields
     may hold line breaks, so each file is read by one task; a single very large
@@ -67,8 +67,9 @@ def import_table(
     ]
     target = table_path(base_dir, table)
     if ROW_ID not in [f.name for f in fields]:
-        text.select(*columns).write.parquet(target)
-        return
+        written = Observation()
+        text.select(*columns).observe(written, F.count("*").alias("rows")).write.parquet(target)
+        return written.get["rows"]
     # Rows get their place within a piece of a file, then pieces are counted
     # and laid end to end.  Storing the places first keeps them fixed.
     piece = ["_file", "_start"]
@@ -88,18 +89,20 @@ def import_table(
     offsets = broadcast_if_small(spark.createDataFrame(sizes, "_file string, _start bigint, _offset bigint"))
     numbered = placed.join(offsets, piece).withColumn(ROW_ID, F.col("_place") + F.col("_offset"))
     numbered.select(*[f.name for f in fields]).write.parquet(target)
+    return before
 
 
-def column_report(table: DataFrame, name: str) -> DataFrame:
+def column_report(table: DataFrame, name: str, rows: int | None = None) -> DataFrame:
     """Per column of a table: rows, values that are not null, different values and characters of text.
 
     Equal values are counted together before they are shuffled, in parts of the
-    table whose different values fit in memory.  ``characters`` is null for
-    columns that hold no text.
+    table whose different values fit in memory; the table is counted for that
+    unless its number of ``rows`` is given.  ``characters`` is null for columns
+    that hold no text.
     """
     columns = [(place, f.name, f.dataType.simpleString() == "string") for place, f in enumerate(table.schema.fields)]
     pairs = F.array(*[F.struct(F.lit(place).alias("place"), F.col(c).cast("string").alias("value")) for place, c, _ in columns])
-    parts = in_bounded_parts(table, *table.columns)
+    parts = in_bounded_parts(table, *table.columns, rows=rows)
     values = parts.select(F.inline(pairs)).groupBy("place", "value").agg(F.count("*").alias("n"))
     found = values.groupBy("place").agg(
         F.sum("n").alias("rows"),
@@ -137,8 +140,8 @@ def import_source_files(
     reports = None
     for name in TABLE_SCHEMAS:
         if name in files:
-            import_table(spark, files[name], name, base_dir, headings, multi_line=name not in without_line_breaks)
-            report = column_report(read_table(spark, base_dir, name), name)
+            rows = import_table(spark, files[name], name, base_dir, headings, multi_line=name not in without_line_breaks)
+            report = column_report(read_table(spark, base_dir, name), name, rows)
             reports = report if reports is None else reports.unionByName(report)
     if reports is None:
         raise ValueError(f"no file for any of the tables {', '.join(TABLE_SCHEMAS)}")

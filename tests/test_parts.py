@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from mrpark.operators import audits, parts
 from mrpark.sources.published_files import column_report
 
@@ -30,3 +32,10 @@ def test_different_values_are_counted_in_parts_of_bounded_size(spark, monkeypatc
     assert sorted(map(tuple, report.collect())) == [
         ("people", "lalvoterid", 1001, 1001, 1000, 6006), ("people", "state", 1001, 501, 1, 501), ("people", "voters_age", 1001, 1001, 70, None)
     ]
+
+
+def test_rows_known_already_are_not_counted_again(spark, monkeypatch, capsys):
+    monkeypatch.setattr(parts, "ROWS_PER_PART", 100)
+    unreadable = spark.range(1).select(F.raise_error(F.lit("rows were read")).alias("person"))
+    parts.in_bounded_parts(unreadable, "person", rows=1000).explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out

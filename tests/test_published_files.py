@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mrpark.sources.published_files import import_source_files
+from mrpark.sources.published_files import import_source_files, import_table
 from mrpark.sources.tables import read_table
 
 RETURNS = (
@@ -58,3 +58,16 @@ def test_a_large_file_without_line_breaks_is_split_over_tasks(spark, tmp_path):
     members = read_table(spark, base, "voter_households")
     assert [m["lalvoterid"] for m in members.orderBy("row_id").collect()] == people
     assert len(members.inputFiles()) > 1
+
+
+def test_an_import_tells_how_many_rows_it_wrote(spark, tmp_path):
+    folder = tmp_path / "households"
+    folder.mkdir()
+    for part, n in enumerate([3, 0, 2]):
+        (folder / f"part-{part}.csv").write_text(HOUSEHOLDS + "AA,AA0001,007,Y,,NA,2\n" * n)
+    (tmp_path / "returns.csv").write_text(RETURNS)
+    (tmp_path / "codes.csv").write_text("state,state_fips\n")
+    base = str(tmp_path / "tables")
+    assert import_table(spark, str(folder), "voter_households", base) == 5
+    assert import_table(spark, str(tmp_path / "returns.csv"), "county_returns", base) == 2
+    assert import_table(spark, str(tmp_path / "codes.csv"), "state_codes", base) == 0
